@@ -46,22 +46,25 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType, fm
 
 
 def replace_slices(spark: SparkSession, df: DataFrame, target: str, partition_cols: list[str],
-                   scope_cols: list[str] | None = None) -> None:
+                   scope_cols: list[str] | None = None, reads_target: bool = False) -> None:
     """Write ``df`` into ``target``, replacing only the slices it holds rows for.
 
     A slice is one value of ``partition_cols`` (a folder) and, when
     ``scope_cols`` is given, one value of those columns inside it: rows of
     other scopes (say, other malls) in a touched folder are carried over.
     The carried-over rows and the new rows are staged before the touched
-    folders are swapped, so the table is never read and written at once.
+    folders are swapped, so the table is never read and written at once;
+    ``reads_target=True`` stages for the same reason when ``df`` is itself
+    derived from ``target``.
     """
-    if scope_cols and path_exists(spark, target):
-        slice_cols = [*partition_cols, *scope_cols]
-        old = spark.read.schema(df.schema).parquet(target)
-        touched = df.select(*partition_cols).distinct()
-        new_slices = df.select(*slice_cols).distinct()
-        kept = old.join(touched, partition_cols, "left_semi").join(new_slices, slice_cols, "left_anti")
-        df = df.unionByName(kept.select(*df.columns))
+    if (scope_cols or reads_target) and path_exists(spark, target):
+        if scope_cols:
+            slice_cols = [*partition_cols, *scope_cols]
+            old = spark.read.schema(df.schema).parquet(target)
+            touched = df.select(*partition_cols).distinct()
+            new_slices = df.select(*slice_cols).distinct()
+            kept = old.join(touched, partition_cols, "left_semi").join(new_slices, slice_cols, "left_anti")
+            df = df.unionByName(kept.select(*df.columns))
         staging = f"{target.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
         df.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
         df = spark.read.schema(df.schema).parquet(staging)
