@@ -41,7 +41,7 @@ def shift_year_month(ym: Column, months: int) -> Column:
     ok = ym.isNotNull() & (F.length(ym) >= 6) & ym.rlike("^[0-9]{6}")
     month = F.substring(ym, 5, 2).try_cast("int")
     valid = ok & (month >= 1) & (month <= 12)
-    start = F.try_to_date(F.concat(F.substring(ym, 1, 6), F.lit("01")), F.lit("yyyyMMdd"))
+    start = F.try_to_date(F.concat(F.substring(ym, 1, 6), F.lit("01")), "yyyyMMdd")
     shifted = F.date_format(F.add_months(start, months), "yyyyMM")
     return F.when(valid, F.coalesce(shifted, F.lit(""))).otherwise(F.lit(""))
 

@@ -33,16 +33,29 @@ def current_orders(orders: DataFrame, key: str = "order_no", version: str = "mti
 
 
 def refunded_keys(payments: DataFrame) -> DataFrame:
-    """Distinct ``(mid, order_no)`` with any refund row; repeats count once."""
-    return (
-        payments.where(F.col("kind") == "refund")
-        .select("mid", "order_no")
-        .distinct()
-        .withColumn("is_refund", F.lit(True))
-    )
+    """Distinct ``(order_no, mid)`` with any refund row; repeats count once."""
+    return payments.where(F.col("kind") == "refund").select("order_no", "mid").distinct()
+
 
+def current_orders_flagged(orders: DataFrame, payments: DataFrame, key: str = "order_no",
+                           version: str = "mtime") -> DataFrame:
+    """Current orders plus ``is_refund``: the ledger holds a refund row with the same mall and order.
 
-def with_refund_flag(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Current orders with ``is_refund``: true when the ledger holds a refund row."""
-    flagged = orders.join(refunded_keys(payments), ["order_no", "mid"], "left")
-    return flagged.withColumn("is_refund", F.coalesce(F.col("is_refund"), F.lit(False)))
+    Refund rows are unioned into the version reduction instead of joined
+    after it: the feed and the refund keys are shuffled together once on
+    ``order_no``. Refund rows carry no version, so ``max_by`` never picks
+    them; the refunding malls of an order (a handful at most) are collected
+    and compared with the order's mall.
+    """
+    vkey, rmid = "__version", "__refund_mid"
+    other = [c for c in orders.columns if c != key]
+    feed = orders.withColumn(vkey, version_key(version)).withColumn(rmid, F.lit(None).cast("bigint"))
+    refunds = payments.where(F.col("kind") == "refund").select(key, F.col("mid").alias(rmid))
+    both = feed.unionByName(refunds, allowMissingColumns=True)
+    reduced = both.groupBy(key).agg(
+        *[F.max_by(c, vkey).alias(c) for c in other],
+        F.collect_set(rmid).alias("__refund_mids"),
+        F.count(vkey).alias("__versions"),
+    )
+    return reduced.where(F.col("__versions") > 0).select(
+        *orders.columns, F.array_contains("__refund_mids", F.col("mid")).alias("is_refund"))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallpulse.operators.orders import current_orders, with_refund_flag
+from mallpulse.operators.orders import current_orders, current_orders_flagged
 
 DAY_KEYS = ["stat_date", "mid", "sid"]
 CATEGORY_KEYS = ["stat_date", "mid", "sid", "prm_category_1", "prm_category_2"]
@@ -39,18 +39,22 @@ def orders_in_range(orders: DataFrame, beg, end) -> DataFrame:
     return current_orders(orders.where(in_date_range("trade_date", beg, end)))
 
 
+DAILY_COLUMNS = ["order_no", "mid", "sid", "gid", "trade_date", "origin_amount", "prm_category_1",
+                 "prm_category_2", "mtime"]
+
+
 def shop_daily_stats(orders: DataFrame, payments: DataFrame, shops: DataFrame, beg, end) -> DataFrame:
     """Sales, orders, distinct payers and refunds per shop, category pair and day.
 
     Refund figures are per shop-day and repeat on each category row of that
     shop-day; every NULL in the output becomes 0.
     """
-    cur = orders_in_range(
-        orders.select("order_no", "mid", "sid", "gid", "trade_date", "origin_amount",
-                      "prm_category_1", "prm_category_2", "mtime"),
-        beg, end,
-    )
-    flagged = with_refund_flag(cur, payments.select("mid", "order_no", "kind"))
+    in_range = orders.where(in_date_range("trade_date", beg, end)).select(*DAILY_COLUMNS)
+    return daily_stats_from_flagged(current_orders_flagged(in_range, payments), shops)
+
+
+def daily_stats_from_flagged(flagged: DataFrame, shops: DataFrame) -> DataFrame:
+    """``shop_daily_stats`` over current orders that carry ``is_refund``."""
     flagged = flagged.withColumnRenamed("trade_date", "stat_date")
     by_category = flagged.groupBy(
         "stat_date", "mid", "sid",

@@ -86,6 +86,11 @@ def shop_contract_profile(shops: DataFrame, contracts: DataFrame, feedback: Data
 def visits(orders: DataFrame) -> DataFrame:
     """Customer visits: one row per (mid, sid, gid, stat_date) with the day's paid amount."""
     cur = current_orders(orders.select("order_no", "mid", "sid", "gid", "trade_date", "pay_amount", "mtime"))
+    return visits_from_current(cur)
+
+
+def visits_from_current(cur: DataFrame) -> DataFrame:
+    """``visits`` over orders already reduced to their current versions."""
     return (
         cur.where(F.col("gid").isNotNull())
         .groupBy("mid", "sid", "gid", F.col("trade_date").alias("stat_date"))

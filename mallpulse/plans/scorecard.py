@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mallpulse.functions import binning
 from mallpulse.operators import sales, scorecard
-from mallpulse.operators.orders import current_orders
+from mallpulse.operators.orders import current_orders, current_orders_flagged
 from mallpulse.plans.sales import CURRENT_ORDERS_SQL
 from mallpulse.plans.storage import path_exists, staged_overwrite
 from mallpulse.session import run_folder
@@ -99,9 +99,16 @@ def shop_tier_spend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shop_value_metrics(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Metrics from one reduction of the order feed, shared by the daily table and the visits.
+
+    The reduction is checkpointed: its three consumers need different
+    columns, so without it column pruning would make Spark reduce (and
+    shuffle) the feed three times.
+    """
     t = Tables(spark, base_dir)
-    visit_rows = scorecard.visits(t.shop_orders)
-    daily = sales.shop_daily_stats(t.shop_orders, t.payments, t.shops, None, None)
+    cur = current_orders_flagged(t.shop_orders.select(*sales.DAILY_COLUMNS, "pay_amount"), t.payments).checkpoint()
+    visit_rows = scorecard.visits_from_current(cur)
+    daily = sales.daily_stats_from_flagged(cur, t.shops)
     return scorecard.shop_value_metrics(
         scorecard.shop_contract_profile(t.shops, t.shop_contracts, t.shop_feedback, as_of),
         t.shops, daily, visit_rows,
