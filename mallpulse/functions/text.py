@@ -35,3 +35,20 @@ def unique_tokens(c: Column, sep: str = ",") -> Column:
     """Items of a ``sep`` list trimmed, de-duplicated, sorted by code point and re-joined."""
     items = F.transform(F.split(c, sep), strip_text)
     return F.array_join(F.array_sort(F.array_distinct(items)), sep)
+
+
+def register_sql_functions(spark) -> list[str]:
+    """Register the cleaners as SQL functions (``strip_text``, ``remove_space``, ``collapse_space``,
+    ``unique_tokens``), defined by SQL expressions so they run in the JVM like built-ins."""
+    ws = WHITESPACE_CLASS.replace("\\", "\\\\")
+    strip = f"regexp_replace(coalesce(s, ''), '^{ws}+|{ws}+$', '')"
+    bodies = {
+        "strip_text": strip,
+        "remove_space": f"regexp_replace(coalesce(s, ''), '{ws}+', '')",
+        "collapse_space": f"regexp_replace({strip}, '{ws}+', ' ')",
+        "unique_tokens": (f"array_join(array_sort(array_distinct(transform(split(s, ','), "
+                          f"t -> regexp_replace(coalesce(t, ''), '^{ws}+|{ws}+$', '')))), ',')"),
+    }
+    for name, body in bodies.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS STRING RETURN {body}")
+    return list(bodies)

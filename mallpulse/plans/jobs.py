@@ -6,6 +6,8 @@ source folder is only read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,3 +123,12 @@ def epoch_convert(spark: SparkSession, base_dir: str, zone: str = dates.LOCAL_ZO
     values = Tables(spark, base_dir).shop_orders.select("ctime").distinct()
     epoch = dates.local_to_epoch(F.col("ctime"), zone)
     return values.select("ctime", epoch.alias("epoch")).withColumn("back", dates.epoch_to_local(F.col("epoch"), zone))
+
+
+def sql_scalar_functions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text cleaners called from SQL over shop names."""
+    text.register_sql_functions(spark)
+    view = f"shops_{uuid.uuid4().hex[:8]}"
+    Tables(spark, base_dir).shops.createOrReplaceTempView(view)
+    return spark.sql(f"SELECT sid, sname AS raw, strip_text(sname) AS stripped, remove_space(sname) AS no_space, "
+                     f"collapse_space(sname) AS collapsed FROM {view}")

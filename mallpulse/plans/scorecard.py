@@ -84,6 +84,54 @@ FROM shops s LEFT JOIN e USING (mid)
 """
 
 
+def _ratio_sql(num: str, *dens: str, digits: int | None = 2) -> str:
+    bad = " OR ".join([f"{num} IS NULL"] + [f"{d} IS NULL OR {d}::DOUBLE = 0" for d in dens])
+    value = f"{num}::DOUBLE" + "".join(f" / {d}::DOUBLE" for d in dens)
+    value = f"round({value}, {digits})" if digits is not None else value
+    return f"CASE WHEN {bad} THEN 0.0 ELSE {value} END"
+
+
+SHOP_VALUE_METRICS_SQL = f"""
+WITH {VISITS_SQL}, {LATEST_MEMBER_SQL},
+refunded AS (SELECT DISTINCT mid, order_no FROM payments WHERE kind = 'refund'),
+o AS (SELECT c.*, r.order_no IS NOT NULL AS is_refund FROM current_orders c
+      LEFT JOIN refunded r ON r.mid = c.mid AND r.order_no = c.order_no),
+cat AS (SELECT trade_date, mid, sid, coalesce(prm_category_1, 0) AS c1, coalesce(prm_category_2, 0) AS c2,
+        coalesce(sum(origin_amount), 0) AS sales_amount, count(*) AS order_num, count(DISTINCT gid) AS pay_person
+        FROM o GROUP BY ALL),
+ref AS (SELECT trade_date, mid, sid, count(*) FILTER (WHERE is_refund) AS refund_order FROM o GROUP BY ALL),
+daily AS (SELECT cat.*, ref.refund_order FROM cat JOIN ref USING (trade_date, mid, sid)),
+dt AS (SELECT mid, sid, sum(sales_amount) AS s_sales, sum(pay_person) AS s_payers, sum(refund_order) AS s_refunds,
+       sum(order_num) AS s_orders, count(*) AS n_days FROM daily GROUP BY ALL),
+vc AS (SELECT mid, sid, count(*) AS n_visits FROM visits GROUP BY ALL),
+f AS (SELECT mid, sid, gid, arg_min(pay_amount_total, stat_date) AS first_pay FROM visits GROUP BY ALL),
+nc AS (SELECT mid, sid, count(*) AS new_people, sum(first_pay) AS new_pay_amount FROM f GROUP BY ALL),
+tv AS (SELECT v.*, coalesce(m.grade_code, 1) AS tier FROM visits v LEFT JOIN m USING (mid, gid)),
+ts AS (SELECT mid, sid, coalesce(sum(pay_amount_total) FILTER (WHERE tier = 1), 0) AS vip1,
+       coalesce(sum(pay_amount_total) FILTER (WHERE tier = 2), 0) AS vip2,
+       coalesce(sum(pay_amount_total) FILTER (WHERE tier = 3), 0) AS vip3 FROM tv GROUP BY ALL),
+p AS ({SHOP_CONTRACT_PROFILE_SQL}),
+b AS (SELECT p.*, dt.*, vc.n_visits, nc.new_people, nc.new_pay_amount, ts.vip1, ts.vip2, ts.vip3
+      FROM p JOIN shops s ON s.sid = p.sid AND s.is_online
+      LEFT JOIN dt ON dt.mid = p.mid AND dt.sid = p.sid LEFT JOIN vc ON vc.mid = p.mid AND vc.sid = p.sid
+      LEFT JOIN nc ON nc.mid = p.mid AND nc.sid = p.sid LEFT JOIN ts ON ts.mid = p.mid AND ts.sid = p.sid
+      WHERE p.area IS NOT NULL)
+SELECT mid, sid, prm_category_1, prm_category_2, contract_no,
+  {_ratio_sql("s_sales", "online_days")} AS sales,
+  {_ratio_sql("s_sales", "s_payers")} AS spend_per_payer,
+  {_ratio_sql("s_sales", "area", "contract_days")} AS sales_efficiency,
+  {_ratio_sql("rent * n_days", "area", "contract_days")} AS rent_efficiency,
+  {_ratio_sql("s_refunds", "s_orders", digits=None)} AS refund,
+  {_ratio_sql("n_visits", "online_days")} AS pay_person,
+  {_ratio_sql("new_people", "online_days")} AS new_person,
+  {_ratio_sql("new_pay_amount", "online_days")} AS new_person_pay,
+  coalesce(complaint::DOUBLE, 0.0) AS complaint, coalesce(comment_score::DOUBLE, 5.0) AS comment,
+  {_ratio_sql("vip1", "online_days")} AS vip1, {_ratio_sql("vip2", "online_days")} AS vip2,
+  {_ratio_sql("vip3", "online_days")} AS vip3
+FROM b
+"""
+
+
 def shop_contract_profile(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     t = Tables(spark, base_dir)
     return scorecard.shop_contract_profile(t.shops, t.shop_contracts, t.shop_feedback, as_of)

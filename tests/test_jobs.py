@@ -49,3 +49,9 @@ def test_mapping_check():
         except sync.MappingError:
             continue
         raise AssertionError(f"accepted {args}")
+
+
+def test_sql_scalar_functions(spark, sf001):
+    assert_same(jobs.sql_scalar_functions(spark, sf001), duck(jobs.CLEAN_TEXT_SQL, sf001))
+    row = spark.sql("SELECT unique_tokens(' b, a ,b,,a') AS t").first()
+    assert row.t == ",a,b"

@@ -48,3 +48,7 @@ def test_scorecard_composite_range(spark, sf001):
     row = card.agg(F.min("composite_score").alias("lo"), F.max("composite_score").alias("hi"),
                    F.count("*").alias("n")).first()
     assert row.n > 0 and 13 <= row.lo <= row.hi <= 100
+
+
+def test_value_metrics_matches_sql(spark, sf001):
+    assert_same(scorecard.shop_value_metrics(spark, sf001), duck(scorecard.SHOP_VALUE_METRICS_SQL, sf001))
