@@ -119,11 +119,12 @@ def _frequent(baskets: DataFrame, segments):
         .withColumn("support", F.col("n_item") / F.col("n_baskets"))
         .where(F.col("support") >= F.col("min_support"))
     )
-    frequent_items = items.select("mid", "segment", "sid")
+    # Frequent shops per (mid, segment): at most the shops of a mall per row, one row per
+    # mall and segment, so broadcasting it is bounded by the dimension tables.
+    frequent = items.groupBy("mid", "segment").agg(F.collect_set("sid").alias("__frequent"))
     kept = (
-        baskets.select("mid", "segment", "gid", F.explode("shops").alias("sid"))
-        .join(frequent_items, ["mid", "segment", "sid"], "left_semi")
-        .groupBy("mid", "segment", "gid").agg(F.array_sort(F.collect_list("sid")).alias("shops"))
+        baskets.join(F.broadcast(frequent), ["mid", "segment"])
+        .select("mid", "segment", "gid", F.array_sort(F.array_intersect("shops", "__frequent")).alias("shops"))
         .where(F.size("shops") >= 2)
     )
     pairs = (

@@ -124,14 +124,15 @@ def outreach_eligibility(candidates: DataFrame, staff: DataFrame, members: DataF
         "mid", "gid").agg(F.countDistinct(F.to_date("ctime")).alias("n_invite_days"))
     groups = contacts.where(F.col("chat_id").isNotNull() & F.col("unionid").isNotNull()).groupBy(
         "mid", F.col("unionid").alias("union_id")).agg(F.countDistinct("chat_owner").alias("n_owners"))
+    # Joins that share keys are adjacent, so each shuffle of the candidates serves several features.
     c = (
         candidates.join(userids, "aid", "left")
         .join(member, ["mid", "gid"], "left")
-        .join(already, ["mid", "userid", "union_id"], "left")
-        .join(contact_counts, ["mid", "union_id"], "left")
-        .join(cooldown, ["gid", "aid", "sid"], "left")
         .join(invite_days, ["mid", "gid"], "left")
+        .join(cooldown, ["gid", "aid", "sid"], "left")
+        .join(contact_counts, ["mid", "union_id"], "left")
         .join(groups, ["mid", "union_id"], "left")
+        .join(already, ["mid", "userid", "union_id"], "left")
     )
     code = (
         F.when(F.col("is_member").isNull(), 0)
