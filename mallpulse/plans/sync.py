@@ -53,9 +53,9 @@ def reconcile_counts(source: DataFrame, target: DataFrame, source_filter: str |
     """One row: source and target row counts under their filters and whether they match."""
     s = source.where(source_filter) if source_filter else source
     t = target.where(target_filter) if target_filter else target
-    a = s.agg(F.count(F.lit(1)).alias("source_rows"))
-    b = t.agg(F.count(F.lit(1)).alias("target_rows"))
-    return a.crossJoin(b).withColumn("matched", F.col("source_rows") == F.col("target_rows"))
+    sides = s.select(F.lit(True).alias("__src")).unionByName(t.select(F.lit(False).alias("__src")))
+    counts = sides.agg(F.count_if(F.col("__src")).alias("source_rows"), F.count_if(~F.col("__src")).alias("target_rows"))
+    return counts.withColumn("matched", F.col("source_rows") == F.col("target_rows"))
 
 
 @dataclasses.dataclass
