@@ -93,11 +93,12 @@ def shop_hourly_visits(orders: DataFrame, beg, end) -> DataFrame:
     )
 
 
-def approx_daily_payers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_payers(orders: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct payers per shop and day with a HyperLogLog++ sketch.
 
     Order counts stay exact; only the distinct-customer count is estimated,
-    with relative standard deviation ``rsd``.
+    with relative standard deviation ``rsd`` (0.02 keeps about 95% of
+    estimates within 4% with a 4,096-register sketch per group).
     """
     cur = current_orders(orders.select("order_no", "mid", "sid", "gid", "trade_date", "mtime"))
     return cur.groupBy(F.col("trade_date").alias("stat_date"), "mid", "sid").agg(

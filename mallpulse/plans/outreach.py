@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mallpulse.operators import outreach
 from mallpulse.plans.sales import CURRENT_ORDERS_SQL
 from mallpulse.plans.scorecard import LATEST_MEMBER_SQL
-from mallpulse.plans.storage import path_exists, replace_slices
+from mallpulse.plans.storage import files_per_slice, path_exists, replace_slices
 from mallpulse.session import run_folder
 from mallpulse.sources.tables import SCHEMAS, Tables
 
@@ -120,7 +120,9 @@ def apply_day_outcomes(spark: SparkSession, queue: str, log: str, invite_log: Da
     outcomes = outreach.latest_outcomes(invite_log, shop_agents, day)
     affected_days = orders.join(outcomes, ["gid", "sid"], "left_semi").select("trade_date").distinct()
     touched = orders.join(affected_days, "trade_date", "left_semi")
-    replace_slices(spark, outreach.apply_outcomes(touched, outcomes), queue, ["trade_date"], reads_target=True)
+    sizes = touched.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("trade_date").alias("k")).first()
+    replace_slices(spark, outreach.apply_outcomes(touched, outcomes), queue, ["trade_date"], reads_target=True,
+                   spread=files_per_slice(sizes.n, sizes.k))
     todays = invite_log.where(F.to_date("ctime") == F.lit(day).cast("date"))
     if path_exists(spark, log):
         todays = todays.join(spark.read.schema(invite_log.schema).parquet(log).select("log_id"), "log_id", "left_anti")

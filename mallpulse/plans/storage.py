@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -45,8 +46,13 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType, fm
     return spark.createDataFrame([], schema)
 
 
+def files_per_slice(rows: int, slices: int, rows_per_file: int = 4_000_000) -> int:
+    """How many files each slice should be written as, for about ``rows_per_file`` rows per file."""
+    return max(1, -(-rows // max(slices, 1) // rows_per_file))
+
+
 def replace_slices(spark: SparkSession, df: DataFrame, target: str, partition_cols: list[str],
-                   scope_cols: list[str] | None = None, reads_target: bool = False) -> None:
+                   scope_cols: list[str] | None = None, reads_target: bool = False, spread: int = 1) -> None:
     """Write ``df`` into ``target``, replacing only the slices it holds rows for.
 
     A slice is one value of ``partition_cols`` (a folder) and, when
@@ -55,7 +61,9 @@ def replace_slices(spark: SparkSession, df: DataFrame, target: str, partition_co
     The carried-over rows and the new rows are staged before the touched
     folders are swapped, so the table is never read and written at once;
     ``reads_target=True`` stages for the same reason when ``df`` is itself
-    derived from ``target``.
+    derived from ``target``. ``spread`` > 1 writes each slice as that many
+    files from as many tasks (see ``files_per_slice``), so one large slice
+    is not written by a single task.
     """
     if (scope_cols or reads_target) and path_exists(spark, target):
         if scope_cols:
@@ -68,15 +76,18 @@ def replace_slices(spark: SparkSession, df: DataFrame, target: str, partition_co
         staging = f"{target.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
         df.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
         df = spark.read.schema(df.schema).parquet(staging)
-        _dynamic_overwrite(df, target, partition_cols)
+        _dynamic_overwrite(df, target, partition_cols, spread)
         _remove_staging(spark, staging)
         return
-    _dynamic_overwrite(df, target, partition_cols)
+    _dynamic_overwrite(df, target, partition_cols, spread)
 
 
-def _dynamic_overwrite(df: DataFrame, target: str, partition_cols: list[str]) -> None:
+def _dynamic_overwrite(df: DataFrame, target: str, partition_cols: list[str], spread: int = 1) -> None:
+    keys = [F.col(c) for c in partition_cols]
+    if spread > 1:
+        keys.append(F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
     (
-        df.repartition(*partition_cols)
+        df.repartition(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mallpulse.operators.orders import current_orders
-from mallpulse.plans.storage import append, path_exists, read_table_or_empty, replace_slices, staged_overwrite
+from mallpulse.plans.storage import (append, files_per_slice, path_exists, read_table_or_empty, replace_slices,
+                                     staged_overwrite)
 
 
 class MappingError(ValueError):
@@ -134,7 +135,7 @@ def backfill(spark: SparkSession, source: DataFrame, target: str, date_col: str,
     table = spark.createDataFrame([(i, b, e) for i, (b, e) in enumerate(bounds)],
                                   "slice_no int, beg_date date, end_date date")
     tagged = source.withColumn("slice_no", F.floor(F.datediff(F.col(date_col), F.lit(stats.lo)) / step).cast("int"))
-    replace_slices(spark, tagged, target, ["slice_no"])
+    replace_slices(spark, tagged, target, ["slice_no"], spread=files_per_slice(stats.n, len(bounds)))
     loaded = spark.read.schema(tagged.schema).parquet(target).groupBy("slice_no").agg(
         F.count(F.lit(1)).alias("rows_loaded"))
     expected = tagged.groupBy("slice_no").agg(F.count(F.lit(1)).alias("rows_source"))
@@ -179,7 +180,9 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, key: str =
         merged = current_orders(stored.join(touched, partition_col, "left_semi").unionByName(batch), key, version)
     else:
         merged = current_orders(batch, key, version)
-    replace_slices(spark, merged, target, [partition_col], reads_target=True)
+    sizes = batch.agg(F.count(F.lit(1)).alias("n"), F.countDistinct(partition_col).alias("k")).first()
+    replace_slices(spark, merged, target, [partition_col], reads_target=True,
+                   spread=files_per_slice(sizes.n, sizes.k))
 
 
 def conform_contracts(spark: SparkSession, contracts: DataFrame, target: str, required: list[str]) -> DataFrame:
