@@ -185,13 +185,34 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, key: str =
                    spread=files_per_slice(sizes.n, sizes.k))
 
 
-def conform_contracts(spark: SparkSession, contracts: DataFrame, target: str, required: list[str]) -> DataFrame:
-    """Flatten contracts for a flat target: fees as JSON text, NOT NULL columns enforced first."""
-    nulls = contracts.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
+def conform(df: DataFrame, required: list[str], defaults: dict[str, object] | None = None) -> DataFrame:
+    """A flat version of ``df``: nested columns as JSON text, binary columns dropped, defaults applied.
+
+    Decimal and other flat types keep their precision. Raises before
+    anything is written when a ``required`` column holds NULLs (after defaults).
+    """
+    defaults = defaults or {}
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.BinaryType):
+            continue
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)):
+            c = F.to_json(c)
+        if f.name in defaults:
+            c = F.coalesce(c, F.lit(defaults[f.name]))
+        cols.append(c.alias(f.name))
+    flat = df.select(*cols)
+    nulls = flat.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
     bad = [c for c in required if nulls[c]]
     if bad:
         raise ValueError(f"NULL values in NOT NULL columns: {bad}")
-    flat = contracts.withColumn("fees", F.to_json("fees"))
+    return flat
+
+
+def conform_contracts(spark: SparkSession, contracts: DataFrame, target: str, required: list[str]) -> DataFrame:
+    """Flatten contracts for a flat target: fees as JSON text, NOT NULL columns checked first."""
+    flat = conform(contracts, required)
     staged_overwrite(spark, flat, target)
     return spark.read.schema(flat.schema).parquet(target)
 

@@ -55,3 +55,16 @@ def test_sql_scalar_functions(spark, sf001):
     assert_same(jobs.sql_scalar_functions(spark, sf001), duck(jobs.CLEAN_TEXT_SQL, sf001))
     row = spark.sql("SELECT unique_tokens(' b, a ,b,,a') AS t").first()
     assert row.t == ",a,b"
+
+
+def test_conform_rules(spark):
+    df = spark.createDataFrame([(1, None, [1, 2], bytearray(b"x")), (2, "b", [], None)],
+                               "id int, name string, tags array<int>, blob binary")
+    flat = sync.conform(df, ["id", "name"], defaults={"name": "?"})
+    assert flat.columns == ["id", "name", "tags"]
+    assert sorted((r.id, r.name, r.tags) for r in flat.collect()) == [(1, "?", "[1,2]"), (2, "b", "[]")]
+    try:
+        sync.conform(df, ["name"])
+    except ValueError:
+        return
+    raise AssertionError("NULL in a NOT NULL column was accepted")
