@@ -13,15 +13,21 @@ from mallpulse.sources.tables import Tables
 
 AS_OF = "2025-01-01"
 
-BASKETS_SQL = f"""
+def _baskets_sql(segments) -> str:
+    """Reference SQL for the basket-to-rule chain over the given segments."""
+    parts, floors = [], []
+    for sg in segments:
+        where = "" if sg.categories is None else f" WHERE prm_category_1 IN ({', '.join(map(str, sg.categories))})"
+        parts.append(f"SELECT mid, {sg.segment} AS segment, gid, sid FROM o{where}")
+        floors.append(f"WHEN {sg.segment} THEN {sg.min_support}")
+    return f"""
 {CURRENT_ORDERS_SQL},
 o AS (SELECT * FROM current_orders WHERE trade_date >= DATE '{AS_OF}' - INTERVAL 12 MONTH
       AND trade_date < DATE '{AS_OF}' AND biz_type <> 9 AND gid IS NOT NULL),
-seg AS (SELECT mid, 0 AS segment, gid, sid FROM o
-        UNION ALL SELECT mid, prm_category_1::INT, gid, sid FROM o WHERE prm_category_1 IN (1, 2, 3, 4)),
+seg AS ({" UNION ALL ".join(parts)}),
 baskets AS (SELECT mid, segment, gid, list_sort(list(DISTINCT sid)) AS shops FROM seg GROUP BY ALL),
 n AS (SELECT mid, segment, count(*) AS n_baskets,
-      CASE WHEN segment = 0 THEN 0.1 ELSE 0.001 END AS min_support FROM baskets GROUP BY ALL),
+      CASE segment {" ".join(floors)} END AS min_support FROM baskets GROUP BY ALL),
 items AS (SELECT b.mid, b.segment, unnest(b.shops) AS sid FROM baskets b),
 ic AS (SELECT mid, segment, sid, count(*) AS n_item FROM items GROUP BY ALL),
 pc AS (SELECT x.mid, x.segment, x.sid AS a, y.sid AS b, count(*) AS n_set FROM
@@ -50,6 +56,9 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY mid, segment ORDER BY kulc
            from_sid ASC)::INT AS rank FROM kr)
 """
 
+
+BASKETS_SQL = _baskets_sql(affinity.DEFAULT_SEGMENTS)
+
 CUSTOMER_BASKETS_SQL = f"WITH {BASKETS_SQL} SELECT mid, segment, gid, shops, len(shops)::INT AS n_shops FROM baskets"
 
 FREQUENT_SHOP_SETS_SQL = f"""WITH {BASKETS_SQL}
@@ -60,6 +69,21 @@ UNION ALL SELECT mid, segment, [a, b], n_set, n_baskets, support FROM pairs"""
 ASSOCIATION_RULES_SQL = f"WITH {BASKETS_SQL} SELECT * FROM kept"
 
 RULE_KULC_IR_SQL = f"WITH {BASKETS_SQL} SELECT * FROM ranked WHERE rank <= 200"
+CROSS_CATEGORY_RULES_SQL = (f"WITH {_baskets_sql(affinity.category_pair_segments())} "
+                            "SELECT * FROM ranked WHERE rank <= 200")
+_WIDTHS = ", ".join(str(w) for w in affinity.DECILE_WIDTHS)
+AFFINITY_EDGES_SQL = f"""WITH {BASKETS_SQL},
+top AS (SELECT * FROM ranked WHERE rank <= 200),
+one AS (SELECT * EXCLUDE (k) FROM (SELECT *, row_number() OVER (PARTITION BY mid, segment, rule_set
+        ORDER BY ir DESC, from_sid ASC) AS k FROM top) WHERE k = 1),
+e AS (SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY mid, segment
+      ORDER BY ir DESC, from_sid ASC, to_sid ASC) AS r FROM one) WHERE r <= 30),
+g AS (SELECT mid, segment, count(*) AS n, quantile_cont(ir, [0,0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9,1.0]) AS edges
+      FROM e GROUP BY ALL)
+SELECT e.mid, e.segment, e.from_sid, e.to_sid, a.sname AS from_name, b.sname AS to_name, e.ir,
+       [{_WIDTHS}][1 + len(list_filter(g.edges[2:10], lambda v: v < e.ir))] AS width
+FROM e JOIN g USING (mid, segment) LEFT JOIN shops a ON a.sid = e.from_sid LEFT JOIN shops b ON b.sid = e.to_sid
+WHERE g.n >= 10 AND len(list_distinct(g.edges)) = 11"""
 
 
 def _baskets(spark: SparkSession, base_dir: str, as_of: str, segments) -> DataFrame:

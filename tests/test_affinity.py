@@ -36,3 +36,8 @@ def test_worked_example(spark):
     r12 = top[(1, 2)]
     assert abs(r12.support - 0.4) < 1e-12 and abs(r12.confidence - 0.5) < 1e-12
     assert abs(r12.lift - 0.4 / (0.8 * 0.6)) < 1e-12 and abs(r12.ir - 0.75) < 1e-12
+
+
+def test_edges_and_cross_category(spark, sf001):
+    assert_same(plans.affinity_edges(spark, sf001), duck(plans.AFFINITY_EDGES_SQL, sf001))
+    assert_same(plans.cross_category_rules(spark, sf001), duck(plans.CROSS_CATEGORY_RULES_SQL, sf001))

@@ -29,3 +29,25 @@ def test_approx_quantile_close_to_exact(spark, sf001):
     assert approx.where(F.col("origin_amount").isNull() & F.col("score").isNotNull()).count() == 0
     scores = approx.where(F.col("score").isNotNull()).agg(F.min("score"), F.max("score")).first()
     assert scores[0] >= 1 and scores[1] <= 10
+
+EXACT_ORDER_SCORES_SQL = f"""WITH {CURRENT_ORDERS_SQL},
+e AS (SELECT sid, quantile_cont(origin_amount::DOUBLE, [0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9]) AS edges
+      FROM current_orders WHERE origin_amount IS NOT NULL GROUP BY sid)
+SELECT c.order_no, c.sid, CASE WHEN c.origin_amount IS NULL THEN NULL
+       ELSE 1 + len(list_filter(e.edges, lambda v: v < c.origin_amount::DOUBLE)) END AS exact
+FROM current_orders c LEFT JOIN e USING (sid)"""
+
+
+def test_approx_quantile_against_exact(spark, sf001):
+    got = {r.order_no: r.score for r in scorecard.approx_quantile_score(spark, sf001).collect()}
+    want = duck(EXACT_ORDER_SCORES_SQL, sf001)
+    assert len(got) == len(want)
+    differ = 0
+    for w in want.itertuples():
+        g = got[w.order_no]
+        if w.exact != w.exact or w.exact is None:
+            assert g is None
+            continue
+        assert abs(g - int(w.exact)) <= 1
+        differ += g != int(w.exact)
+    assert differ <= 0.05 * len(want)
