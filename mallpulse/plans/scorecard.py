@@ -132,6 +132,28 @@ FROM b
 """
 
 
+def _bin_sql(name: str, k: int, higher: bool) -> str:
+    w = "OVER (PARTITION BY mid, category_level, prm_category_id)"
+    lo, hi, x = f"min({name}) {w}", f"max({name}) {w}", name
+    edges = " + ".join(f"(CASE WHEN {lo} + {i}.0 * (({hi} - {lo}) / {k}.0) <= {x} THEN 1 ELSE 0 END)"
+                       for i in range(1, k)) or "0"
+    asc = (f"CASE WHEN {x} IS NULL THEN NULL WHEN {lo} = {hi} THEN (CASE WHEN {x} = 0 THEN 1 ELSE {k} END) "
+           f"ELSE 1 + {edges} END")
+    return f"({asc})::INT" if higher else f"({k + 1} - ({asc}))::INT"
+
+
+SHOP_SCORECARD_SQL = f"""
+WITH metrics AS ({SHOP_VALUE_METRICS_SQL}),
+peers AS ({PEER_CATEGORIES_SQL}),
+lv AS (SELECT m.*, 1 AS category_level, prm_category_1 AS prm_category_id FROM metrics m
+       UNION ALL SELECT m.*, 2, prm_category_2 FROM metrics m),
+p AS (SELECT * FROM lv WHERE (mid, category_level, prm_category_id) IN
+      (SELECT (mid, category_level, prm_category_id) FROM peers)),
+s AS (SELECT *, {", ".join(f"{_bin_sql(n, k, h)} AS {n}_score" for n, k, h in scorecard.SCORED_METRICS)} FROM p)
+SELECT *, ({" + ".join(f"{n}_score" for n, _, _ in scorecard.SCORED_METRICS)}) AS composite_score FROM s
+"""
+
+
 def shop_contract_profile(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     t = Tables(spark, base_dir)
     return scorecard.shop_contract_profile(t.shops, t.shop_contracts, t.shop_feedback, as_of)

@@ -52,3 +52,7 @@ def test_scorecard_composite_range(spark, sf001):
 
 def test_value_metrics_matches_sql(spark, sf001):
     assert_same(scorecard.shop_value_metrics(spark, sf001), duck(scorecard.SHOP_VALUE_METRICS_SQL, sf001))
+
+
+def test_scorecard_matches_sql(spark, sf001):
+    assert_same(scorecard.shop_scorecard(spark, sf001), duck(scorecard.SHOP_SCORECARD_SQL, sf001))
