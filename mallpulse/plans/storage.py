@@ -74,7 +74,7 @@ def replace_slices(spark: SparkSession, df: DataFrame, target: str, partition_co
             kept = old.join(touched, partition_cols, "left_semi").join(new_slices, slice_cols, "left_anti")
             df = df.unionByName(kept.select(*df.columns))
         staging = f"{target.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
+        _by_slice(df, partition_cols, spread).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
         df = spark.read.schema(df.schema).parquet(staging)
         _dynamic_overwrite(df, target, partition_cols, spread)
         _remove_staging(spark, staging)
@@ -82,12 +82,23 @@ def replace_slices(spark: SparkSession, df: DataFrame, target: str, partition_co
     _dynamic_overwrite(df, target, partition_cols, spread)
 
 
-def _dynamic_overwrite(df: DataFrame, target: str, partition_cols: list[str], spread: int = 1) -> None:
+def _by_slice(df: DataFrame, partition_cols: list[str], spread: int = 1) -> DataFrame:
+    """Rows grouped into tasks by slice (and spread bucket), so each slice is written by few tasks.
+
+    The task count is the session's shuffle partition setting; an explicit
+    count is not coalesced by adaptive execution, so slices are written in
+    parallel rather than by one task.
+    """
     keys = [F.col(c) for c in partition_cols]
     if spread > 1:
         keys.append(F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys)
+
+
+def _dynamic_overwrite(df: DataFrame, target: str, partition_cols: list[str], spread: int = 1) -> None:
     (
-        df.repartition(*keys)
+        _by_slice(df, partition_cols, spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
