@@ -62,14 +62,29 @@ def quantile_score(df: DataFrame, value: str, group: list[str], k: int, out: str
 
 
 def approx_quantile_score(df: DataFrame, value: str, group: list[str], k: int, out: str = "score",
-                          accuracy: int = 10000) -> DataFrame:
-    """Quantile-bin scores from ``percentile_approx`` edges (rank error about n / accuracy).
-
-    The sketch is mergeable, so large groups are summarised map-side instead
-    of collecting every value of a group into one task.
+                          accuracy: int = 10000, exact_below: int = 200) -> DataFrame:
+    """Quantile-bin scores whose edges lie within 0.01 x n ranks of the exact ones.
+
+    Large groups take ``percentile_approx`` edges: the sketch is mergeable, so
+    each group is summarised map-side instead of gathering its values into one
+    task, and its rank error (n / accuracy plus under one rank for taking a
+    stored value) stays inside 0.01 x n once n is above about a hundred.
+    Groups with fewer than ``exact_below`` values take exact interpolated
+    edges, whose buffer is bounded by that size.
     """
-    edges = df.groupBy(*group).agg(
-        F.percentile_approx(F.col(value).cast("double"), quantile_edges(k), accuracy).alias("__edges")
+    v = F.col(value).cast("double")
+    levels = quantile_edges(k)
+    sized = df.groupBy(*group).agg(
+        F.count(v).alias("__n"),
+        F.percentile_approx(v, levels, accuracy).alias("__approx"),
+    )
+    small = (
+        df.join(sized.where(F.col("__n") < exact_below).select(*group), group, "left_semi")
+        .groupBy(*group)
+        .agg(F.percentile(v, levels).alias("__exact"))
+    )
+    edges = sized.join(small, group, "left").select(
+        *group, F.coalesce("__exact", "__approx").alias("__edges")
     )
     scored = df.join(edges, group, "left").withColumn(out, bin_by_edges(F.col(value), F.col("__edges"), k))
     return scored.drop("__edges")
