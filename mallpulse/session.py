@@ -31,13 +31,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); when
-    neither is set, creates one private folder and registers it, so that
-    ``DataFrame.checkpoint()`` and staged writes share it.
+    neither is set on a local master, creates one private folder and registers
+    it, so that ``DataFrame.checkpoint()`` and staged writes share it. On a
+    cluster an unset folder is an error: a machine-local folder would not be
+    seen by other executors or survive their loss.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster (for example on HDFS or S3)")
         root = tempfile.mkdtemp(prefix="mallpulse-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
