@@ -131,12 +131,16 @@ def apply_day_outcomes(spark: SparkSession, queue: str, log: str, invite_log: Da
 
 def outreach_outcome_job(spark: SparkSession, base_dir: str, day: str = "2024-12-30",
                          folder: str | None = None) -> DataFrame:
-    """Copy the order feed into a queue table, apply the day's outcomes twice, return the queue."""
+    """Apply the day's outcomes to the order queue in ``folder`` and return the queue.
+
+    A queue that does not exist yet is first seeded with the order feed.
+    Applying the same day again changes nothing.
+    """
     folder = folder or run_folder(spark, "outreach_outcomes")
     t = Tables(spark, base_dir)
     queue, log = f"{folder}/order_queue", f"{folder}/outreach_log"
-    t.shop_orders.write.mode("overwrite").partitionBy("trade_date").parquet(queue)
-    for _ in range(2):
-        apply_day_outcomes(spark, queue, log, t.invite_log, t.shop_agents, day)
+    if not path_exists(spark, queue):
+        t.shop_orders.write.mode("overwrite").partitionBy("trade_date").parquet(queue)
+    apply_day_outcomes(spark, queue, log, t.invite_log, t.shop_agents, day)
     stored = spark.read.schema(SCHEMAS["shop_orders"]).parquet(queue)
     return stored.select("order_no", "mid", "sid", "gid", "mtime", "send_status")

@@ -70,15 +70,12 @@ def shop_daily_sales_job(spark: SparkSession, base_dir: str, target: str | None
     """Nightly daily-sales load: replaces the run's (stat_date, mid) slices of ``target``.
 
     The table is partitioned by ``stat_date``; other malls' rows in a touched
-    date are kept.
-
-    Run twice to show that a rerun leaves the table unchanged; returns the
-    table read back.
+    date are kept, so a rerun over the same range leaves the table unchanged.
+    Returns the table read back.
     """
     target = target or run_folder(spark, "shop_daily_sales")
-    for _ in range(2):
-        daily = shop_daily_stats(spark, base_dir, beg, end)
-        replace_slices(spark, daily, target, ["stat_date"], ["mid"])
+    daily = shop_daily_stats(spark, base_dir, beg, end)
+    replace_slices(spark, daily, target, ["stat_date"], ["mid"])
     return spark.read.schema(daily.schema).parquet(target).select(*daily.columns)
 
 
@@ -86,7 +83,6 @@ def shop_hourly_visits_job(spark: SparkSession, base_dir: str, target: str | Non
                            beg: str = BEG, end: str = END) -> DataFrame:
     """Nightly hourly-traffic load, replacing the run's (stat_date, mid) slices."""
     target = target or run_folder(spark, "shop_hourly_visits")
-    for _ in range(2):
-        hourly = shop_hourly_visits(spark, base_dir, beg, end)
-        replace_slices(spark, hourly, target, ["stat_date"], ["mid"])
+    hourly = shop_hourly_visits(spark, base_dir, beg, end)
+    replace_slices(spark, hourly, target, ["stat_date"], ["mid"])
     return spark.read.schema(hourly.schema).parquet(target).select(*hourly.columns)

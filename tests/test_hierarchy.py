@@ -2,13 +2,17 @@ from compare import assert_same, duck
 
 from mallpulse.operators import hierarchy
 from mallpulse.plans import hierarchy as plans
+from mallpulse.session import run_folder
 
 
 def test_tree_queries(spark, sf001):
     assert_same(plans.department_tree(spark, sf001), duck(plans.DEPARTMENT_TREE_SQL, sf001))
     assert_same(plans.mall_departments(spark, sf001), duck(plans.MALL_DEPARTMENTS_SQL, sf001))
     assert_same(plans.department_users(spark, sf001), duck(plans.DEPARTMENT_USERS_SQL, sf001))
-    assert_same(plans.department_directory_job(spark, sf001), duck(plans.DEPARTMENT_DIRECTORY_SQL, sf001))
+    target = run_folder(spark, "directory_rerun")
+    want = duck(plans.DEPARTMENT_DIRECTORY_SQL, sf001)
+    assert_same(plans.department_directory_job(spark, sf001, target), want)
+    assert_same(plans.department_directory_job(spark, sf001, target), want)
 
 
 def test_table_function(spark, sf001):

@@ -2,6 +2,7 @@ from compare import assert_same, duck
 
 from mallpulse.operators import outreach as ops
 from mallpulse.plans import outreach
+from mallpulse.session import run_folder
 
 
 def test_funnels(spark, sf001):
@@ -20,7 +21,10 @@ def test_candidates_and_capacity(spark, sf001):
 
 
 def test_outcome_job(spark, sf001):
-    assert_same(outreach.outreach_outcome_job(spark, sf001), duck(outreach.OUTREACH_OUTCOME_SQL, sf001))
+    folder = run_folder(spark, "outcomes_rerun")
+    want = duck(outreach.OUTREACH_OUTCOME_SQL, sf001)
+    assert_same(outreach.outreach_outcome_job(spark, sf001, folder=folder), want)
+    assert_same(outreach.outreach_outcome_job(spark, sf001, folder=folder), want)
 
 
 def test_cooldown_direction(spark):

@@ -1,6 +1,7 @@
 from compare import assert_same, duck
 
 from mallpulse.plans import sales
+from mallpulse.session import run_folder
 
 
 def test_shop_daily_stats_matches_sql(spark, sf001):
@@ -12,10 +13,15 @@ def test_shop_hourly_visits_matches_sql(spark, sf001):
 
 
 def test_daily_sales_job_rerun_is_stable(spark, sf001):
-    got = sales.shop_daily_sales_job(spark, sf001)
+    target = run_folder(spark, "daily_sales_rerun")
+    sales.shop_daily_sales_job(spark, sf001, target)
+    got = sales.shop_daily_sales_job(spark, sf001, target)
     assert_same(got, duck(sales.SHOP_DAILY_STATS_SQL, sf001))
     assert [f.dataType.simpleString() for f in got.schema.fields][:3] == ["date", "bigint", "bigint"]
 
 
-def test_hourly_visits_job(spark, sf001):
-    assert_same(sales.shop_hourly_visits_job(spark, sf001), duck(sales.SHOP_HOURLY_VISITS_SQL, sf001))
+def test_hourly_visits_job_rerun_is_stable(spark, sf001):
+    target = run_folder(spark, "hourly_visits_rerun")
+    want = duck(sales.SHOP_HOURLY_VISITS_SQL, sf001)
+    assert_same(sales.shop_hourly_visits_job(spark, sf001, target), want)
+    assert_same(sales.shop_hourly_visits_job(spark, sf001, target), want)
