@@ -3,7 +3,7 @@
 import pytest
 from compare import assert_same, duck
 
-from mallpulse.plans import audit, outreach, rollups, sales, scorecard
+from mallpulse.plans import affinity, audit, hierarchy, outreach, rollups, sales, scorecard
 
 CASES = [
     (sales.shop_daily_stats, sales.SHOP_DAILY_STATS_SQL),
@@ -14,6 +14,13 @@ CASES = [
     (rollups.member_spend_report, rollups.MEMBER_SPEND_REPORT_SQL),
     (outreach.outreach_eligibility, outreach.OUTREACH_ELIGIBILITY_SQL),
     (outreach.agent_capacity, outreach.AGENT_CAPACITY_SQL),
+    (outreach.invite_funnel_by_nickname, outreach.INVITE_FUNNEL_BY_NICKNAME_SQL),
+    (outreach.outreach_candidates, outreach.OUTREACH_CANDIDATES_SQL),
+    (scorecard.shop_value_metrics, scorecard.SHOP_VALUE_METRICS_SQL),
+    (affinity.rule_kulc_ir, affinity.RULE_KULC_IR_SQL),
+    (rollups.payment_mix_report, rollups.PAYMENT_MIX_REPORT_SQL),
+    (rollups.reconcile_rollup, rollups.RECONCILE_ROLLUP_SQL),
+    (hierarchy.department_tree, hierarchy.DEPARTMENT_TREE_SQL),
 ]
 
 
