@@ -140,27 +140,52 @@ def _ratio(num: Column, *dens: Column, digits: int | None = 2) -> Column:
     return F.when(bad, F.lit(0.0)).otherwise(value)
 
 
-def shop_value_metrics(profile: DataFrame, shops: DataFrame, daily: DataFrame, visit_rows: DataFrame,
-                       new_customers: DataFrame, tier_spend: DataFrame, rent_once: bool = False) -> DataFrame:
+def visit_summary(visit_rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Per shop: visit count, new customers and their first spend, and spend by tier, in one pass.
+
+    The same figures as ``shop_new_customers`` and ``shop_tier_spend`` plus
+    the visit count, but the visits are reduced once to one row per customer
+    and shop (days, first-day spend, total spend) before the tier join, so
+    the large customer-shop-day grain is shuffled once instead of three times
+    and the membership join sees one row per customer and shop.
+    """
+    per_customer = visit_rows.groupBy("mid", "sid", "gid").agg(
+        F.count(F.lit(1)).alias("__days"),
+        F.min_by("pay_amount_total", "stat_date").alias("__first_pay"),
+        F.sum("pay_amount_total").alias("__total"),
+    )
+    tiers = latest_membership(members.select("mid", "gid", "grade_code", "ctime", "member_id")).select(
+        "mid", "gid", "grade_code")
+    tier = F.coalesce("grade_code", F.lit(TIER_FOR_UNKNOWN))
+    zero = F.lit(0).cast("decimal(32,2)")
+    return per_customer.join(tiers, ["mid", "gid"], "left").groupBy("mid", "sid").agg(
+        F.sum("__days").alias("n_visits"),
+        F.count("gid").alias("new_people"),
+        F.sum("__first_pay").cast("decimal(32,2)").alias("new_pay_amount"),
+        *[F.coalesce(F.sum(F.when(tier == t, F.col("__total"))).cast("decimal(32,2)"), zero).alias(f"vip{t}")
+          for t in (1, 2, 3)],
+    )
+
+
+def shop_value_metrics(profile: DataFrame, shops: DataFrame, daily: DataFrame, visits_by_shop: DataFrame,
+                       rent_once: bool = False) -> DataFrame:
     """Thirteen metrics per online shop and active contract, over all history.
 
-    ``rent_efficiency`` multiplies rent by the shop's number of daily rows, as
-    the nightly job always has; ``rent_once=True`` uses the rent once.
+    ``visits_by_shop`` is ``visit_summary``. ``rent_efficiency`` multiplies
+    rent by the shop's number of daily rows, as the nightly job always has;
+    ``rent_once=True`` uses the rent once.
     """
     day_totals = daily.groupBy("mid", "sid").agg(
         F.sum("sales_amount").alias("s_sales"), F.sum("pay_person").alias("s_payers"),
         F.sum("refund_order").alias("s_refunds"), F.sum("order_num").alias("s_orders"),
         F.count(F.lit(1)).alias("n_days"),
     )
-    visit_counts = visit_rows.groupBy("mid", "sid").agg(F.count(F.lit(1)).alias("n_visits"))
     online = shops.where(F.col("is_online")).select("sid")
     base = (
         profile.where(F.col("area").isNotNull())
         .join(online, "sid", "left_semi")
         .join(day_totals, ["mid", "sid"], "left")
-        .join(visit_counts, ["mid", "sid"], "left")
-        .join(new_customers, ["mid", "sid"], "left")
-        .join(tier_spend, ["mid", "sid"], "left")
+        .join(visits_by_shop, ["mid", "sid"], "left")
     )
     days = F.col("online_days")
     rent_terms = F.col("rent") if rent_once else F.col("rent") * F.col("n_days")

@@ -171,9 +171,10 @@ def shop_tier_spend(spark: SparkSession, base_dir: str) -> DataFrame:
 def shop_value_metrics(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Metrics from one reduction of the order feed, shared by the daily table and the visits.
 
-    The reduction is checkpointed: its three consumers need different
-    columns, so without it column pruning would make Spark reduce (and
-    shuffle) the feed three times.
+    The reduction is checkpointed: its two consumers (daily figures and
+    visits) need different columns, so without it column pruning would make
+    Spark reduce (and shuffle) the feed twice. The visit figures come from
+    one pass over the visits (``visit_summary``).
     """
     t = Tables(spark, base_dir)
     cur = current_orders_flagged(t.shop_orders.select(*sales.DAILY_COLUMNS, "pay_amount"), t.payments).checkpoint()
@@ -181,9 +182,7 @@ def shop_value_metrics(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -
     daily = sales.daily_stats_from_flagged(cur, t.shops)
     return scorecard.shop_value_metrics(
         scorecard.shop_contract_profile(t.shops, t.shop_contracts, t.shop_feedback, as_of),
-        t.shops, daily, visit_rows,
-        scorecard.shop_new_customers(visit_rows),
-        scorecard.shop_tier_spend(visit_rows, t.members),
+        t.shops, daily, scorecard.visit_summary(visit_rows, t.members),
     )
 
 
