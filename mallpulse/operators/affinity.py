@@ -20,7 +20,7 @@ from __future__ import annotations
 import dataclasses
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,21 +76,32 @@ def basket_orders(orders: DataFrame, as_of, months: int = 12) -> DataFrame:
     return cur.where((F.col("biz_type") != EXCLUDED_BIZ_TYPE) & F.col("gid").isNotNull())
 
 
+def segments_of(category: Column, segments) -> Column:
+    """The segment ids an order belongs to: every whole-mall segment plus those listing its category.
+
+    The segment list is a parameter, so this is a literal CASE over its
+    categories: each order is tagged in place, without a join or a second
+    pass over the orders.
+    """
+    whole = [F.lit(s.segment) for s in segments if s.categories is None]
+    by_category: dict[int, list[int]] = {}
+    for s in segments:
+        for c in s.categories or ():
+            by_category.setdefault(c, []).append(s.segment)
+    member = F.array().cast("array<int>")
+    if by_category:
+        case = None
+        for c, segs in by_category.items():
+            arr = F.array(*[F.lit(x) for x in segs])
+            case = F.when(category == F.lit(c), arr) if case is None else case.when(category == F.lit(c), arr)
+        member = F.coalesce(case, member)
+    return F.concat(F.array(*whole).cast("array<int>"), member) if whole else member
+
+
 def customer_baskets(orders: DataFrame, segments=DEFAULT_SEGMENTS) -> DataFrame:
     """One row per (mid, segment, gid): the distinct shops, ascending, and their number."""
-    spark = orders.sparkSession
-    parts = []
-    whole = [s.segment for s in segments if s.categories is None]
-    if whole:
-        parts.append(orders.select("mid", "gid", "sid", F.explode(F.array(*[F.lit(w) for w in whole])).alias("segment")))
-    members = [(s.segment, c) for s in segments if s.categories is not None for c in s.categories]
-    if members:
-        seg_map = spark.createDataFrame(members, "segment int, prm_category_1 bigint")
-        # The segment map is a parameter list, so its size is known and tiny.
-        parts.append(orders.join(F.broadcast(seg_map), "prm_category_1").select("mid", "gid", "sid", "segment"))
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
+    tagged = orders.select("mid", "gid", "sid", F.explode(segments_of(F.col("prm_category_1"), segments))
+                           .alias("segment"))
     return (
         tagged.groupBy("mid", "segment", "gid")
         .agg(F.array_sort(F.collect_set("sid")).alias("shops"))
@@ -166,18 +177,34 @@ def association_rules(baskets: DataFrame, segments=DEFAULT_SEGMENTS) -> DataFram
 
 
 def rule_kulc_ir(rules: DataFrame, top: int = 200, drop_sid: int = 0) -> DataFrame:
-    """Rule pairs kept in both directions, scored by Kulczynski and confidence ratio; top rows per segment."""
+    """Rule pairs kept in both directions, scored by Kulczynski and confidence ratio; top rows per segment.
+
+    The two directions of a pair meet in one aggregate on the unordered pair
+    (an exchange of the rules, combined map-side) instead of a self-join,
+    so the rules are computed once. The top rows per segment come from a
+    row-number limit, which Spark applies per task before the shuffle.
+    """
     r = rules.where((F.col("from_sid") != drop_sid) & (F.col("to_sid") != drop_sid))
-    rev = r.select("mid", "segment", F.col("from_sid").alias("to_sid"), F.col("to_sid").alias("from_sid"),
-                   F.col("confidence").alias("rev_confidence"))
-    paired = r.join(rev, ["mid", "segment", "from_sid", "to_sid"])
-    scored = paired.select(
-        "mid", "segment",
-        F.concat_ws(" ", F.least("from_sid", "to_sid").cast("string"),
-                    F.greatest("from_sid", "to_sid").cast("string")).alias("rule_set"),
-        "from_sid", "to_sid", "support", "confidence", "lift",
-        ((F.col("confidence") + F.col("rev_confidence")) / 2).alias("kulc"),
-        (F.col("confidence") / F.col("rev_confidence")).alias("ir"),
+    lo, hi = F.least("from_sid", "to_sid"), F.greatest("from_sid", "to_sid")
+    pairs = r.groupBy("mid", "segment", lo.alias("__lo"), hi.alias("__hi")).agg(
+        F.max(F.when(F.col("from_sid") == lo, F.col("confidence"))).alias("__c_lo"),
+        F.max(F.when(F.col("from_sid") == hi, F.col("confidence"))).alias("__c_hi"),
+        F.max("support").alias("support"), F.max("lift").alias("lift"),
+    ).where(F.col("__c_lo").isNotNull() & F.col("__c_hi").isNotNull())
+    both = pairs.select(
+        "mid", "segment", "support", "lift",
+        F.concat_ws(" ", F.col("__lo").cast("string"), F.col("__hi").cast("string")).alias("rule_set"),
+        F.explode(F.array(
+            F.struct(F.col("__lo").alias("from_sid"), F.col("__hi").alias("to_sid"),
+                     F.col("__c_lo").alias("confidence"), F.col("__c_hi").alias("rev")),
+            F.struct(F.col("__hi").alias("from_sid"), F.col("__lo").alias("to_sid"),
+                     F.col("__c_hi").alias("confidence"), F.col("__c_lo").alias("rev")),
+        )).alias("d"),
+    )
+    scored = both.select(
+        "mid", "segment", "rule_set", "d.from_sid", "d.to_sid", "support", "d.confidence", "lift",
+        ((F.col("d.confidence") + F.col("d.rev")) / 2).alias("kulc"),
+        (F.col("d.confidence") / F.col("d.rev")).alias("ir"),
     )
     w = Window.partitionBy("mid", "segment").orderBy(F.desc("kulc"), F.desc("rule_set"), F.asc("from_sid"))
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)

@@ -90,6 +90,17 @@ def _baskets(spark: SparkSession, base_dir: str, as_of: str, segments) -> DataFr
     return affinity.customer_baskets(affinity.basket_orders(Tables(spark, base_dir).shop_orders, as_of), segments)
 
 
+def _stored_baskets(spark: SparkSession, base_dir: str, as_of: str, segments) -> DataFrame:
+    """Baskets checkpointed once for the mining steps.
+
+    Basket totals, single-shop counts and pair counts each need different
+    basket columns, so without a stored copy column pruning would make Spark
+    read and reduce the order feed once per consumer. Baskets are one row per
+    customer and segment, far smaller than the feed.
+    """
+    return _baskets(spark, base_dir, as_of, segments).checkpoint()
+
+
 def customer_baskets(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
                      segments=affinity.DEFAULT_SEGMENTS) -> DataFrame:
     return _baskets(spark, base_dir, as_of, segments)
@@ -97,12 +108,12 @@ def customer_baskets(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
 
 def frequent_shop_sets(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
                        segments=affinity.DEFAULT_SEGMENTS) -> DataFrame:
-    return affinity.frequent_shop_sets(_baskets(spark, base_dir, as_of, segments), segments)
+    return affinity.frequent_shop_sets(_stored_baskets(spark, base_dir, as_of, segments), segments)
 
 
 def association_rules(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
                       segments=affinity.DEFAULT_SEGMENTS) -> DataFrame:
-    return affinity.association_rules(_baskets(spark, base_dir, as_of, segments), segments)
+    return affinity.association_rules(_stored_baskets(spark, base_dir, as_of, segments), segments)
 
 
 def rule_kulc_ir(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
