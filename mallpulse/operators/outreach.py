@@ -147,26 +147,38 @@ def outreach_eligibility(candidates: DataFrame, staff: DataFrame, members: DataF
     return c.select("mid", "sid", "gid", "aid", code.cast("int").alias("code"))
 
 
-def _latest_per_agent_customer(rows: DataFrame) -> DataFrame:
+def _latest_order(rows_filter: Column | None = None) -> Column:
+    """The latest order (by ctime, order_no, version) of a group as a struct, optionally among some rows."""
     best = F.struct(F.col("ctime"), F.col("order_no"), version_key("mtime").alias("mv"), F.col("mid"), F.col("sid"))
-    return rows.groupBy("aid", "gid").agg(F.max(best).alias("b")).select(
-        "aid", "gid", F.col("b.order_no").alias("order_no"), F.col("b.mid").alias("mid"),
-        F.col("b.sid").alias("sid"), F.col("b.ctime").alias("ctime"))
+    return F.max(best if rows_filter is None else F.when(rows_filter, best))
+
+
+def _latest_columns() -> list[Column]:
+    return ["aid", "gid", F.col("b.order_no").alias("order_no"), F.col("b.mid").alias("mid"),
+            F.col("b.sid").alias("sid"), F.col("b.ctime").alias("ctime")]
+
+
+def _latest_per_agent_customer(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("aid", "gid").agg(_latest_order().alias("b")).select(*_latest_columns())
 
 
 def outreach_candidates(orders: DataFrame, shop_agents: DataFrame, day) -> DataFrame:
     """Per active agent and customer, the latest unhandled order in the agent's shops on ``day``.
 
     A customer any of whose rows that day in the agent's shops is already
-    handled is skipped for that agent.
+    handled is skipped for that agent. Both facts come from one aggregate
+    per agent and customer, so the day's rows are read and shuffled once.
     """
     d = F.lit(day).cast("date")
     todays = orders.where((F.col("ctime") >= d.cast("timestamp_ntz"))
                           & (F.col("ctime") < F.date_add(d, 1).cast("timestamp_ntz")))
     rows = todays.join(agent_shops(shop_agents), "sid").where(F.col("gid").isNotNull())
-    handled = rows.where(F.col("send_status") != 0).select("aid", "gid").distinct()
-    open_rows = rows.where(F.col("send_status") == 0).join(handled, ["aid", "gid"], "left_anti")
-    return _latest_per_agent_customer(open_rows)
+    per = rows.groupBy("aid", "gid").agg(
+        F.bool_or(F.col("send_status") != 0).alias("__handled"),
+        _latest_order(F.col("send_status") == 0).alias("b"),
+    )
+    open_only = ~F.coalesce(F.col("__handled"), F.lit(False)) & F.col("b").isNotNull()
+    return per.where(open_only).select(*_latest_columns())
 
 
 def outreach_from_list(numbers: DataFrame, orders: DataFrame, shop_agents: DataFrame, as_of, days: int,

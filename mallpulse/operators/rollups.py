@@ -7,7 +7,7 @@ rollup instead of the raw feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mallpulse.operators.orders import current_orders
@@ -51,18 +51,25 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
 
 
 def daily_sales_report(rollup: DataFrame, beg, end, shop_mall: int = 2) -> DataFrame:
-    """Paid-order amount and count per day by order type, by mall, and by shop within one mall."""
+    """Paid-order amount and count per day by order type, by mall, and by shop within one mall.
+
+    Each rollup row is tagged with the (dimension, value) pairs it counts
+    toward, then one aggregate sums all three breakdowns, so the rollup is
+    computed and read once and partial sums are combined map-side.
+    """
     paid = rollup.where((F.col("status") == PAID) & F.col("sales_date").between(
         F.lit(beg).cast("date"), F.lit(end).cast("date")))
 
-    def by(dim: str, df: DataFrame) -> DataFrame:
-        return df.groupBy(F.col(dim).cast("bigint").alias("dim_value"), "sales_date").agg(
-            F.sum("origin_amount").cast("decimal(32,2)").alias("amount"),
-            F.sum("count").alias("orders"),
-        ).select(F.lit(dim).alias("dimension"), "dim_value", "sales_date", "amount", "orders")
+    def tag(dim: str) -> Column:
+        return F.struct(F.lit(dim).alias("dimension"), F.col(dim).cast("bigint").alias("dim_value"))
 
-    return by("order_type", paid).unionByName(by("mid", paid)).unionByName(
-        by("sid", paid.where(F.col("mid") == shop_mall)))
+    tags = F.array(tag("order_type"), tag("mid"), F.when(F.col("mid") == shop_mall, tag("sid")))
+    tagged = paid.select("sales_date", "origin_amount", "count", F.explode(tags).alias("d")).where(
+        F.col("d").isNotNull())
+    return tagged.groupBy("d.dimension", "d.dim_value", "sales_date").agg(
+        F.sum("origin_amount").cast("decimal(32,2)").alias("amount"),
+        F.sum("count").alias("orders"),
+    ).select("dimension", "dim_value", "sales_date", "amount", "orders")
 
 
 def payment_mix_report(rollup: DataFrame, payments: DataFrame, beg, end) -> DataFrame:

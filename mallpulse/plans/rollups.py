@@ -94,8 +94,15 @@ def member_spend_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reconcile_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders = Tables(spark, base_dir).shop_orders
-    return rollups.reconcile_rollup(rollups.order_rollup_by_shop(orders), current_orders(orders))
+    """Rollup count against order count per day, both from one checkpointed reduction of the feed.
+
+    The two sides need different columns, so without the checkpoint Spark
+    would reduce the whole feed twice.
+    """
+    orders = Tables(spark, base_dir).shop_orders.select(
+        "order_no", "mid", "sid", "trade_date", "status", "order_type", "biz_type", *rollups.AMOUNTS, "mtime")
+    cur = current_orders(orders).checkpoint()
+    return rollups.reconcile_rollup(rollups.order_rollup(cur, rollups.SHOP_KEYS), cur)
 
 
 def latest_loaded_days(spark: SparkSession, target: str, schema) -> DataFrame:
