@@ -87,14 +87,69 @@ def collect_identifiers(spec: AuditSpec, table: Callable[[str], DataFrame]) -> D
     return occ.where(size > spec.min_length)
 
 
+def collect_all_identifiers(specs, table: Callable[[str], DataFrame]) -> DataFrame:
+    """Counted occurrences of every type, reading each source table once.
+
+    Each row of a table is tagged with one entry per audited column that
+    passes its first test, and the entries are exploded. Equal raw values of
+    a column are then counted in one aggregate (combined map-side, so a value
+    repeated in a third of a table is summed before the shuffle); a column of
+    a multi-column system counts each value once. The result has the
+    occurrence columns plus ``occurrences``, the number of rows each stands for.
+    """
+    by_table: dict[str, list[tuple[AuditSpec, str, str, bool]]] = {}
+    for spec in specs:
+        columns_per_system: dict[str, int] = {}
+        for system, _, _ in spec.sources:
+            columns_per_system[system] = columns_per_system.get(system, 0) + 1
+        for system, tname, column in spec.sources:
+            by_table.setdefault(tname, []).append((spec, system, column, columns_per_system[system] > 1))
+    parts = []
+    for tname, entries in by_table.items():
+        src = table(tname)
+        tags = [
+            F.when(_first_test(src, column, spec.above), F.struct(
+                F.lit(spec.type).alias("type"), F.col(column).cast("string").alias("raw"),
+                F.lit(system).alias("system_type"), F.lit(f"{tname}.{column}").alias("field_name"),
+                F.lit(once).alias("once"),
+            ))
+            for spec, system, column, once in entries
+        ]
+        parts.append(src.select(F.explode(F.array(*tags)).alias("o")).where(F.col("o").isNotNull()).select("o.*"))
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    counted = tagged.groupBy("type", "raw", "system_type", "field_name", "once").agg(F.count(F.lit(1)).alias("n"))
+    value, keep = F.col("raw"), None
+    for spec in specs:
+        is_type = F.col("type") == spec.type
+        if spec.prefix_plain_plates:
+            value = F.when(is_type & value.rlike("^[A-Za-z0-9]"), F.concat(F.lit(PROVINCE_PREFIX), value)).otherwise(
+                value)
+    stripped = strip_text(value)
+    for spec in specs:
+        size = F.octet_length(stripped) if spec.length_in_bytes else F.length(stripped)
+        test = size > spec.min_length
+        keep = F.when(F.col("type") == spec.type, test) if keep is None else keep.when(F.col("type") == spec.type, test)
+    return counted.select(
+        "type", stripped.alias("field_value"), "system_type", "field_name",
+        F.when(F.col("once"), F.lit(1).cast("bigint")).otherwise(F.col("n")).alias("occurrences"),
+    ).where(keep.otherwise(F.lit(False)))
+
+
 def with_run_time(df: DataFrame) -> DataFrame:
     return df.withColumn("ctime", F.localtimestamp())
 
 
 def identifier_by_system(occurrences: DataFrame) -> DataFrame:
-    """Per type, value and system: occurrence count and the sorted distinct column labels."""
+    """Per type, value and system: occurrence count and the sorted distinct column labels.
+
+    Takes one row per occurrence, or counted occurrences from
+    ``collect_all_identifiers`` (an ``occurrences`` column).
+    """
+    n = F.sum("occurrences") if "occurrences" in occurrences.columns else F.count(F.lit(1))
     return occurrences.groupBy("type", "field_value", "system_type").agg(
-        F.count(F.lit(1)).alias("fields"),
+        n.alias("fields"),
         F.array_join(F.array_sort(F.collect_set("field_name")), ",").alias("field_name"),
     )
 

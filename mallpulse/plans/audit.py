@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,9 @@ def _collect(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
 
 
 def all_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reduce(DataFrame.unionByName, [_collect(spark, base_dir, k) for k in audit.SPECS])
+    """Counted occurrences of all six types, each source table read once."""
+    t = Tables(spark, base_dir)
+    return audit.collect_all_identifiers(list(audit.SPECS.values()), lambda name: getattr(t, name))
 
 
 def audit_person_names(spark, base_dir):
