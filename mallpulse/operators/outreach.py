@@ -109,8 +109,11 @@ def outreach_eligibility(candidates: DataFrame, staff: DataFrame, members: DataF
     agent_links = contacts.where(F.col("userid").isNotNull() & F.col("unionid").isNotNull())
     already = agent_links.select("mid", "userid", F.col("unionid").alias("union_id")).distinct().withColumn(
         "is_contact", F.lit(True))
-    contact_counts = agent_links.groupBy("mid", F.col("unionid").alias("union_id")).agg(
-        F.count(F.lit(1)).alias("n_contacts"))
+    # Contact count and group owners share their key, so one aggregate over contacts gives both.
+    per_customer = contacts.where(F.col("unionid").isNotNull()).groupBy(
+        "mid", F.col("unionid").alias("union_id")).agg(
+        F.count_if(F.col("userid").isNotNull()).alias("n_contacts"),
+        F.count_distinct(F.when(F.col("chat_id").isNotNull(), F.col("chat_owner"))).alias("n_owners"))
     sent = invite_log.where(F.col("status") == SENT)
     if limits.inverted_cooldown:
         recent_window = sent.where(F.col("ctime") >= F.timestamp_add("DAY", F.lit(-limits.recent_days), as_of_ts))
@@ -122,16 +125,13 @@ def outreach_eligibility(candidates: DataFrame, staff: DataFrame, members: DataF
             "gid", "aid", "sid").distinct().withColumn("in_cooldown", F.lit(True))
     invite_days = sent.where(F.col("ctime") >= F.timestamp_add("DAY", F.lit(-limits.recent_days), as_of_ts)).groupBy(
         "mid", "gid").agg(F.countDistinct(F.to_date("ctime")).alias("n_invite_days"))
-    groups = contacts.where(F.col("chat_id").isNotNull() & F.col("unionid").isNotNull()).groupBy(
-        "mid", F.col("unionid").alias("union_id")).agg(F.countDistinct("chat_owner").alias("n_owners"))
     # Joins that share keys are adjacent, so each shuffle of the candidates serves several features.
     c = (
         candidates.join(userids, "aid", "left")
         .join(member, ["mid", "gid"], "left")
         .join(invite_days, ["mid", "gid"], "left")
         .join(cooldown, ["gid", "aid", "sid"], "left")
-        .join(contact_counts, ["mid", "union_id"], "left")
-        .join(groups, ["mid", "union_id"], "left")
+        .join(per_customer, ["mid", "union_id"], "left")
         .join(already, ["mid", "userid", "union_id"], "left")
     )
     code = (
