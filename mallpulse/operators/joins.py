@@ -1,0 +1,22 @@
+"""Broadcast hints behind a size check.
+
+A broadcast side is copied to every executor, so it is hinted only after
+counting shows it is small; past the limit the join is left to Spark, where
+adaptive execution can still broadcast at run time or split skewed
+partitions of a sort-merge join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int, measure: DataFrame | None = None) -> DataFrame:
+    """``side`` hinted for broadcast when ``measure`` (default ``side``) has at most ``max_rows`` rows.
+
+    Counting stops at ``max_rows + 1`` rows. Pass ``measure`` when the
+    side's rows carry arrays: count the array elements instead.
+    """
+    n = (side if measure is None else measure).limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.operators import rollups
+from mallpulse.operators.joins import broadcast_if_small
 from mallpulse.operators.orders import current_orders
 from mallpulse.plans.sales import CURRENT_ORDERS_SQL
 from mallpulse.plans.scorecard import LATEST_MEMBER_SQL
@@ -17,6 +18,8 @@ from mallpulse.sources.tables import Tables
 
 AS_OF = "2025-01-01"
 EMPTY_TARGET_LATEST = "2000-01-01"
+# Malls up to which the per-mall load bounds are broadcast to the feed scan.
+MAX_BROADCAST_MALLS = 100_000
 
 _SUMS = ", ".join(f"sum({a})::DECIMAL(22,2) AS {a}" for a in rollups.AMOUNTS)
 ROLLUP_SQL = f"""
@@ -128,14 +131,14 @@ def load_new_days(spark: SparkSession, orders: DataFrame, target: str, as_of: st
     default = dt.date.fromisoformat(empty_latest)
     floor = min(floor_row.m, default) if floor_row and floor_row.m else default
     as_of_date = F.lit(as_of).cast("date")
-    malls = orders.select("mid").distinct()
-    bounds = malls.join(latest, "mid", "left").select(
-        "mid", F.date_sub(F.coalesce("latest", F.lit(empty_latest).cast("date")), lookback_days).alias("latest"))
+    # One row per mall already loaded; malls not yet in the target start after ``empty_latest``.
+    bounds = broadcast_if_small(latest, MAX_BROADCAST_MALLS)
+    start = F.date_sub(F.coalesce("latest", F.lit(empty_latest).cast("date")), lookback_days)
     fresh = (
         orders.where((F.col("trade_date") > F.lit(floor - dt.timedelta(days=lookback_days)))
-                     & (F.col("trade_date") < as_of_date))
-        .join(F.broadcast(bounds), "mid")
-        .where(F.col("trade_date") > F.col("latest"))
+                     & (F.col("trade_date") < as_of_date) & F.col("mid").isNotNull())
+        .join(bounds, "mid", "left")
+        .where(F.col("trade_date") > start)
         .drop("latest")
     )
     cur = current_orders(fresh).checkpoint()
