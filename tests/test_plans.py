@@ -43,3 +43,25 @@ def test_no_cartesian_and_no_python(spark, sf001, fn):
 def test_python_only_splits_pages(spark, sf001):
     plan = plan_of(listings.extract_communities(spark, sf001))
     assert "MapInArrow" in plan and "BatchEvalPython" not in plan
+
+
+def test_order_feed_is_read_once(spark, sf001):
+    for df in (affinity.rule_kulc_ir(spark, sf001), rollups.daily_sales_report(spark, sf001),
+               audit.identifier_across_systems(spark, sf001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("shop_orders.parquet") <= 1
+
+
+def test_broadcast_only_when_counted_small(spark):
+    from mallpulse.operators.joins import broadcast_if_small
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        side = spark.range(10).withColumnRenamed("id", "k")
+        small_plan = plan_of(big.join(broadcast_if_small(side, 10), "k"))
+        large_plan = plan_of(big.join(broadcast_if_small(side, 9), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small_plan
+    assert "BroadcastHashJoin" not in large_plan
