@@ -20,3 +20,29 @@ def test_outreach_stream(spark, sf001):
     n = got.count()
     assert n > 0 and n == got.select("mid", "sid", "gid", "aid").distinct().count()
     assert got.where((F.hour("release_at") < 9) | (F.hour("release_at") >= 21)).count() == 0
+
+
+def test_daily_rollup_resumes_as_files_arrive(spark, sf001):
+    import os
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from mallpulse.session import run_folder
+    from mallpulse.streaming import orders as streaming
+
+    feed = pq.read_table(os.path.join(sf001, "shop_orders.parquet"))
+    ctimes = feed.column("ctime")
+    middle = pc.min(ctimes).as_py() + (pc.max(ctimes).as_py() - pc.min(ctimes).as_py()) / 2
+    early = pc.less(ctimes, middle)
+    folder = run_folder(spark, "stream-arrivals")
+    inbox, sink, checkpoint = f"{folder}/inbox", f"{folder}/sink", f"{folder}/checkpoint"
+    os.makedirs(inbox)
+    pq.write_table(feed.filter(early), f"{inbox}/a.parquet")
+    streaming.run_daily_rollup(spark, inbox, sink, checkpoint)
+    first = spark.read.parquet(sink).count()
+    pq.write_table(feed.filter(pc.invert(early)), f"{inbox}/b.parquet")
+    streaming.run_daily_rollup(spark, inbox, sink, checkpoint)
+    got = spark.read.parquet(sink).select("mid", "day", "orders", "origin_amount")
+    assert 0 < first < got.count()
+    assert_same(got, duck(streams.STREAM_DAILY_ROLLUP_SQL, sf001))
