@@ -57,45 +57,13 @@ def _first_test(df: DataFrame, column: str, above: str) -> Column:
     return F.col(column) > F.lit(0)
 
 
-def collect_identifiers(spec: AuditSpec, table: Callable[[str], DataFrame]) -> DataFrame:
-    """Occurrences of one identifier type from all its sources.
-
-    ``table(name)`` returns a source table. Systems with several columns
-    count each (value, column) once; single-column systems keep every row.
-    """
-    columns_per_system: dict[str, int] = {}
-    for system, _, _ in spec.sources:
-        columns_per_system[system] = columns_per_system.get(system, 0) + 1
-    parts = []
-    for system, tname, column in spec.sources:
-        src = table(tname)
-        picked = src.where(_first_test(src, column, spec.above)).select(
-            F.col(column).cast("string").alias("raw"))
-        if columns_per_system[system] > 1:
-            picked = picked.distinct()
-        value = F.col("raw")
-        if spec.prefix_plain_plates:
-            value = F.when(value.rlike("^[A-Za-z0-9]"), F.concat(F.lit(PROVINCE_PREFIX), value)).otherwise(value)
-        parts.append(picked.select(
-            F.lit(spec.type).alias("type"), strip_text(value).alias("field_value"),
-            F.lit(system).alias("system_type"), F.lit(f"{tname}.{column}").alias("field_name"),
-        ))
-    occ = parts[0]
-    for p in parts[1:]:
-        occ = occ.unionByName(p)
-    size = F.octet_length("field_value") if spec.length_in_bytes else F.length("field_value")
-    return occ.where(size > spec.min_length)
-
+def _tagged_tables(specs, table: Callable[[str], DataFrame]) -> list[tuple[DataFrame, bool, bool]]:
+    """Per source table, one scan tagged and exploded into raw candidate occurrences.
 
-def collect_all_identifiers(specs, table: Callable[[str], DataFrame]) -> DataFrame:
-    """Counted occurrences of every type, reading each source table once.
-
-    Each row of a table is tagged with one entry per audited column that
-    passes its first test, and the entries are exploded. Equal raw values of
-    a column are then counted in one aggregate (combined map-side, so a value
-    repeated in a third of a table is summed before the shuffle); a column of
-    a multi-column system counts each value once. The result has the
-    occurrence columns plus ``occurrences``, the number of rows each stands for.
+    Each row becomes one entry per audited column of that table that passes
+    its first test: ``(type, raw, system_type, field_name, once)``, where
+    ``once`` marks a column of a multi-column system (its values count once).
+    Returns ``(entries, all_once, none_once)`` per table.
     """
     by_table: dict[str, list[tuple[AuditSpec, str, str, bool]]] = {}
     for spec in specs:
@@ -104,7 +72,7 @@ def collect_all_identifiers(specs, table: Callable[[str], DataFrame]) -> DataFra
             columns_per_system[system] = columns_per_system.get(system, 0) + 1
         for system, tname, column in spec.sources:
             by_table.setdefault(tname, []).append((spec, system, column, columns_per_system[system] > 1))
-    parts = []
+    out = []
     for tname, entries in by_table.items():
         src = table(tname)
         tags = [
@@ -115,26 +83,70 @@ def collect_all_identifiers(specs, table: Callable[[str], DataFrame]) -> DataFra
             ))
             for spec, system, column, once in entries
         ]
-        parts.append(src.select(F.explode(F.array(*tags)).alias("o")).where(F.col("o").isNotNull()).select("o.*"))
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
-    counted = tagged.groupBy("type", "raw", "system_type", "field_name", "once").agg(F.count(F.lit(1)).alias("n"))
-    value, keep = F.col("raw"), None
+        tagged = src.select(F.explode(F.array(*tags)).alias("o")).where(F.col("o").isNotNull()).select("o.*")
+        flags = [once for _, _, _, once in entries]
+        out.append((tagged, all(flags), not any(flags)))
+    return out
+
+
+def _field_value(specs) -> tuple[Column, Column]:
+    """The cleaned value (plates prefixed where needed) and the per-type length test."""
+    value = F.col("raw")
     for spec in specs:
-        is_type = F.col("type") == spec.type
         if spec.prefix_plain_plates:
+            is_type = F.col("type") == spec.type
             value = F.when(is_type & value.rlike("^[A-Za-z0-9]"), F.concat(F.lit(PROVINCE_PREFIX), value)).otherwise(
                 value)
     stripped = strip_text(value)
+    keep = None
     for spec in specs:
         size = F.octet_length(stripped) if spec.length_in_bytes else F.length(stripped)
         test = size > spec.min_length
         keep = F.when(F.col("type") == spec.type, test) if keep is None else keep.when(F.col("type") == spec.type, test)
+    return stripped, keep.otherwise(F.lit(False))
+
+
+def collect_identifiers(spec: AuditSpec, table: Callable[[str], DataFrame]) -> DataFrame:
+    """Occurrences of one identifier type from all its sources, one row per occurrence.
+
+    ``table(name)`` returns a source table, read once however many of its
+    columns are audited. Systems with several columns count each (value,
+    column) once; single-column systems keep every row.
+    """
+    parts = []
+    for tagged, all_once, none_once in _tagged_tables([spec], table):
+        if all_once:
+            parts.append(tagged.distinct())
+        elif none_once:
+            parts.append(tagged)
+        else:
+            parts.append(tagged.where(F.col("once")).distinct().unionByName(tagged.where(~F.col("once"))))
+    occ = parts[0]
+    for p in parts[1:]:
+        occ = occ.unionByName(p)
+    value, keep = _field_value([spec])
+    return occ.select("type", value.alias("field_value"), "system_type", "field_name").where(keep)
+
+
+def collect_all_identifiers(specs, table: Callable[[str], DataFrame]) -> DataFrame:
+    """Counted occurrences of every type, reading each source table once.
+
+    Equal raw values of a column are counted in one aggregate (combined
+    map-side, so a value repeated in a third of a table is summed before the
+    shuffle); a column of a multi-column system counts each value once. The
+    result has the occurrence columns plus ``occurrences``, the number of
+    rows each stands for.
+    """
+    parts = [tagged for tagged, _, _ in _tagged_tables(specs, table)]
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    counted = tagged.groupBy("type", "raw", "system_type", "field_name", "once").agg(F.count(F.lit(1)).alias("n"))
+    value, keep = _field_value(specs)
     return counted.select(
-        "type", stripped.alias("field_value"), "system_type", "field_name",
+        "type", value.alias("field_value"), "system_type", "field_name",
         F.when(F.col("once"), F.lit(1).cast("bigint")).otherwise(F.col("n")).alias("occurrences"),
-    ).where(keep.otherwise(F.lit(False)))
+    ).where(keep)
 
 
 def with_run_time(df: DataFrame) -> DataFrame:
