@@ -1,4 +1,3 @@
-import pandas as pd
 from compare import duck
 from pyspark.sql import functions as F
 
