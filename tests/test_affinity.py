@@ -41,3 +41,56 @@ def test_worked_example(spark):
 def test_edges_and_cross_category(spark, sf001):
     assert_same(plans.affinity_edges(spark, sf001), duck(plans.AFFINITY_EDGES_SQL, sf001))
     assert_same(plans.cross_category_rules(spark, sf001), duck(plans.CROSS_CATEGORY_RULES_SQL, sf001))
+
+
+def _brute_force_rules(baskets, min_support, min_confidence, min_lift):
+    """Rules a->b over all shop pairs by direct counting, floors as in the segment definition."""
+    n = len(baskets)
+    shops = sorted({s for b in baskets for s in b})
+    count = {s: sum(s in b for b in baskets) for s in shops}
+    frequent = [s for s in shops if count[s] / n >= min_support]
+    rules = {}
+    for i, a in enumerate(frequent):
+        for b in frequent[i + 1:]:
+            both = sum(a in x and b in x for x in baskets)
+            if both == 0 or both / n < min_support:
+                continue
+            lift = both * n / (count[a] * count[b])
+            for f, t in ((a, b), (b, a)):
+                conf = both / count[f]
+                if conf >= min_confidence and lift >= min_lift:
+                    rules[(f, t)] = (both / n, conf, lift)
+    return rules
+
+
+def test_rules_and_scores_match_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    baskets = [sorted(set(rng.sample(range(0, 9), rng.randint(1, 5)))) for _ in range(60)]
+    baskets += [[3], [3], [0, 3, 5]]  # a lone-shop basket repeated, and shop 0 that the scores drop
+    df = spark.createDataFrame([(2, 0, g, b) for g, b in enumerate(baskets)],
+                               "mid bigint, segment int, gid bigint, shops array<bigint>")
+    seg = affinity.Segment(0, None, 0.05, 0.2, 0.5)
+    want = _brute_force_rules(baskets, 0.05, 0.2, 0.5)
+    got = {(r.from_sid, r.to_sid): (r.support, r.confidence, r.lift)
+           for r in affinity.association_rules(df, (seg,)).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert all(abs(x - y) < 1e-12 for x, y in zip(got[k], v))
+
+    top = 5
+    scored = []
+    for (a, b), (_, conf, _) in want.items():
+        if 0 in (a, b) or (b, a) not in want:
+            continue
+        rev = want[(b, a)][1]
+        scored.append(((conf + rev) / 2, f"{min(a, b)} {max(a, b)}", a, b, conf / rev))
+    # Kulczynski descending, then pair text descending, then source shop ascending.
+    scored.sort(key=lambda r: (-r[0], tuple(-ord(c) for c in r[1]), r[2]))
+    ranked = affinity.rule_kulc_ir(affinity.association_rules(df, (seg,)), top=top).collect()
+    assert [(r.rank, r.from_sid, r.to_sid) for r in sorted(ranked, key=lambda r: r.rank)] == [
+        (i + 1, a, b) for i, (_, _, a, b, _) in enumerate(scored[:top])]
+    by_key = {(r.from_sid, r.to_sid): r for r in ranked}
+    for kulc, _, a, b, ir in scored[:top]:
+        assert abs(by_key[(a, b)].kulc - kulc) < 1e-12 and abs(by_key[(a, b)].ir - ir) < 1e-12
