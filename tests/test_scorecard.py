@@ -56,3 +56,31 @@ def test_value_metrics_matches_sql(spark, sf001):
 
 def test_scorecard_matches_sql(spark, sf001):
     assert_same(scorecard.shop_scorecard(spark, sf001), duck(scorecard.SHOP_SCORECARD_SQL, sf001))
+
+
+def test_visit_summary_equals_separate_figures(spark):
+    import datetime as dt
+
+    from mallpulse.operators import scorecard as ops
+
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    visits = spark.createDataFrame(
+        [(2, 10, 1, d1, 5.0), (2, 10, 1, d2, 7.0), (2, 11, 1, d2, 3.0), (2, 10, 2, d1, None),
+         (2, 10, 3, d2, 4.0), (3, 12, 1, d1, 9.0)],
+        "mid bigint, sid bigint, gid bigint, stat_date date, pay_amount_total double",
+    ).withColumn("pay_amount_total", F.col("pay_amount_total").cast("decimal(22,2)"))
+    # Customer 1 has two member rows (the later one counts), 2 has tier 4, 3 and mall 3 have none.
+    members = spark.createDataFrame(
+        [(1, 2, 1, 1, dt.datetime(2023, 1, 1)), (2, 2, 1, 3, dt.datetime(2023, 6, 1)),
+         (3, 2, 2, 4, dt.datetime(2023, 1, 1))],
+        "member_id bigint, mid bigint, gid bigint, grade_code int, ctime timestamp_ntz")
+    fused = {(r.mid, r.sid): r for r in ops.visit_summary(visits, members).collect()}
+    new = {(r.mid, r.sid): r for r in ops.shop_new_customers(visits).collect()}
+    tiers = {(r.mid, r.sid): r for r in ops.shop_tier_spend(visits, members).collect()}
+    counts = {(r.mid, r.sid): r["count"] for r in visits.groupBy("mid", "sid").count().collect()}
+    assert set(fused) == set(new) == set(tiers) == set(counts)
+    for k, r in fused.items():
+        assert r.n_visits == counts[k]
+        assert (r.new_people, r.new_pay_amount) == (new[k].new_people, new[k].new_pay_amount)
+        assert (r.vip1, r.vip2, r.vip3) == (tiers[k].vip1, tiers[k].vip2, tiers[k].vip3)
+    assert fused[(2, 10)].vip3 == 12 and fused[(2, 10)].vip1 == 4
