@@ -1,4 +1,5 @@
 from compare import assert_same, duck
+from pyspark.sql import functions as F
 
 from mallpulse.plans import rollups
 
@@ -19,3 +20,26 @@ def test_reports(spark, sf001):
 def test_incremental_equals_full(spark, sf001):
     assert_same(rollups.order_rollup_incremental_job(spark, sf001),
                 duck(rollups.ORDER_ROLLUP_INCREMENTAL_SQL, sf001))
+
+
+def test_daily_report_breakdowns_worked_example(spark):
+    import datetime as dt
+
+    from mallpulse.operators import rollups as ops
+
+    d1, d2, out = dt.date(2024, 12, 1), dt.date(2024, 12, 2), dt.date(2025, 1, 1)
+    rows = [  # mid, sid, sales_date, status, order_type, origin_amount, count
+        (2, 10, d1, 2, 1, "5.00", 1), (2, None, d1, 2, 1, "1.50", 2), (None, 11, d1, 2, 2, "2.00", 1),
+        (3, 12, d2, 2, 2, "4.00", 3), (2, 10, d2, 1, 1, "9.00", 1), (2, 10, out, 2, 1, "8.00", 1),
+    ]
+    rollup = spark.createDataFrame(rows, "mid bigint, sid bigint, sales_date date, status int, order_type int, "
+                                         "origin_amount string, count bigint").withColumn(
+        "origin_amount", F.col("origin_amount").cast("decimal(22,2)"))
+    got = [(r.dimension, r.dim_value, r.sales_date, float(r.amount), r.orders)
+           for r in ops.daily_sales_report(rollup, "2024-12-01", "2024-12-31").collect()]
+    want = sorted([
+        ("order_type", 1, d1, 6.5, 3), ("order_type", 2, d1, 2.0, 1), ("order_type", 2, d2, 4.0, 3),
+        ("mid", 2, d1, 6.5, 3), ("mid", None, d1, 2.0, 1), ("mid", 3, d2, 4.0, 3),
+        ("sid", 10, d1, 5.0, 1), ("sid", None, d1, 1.5, 2),
+    ], key=lambda t: tuple((x is None, str(x)) for x in t))
+    assert sorted(got, key=lambda t: tuple((x is None, str(x)) for x in t)) == want
