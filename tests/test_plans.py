@@ -45,11 +45,18 @@ def test_python_only_splits_pages(spark, sf001):
     assert "MapInArrow" in plan and "BatchEvalPython" not in plan
 
 
-def test_order_feed_is_read_once(spark, sf001):
-    for df in (affinity.rule_kulc_ir(spark, sf001), rollups.daily_sales_report(spark, sf001),
-               audit.identifier_across_systems(spark, sf001)):
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("shop_orders.parquet") <= 1
+FEED_QUERIES = [sales.shop_daily_stats, sales.shop_hourly_visits, scorecard.shop_value_metrics,
+                scorecard.shop_scorecard, scorecard.approx_quantile_score, affinity.rule_kulc_ir,
+                affinity.affinity_edges, audit.identifier_across_systems, audit.audit_phones,
+                rollups.order_rollup_by_shop, rollups.daily_sales_report, rollups.payment_mix_report,
+                rollups.member_spend_report, rollups.reconcile_rollup, outreach.outreach_candidates,
+                outreach.outreach_eligibility]
+
+
+@pytest.mark.parametrize("fn", FEED_QUERIES, ids=[f.__name__ for f in FEED_QUERIES])
+def test_order_feed_is_read_once(spark, sf001, fn):
+    plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("shop_orders.parquet") <= 1
 
 
 def test_broadcast_only_when_counted_small(spark):
