@@ -109,11 +109,27 @@ def shop_new_customers(visit_rows: DataFrame) -> DataFrame:
     )
 
 
+def member_order_key() -> Column:
+    """``(ctime, member_id)`` ascending, NULL lowest in each part, packed into one ``decimal(38,0)``.
+
+    The high digits hold ctime as microseconds since 0001-01-01 plus one
+    (NULL 0), the low twenty member_id shifted to be non-negative plus one
+    (NULL 0). A fixed-width key lets Spark hash-aggregate ``max_by`` with
+    map-side combining; a struct key would force a sort aggregate.
+    """
+    dec = "decimal(38,0)"
+    zero = F.lit(0).cast(dec)
+    micros = F.timestamp_diff("MICROSECOND", F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"), F.col("ctime"))
+    high = F.coalesce(micros.cast(dec) + F.lit(1), zero)
+    low = F.coalesce(F.col("member_id").cast(dec) + F.lit("9223372036854775809").cast(dec), zero)
+    return (high * F.lit("100000000000000000000").cast(dec) + low).cast(dec)
+
+
 def latest_membership(members: DataFrame) -> DataFrame:
     """One member row per (mid, gid): the latest ``ctime``, then the greatest ``member_id``."""
-    order = F.struct(F.col("ctime"), F.col("member_id"))
+    keyed = members.withColumn("__order", member_order_key())
     cols = [c for c in members.columns if c not in ("mid", "gid")]
-    return members.groupBy("mid", "gid").agg(*[F.max_by(c, order).alias(c) for c in cols])
+    return keyed.groupBy("mid", "gid").agg(*[F.max_by(c, "__order").alias(c) for c in cols])
 
 
 def shop_tier_spend(visit_rows: DataFrame, members: DataFrame) -> DataFrame:

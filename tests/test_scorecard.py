@@ -84,3 +84,28 @@ def test_visit_summary_equals_separate_figures(spark):
         assert (r.new_people, r.new_pay_amount) == (new[k].new_people, new[k].new_pay_amount)
         assert (r.vip1, r.vip2, r.vip3) == (tiers[k].vip1, tiers[k].vip2, tiers[k].vip3)
     assert fused[(2, 10)].vip3 == 12 and fused[(2, 10)].vip1 == 4
+
+
+def test_latest_membership_order_edges(spark):
+    import datetime as dt
+
+    from mallpulse.operators import scorecard as ops
+
+    t = dt.datetime
+    rows = [(2, 1, 1, t(2024, 3, 10, 2, 30), 7), (2, 1, 2, t(2024, 3, 10, 2, 30), 9),
+            (2, 1, 3, None, 99), (2, 2, 1, None, 3), (2, 2, 2, None, None),
+            (2, 3, 1, t(2024, 3, 10, 3, 0), None), (2, 3, 2, t(2024, 3, 10, 1, 59), 5),
+            (2, 4, 1, t(1, 1, 1), -9223372036854775807), (2, 4, 2, t(1, 1, 1), -5),
+            (2, 5, 1, t(9999, 12, 31, 23, 59, 59, 999999), 9223372036854775807), (2, 5, 2, t(2024, 1, 1), 1)]
+    members = spark.createDataFrame(rows, "mid bigint, gid bigint, grade_code int, ctime timestamp_ntz, "
+                                          "member_id bigint")
+
+    def rank(r):
+        return (r[3] is not None, r[3] or t(1, 1, 1), r[4] is not None, r[4] or 0)
+
+    want = {}
+    for r in rows:
+        if r[1] not in want or rank(r) > rank(want[r[1]]):
+            want[r[1]] = r
+    got = {r.gid: r.grade_code for r in ops.latest_membership(members).collect()}
+    assert got == {g: r[2] for g, r in want.items()}
