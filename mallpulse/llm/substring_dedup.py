@@ -162,7 +162,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, carry: tuple[
     runs = texts.select("key", "text").mapInArrow(_find_runs(length), "anchor long, run long, key long, span long")
     shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     kept = runs.join(shared, "anchor").checkpoint()
-    equal = kept.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("first_key")).checkpoint()
+    equal = kept.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("first_key"))
     whole = kept.join(equal.where("n > 1"), ["anchor", "run"]).select("key", "span")
 
     # Runs without an equal are compared string by string, with one of each set of equal runs around the anchor.
