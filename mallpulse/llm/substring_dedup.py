@@ -32,17 +32,15 @@ ANCHOR = 75
 _LATER = U64(0xA24BAED4963EE407)
 
 
-class _Buckets:
-    """Bucket identifiers of all positions of a text column, refined up to ``length`` bytes."""
-
-    def __init__(self, column: pa.Array, length: int, anchor_length: int):
-        self.data, self.offsets = text_bytes(column)
-        gram = max(1, length // 16)
-        sums = np.zeros(len(self.data) + 1, U64)
-        np.cumsum(_VALUES[False][self.data] * powers(len(self.data)), out=sums[1:])
-        n = max(0, len(self.data) - gram + 1)
-        bucket = mix((sums[gram:gram + n] - sums[:n]) * powers(n, inverse=True))
-        reach = gram
+class Buckets:
+    """Bucket identifiers of all positions of several texts, refined from ``reach`` items up to ``length``.
+
+    ``bucket`` tells apart the strings of ``reach`` items that start at each
+    position; ``offsets`` are the texts' first positions and the end.
+    """
+
+    def __init__(self, bucket: np.ndarray, offsets: np.ndarray, reach: int, anchor_length: int, length: int):
+        self.offsets, self.anchor_length = offsets, anchor_length
         for goal in (anchor_length, length):
             while reach < goal:
                 later = min(reach, goal - reach)
@@ -53,13 +51,18 @@ class _Buckets:
                 bucket = refined
                 reach += later
             if goal == anchor_length:
-                self.anchor, self.anchor_length = bucket, goal
+                self.anchor = bucket
         self.string = bucket
-        starts = np.repeat(self.offsets[1:] - length, np.diff(self.offsets))[:len(bucket)]
+        starts = np.repeat(offsets[1:] - length, np.diff(offsets))[:len(bucket)]
         self.whole = np.arange(len(bucket)) <= starts
 
-    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First and last position of each run of strings, and the run's anchor bucket."""
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First and last position of each run of strings, the run's anchor bucket and its fingerprint.
+
+        A run that holds its anchor more than once may repeat strings within
+        itself. It is listed a second time under another fingerprint, so that
+        the anchor never passes for one found once.
+        """
         width, low, done = length - self.anchor_length + 1, self.anchor, 1
         while done < width:
             step = min(done, width - done)
@@ -67,7 +70,7 @@ class _Buckets:
             done += step
         position = np.flatnonzero(self.whole)
         if not len(position):
-            return position, position, low[:0]
+            return position, position, low[:0], low[:0]
         low = low[position]
         fresh = np.ones(len(position), bool)
         fresh[1:] = (low[1:] != low[:-1]) | (position[1:] != position[:-1] + 1)
@@ -76,16 +79,31 @@ class _Buckets:
         head = np.flatnonzero(fresh)
         # Two strings tell a run's whole text apart only while they meet, so long runs are cut.
         since = np.arange(len(position)) - np.repeat(head, np.diff(np.append(head, len(position))))
-        first = np.flatnonzero(since % min(4096, max(1, length // 2)) == 0)
-        return position[first], position[np.append(first[1:], len(position)) - 1], low[first]
+        start = np.flatnonzero(since % min(4096, max(1, length // 2)) == 0)
+        passed = self.anchor[position] == low
+        passed[np.append(start[1:], len(position)) - 1] = False
+        again = np.flatnonzero(np.logical_or.reduceat(passed, start))
+        first, last, low = position[start], position[np.append(start[1:], len(position)) - 1], low[start]
+        whole = mix(mix(self.string[first]) * _LATER + self.string[last] + (last - first).astype(U64))
+        return tuple(np.concatenate([x, y]) for x, y in (
+            (first, first[again]), (last, last[again]), (low, low[again]), (whole, mix(whole[again]))))
+
+
+def _of_bytes(column: pa.Array, length: int) -> Buckets:
+    data, offsets = text_bytes(column)
+    gram = max(1, length // 16)
+    sums = np.zeros(len(data) + 1, U64)
+    np.cumsum(_VALUES[False][data] * powers(len(data)), out=sums[1:])
+    n = max(0, len(data) - gram + 1)
+    bucket = mix((sums[gram:gram + n] - sums[:n]) * powers(n, inverse=True))
+    return Buckets(bucket, offsets, gram, length * ANCHOR // 100, length)
 
 
 def _find_runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE):
-            found = _Buckets(part.column("text"), length, length * ANCHOR // 100)
-            first, last, anchor = found.runs(length)
-            whole = mix(found.string[first] * _LATER + found.string[last] + (last - first).astype(U64))
+            found = _of_bytes(part.column("text"), length)
+            first, last, anchor, whole = found.runs(length)
             text = np.searchsorted(found.offsets, first, "right") - 1
             key = part.column("key").to_numpy()[text]
             yield pa.RecordBatch.from_arrays(
@@ -98,7 +116,7 @@ def _find_strings(length: int):
     """The single strings of the spans listed for each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE):
-            found = _Buckets(part.column("text"), length, length * ANCHOR // 100)
+            found = _of_bytes(part.column("text"), length)
             spans = part.column("spans")
             text = np.repeat(np.arange(part.num_rows), np.diff(spans.offsets.to_numpy()))
             flat = spans.flatten()
@@ -168,7 +186,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, carry: tuple[
     # Runs without an equal are compared string by string, with one of each set of equal runs around the anchor.
     single = equal.where("n = 1").select("anchor").distinct()
     second = (kept.join(equal.join(single, "anchor", "left_semi"), ["anchor", "run"])
-              .where("n = 1 or key = first_key").distinct()
+              .where("n = 1 or key = first_key").select("anchor", "key", "span").distinct()
               .groupBy("key").agg(F.collect_list(F.struct("anchor", "span")).alias("spans")))
     salt = F.pmod("string", F.lit(8)).alias("salt")
     strings = (texts.join(second, "key").mapInArrow(_find_strings(length), "anchor long, string long, key long, start long")

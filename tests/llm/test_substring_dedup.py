@@ -50,3 +50,10 @@ def test_repeated_rows_and_empty_table(spark, rows):
     twice = spark.createDataFrame([(1, "x" + "ab" * 9), (1, "x" + "ab" * 9), (None, "q" * 10), (None, None)], "doc_id long, text string")
     got = remove_repeated_strings(twice, 16).collect()
     assert sorted((r.n_bytes, r.n_removed) for r in got) == [(0, 0), (10, 0), (19, 19), (19, 19)]
+
+
+@pytest.mark.parametrize("text", ["y " * 21, "y " * 29, "y z " * 15, "a b c d e f g " * 4])
+def test_one_text_that_repeats_itself(rows, text):
+    got = remove_repeated_strings(rows([text, "other"]), 20).collect()
+    for g, want in zip(sorted(map(tuple, got)), brute_force([text, "other"], 20), strict=True):
+        assert g == want
