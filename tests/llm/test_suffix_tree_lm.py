@@ -29,12 +29,14 @@ def test_counts_and_base_score(spark, sf001):
 
 
 def test_held_out_texts_score_higher_than_their_words_spelt_backwards(spark, sf001):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").where("text is not null")
-    turned = docs.where("pmod(crc32(cast(cast(doc_id as string) as binary)), 7) = 2").selectExpr(
-        "-doc_id as doc_id", "array_join(transform(split(text, '[ \n]+'), w -> reverse(w)), ' ') as text")
-    scores = {r.doc_id: r.score for r in score_texts(docs.unionByName(turned)).collect()}
-    pairs = [(scores[-i], scores[i]) for i in scores if i < 0]
-    assert len(pairs) > 50 and sum(a > b for a, b in pairs) > 0.9 * len(pairs)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").where("text is not null").collect()
+    held = [r for r in docs if zlib.crc32(str(r.doc_id).encode()) % 7 == 2]
+    # Ids of the held-out fold, so that the model does not learn from the turned texts.
+    free = (i for i in range(10 ** 6, 10 ** 7) if zlib.crc32(str(i).encode()) % 7 == 2)
+    turned = {next(free): r for r in held}
+    rows = [*docs, *((i, " ".join(w[::-1] for w in r.text.split())) for i, r in turned.items())]
+    scores = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(turned) > 50 and sum(scores[r.doc_id] > scores[i] for i, r in turned.items()) > 0.9 * len(turned)
 
 
 def test_states_are_distributions_and_common_contexts_matter():
