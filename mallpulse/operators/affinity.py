@@ -145,7 +145,7 @@ def _frequent(baskets: DataFrame, segments):
     )
     pairs = (
         kept.select("mid", "segment", F.posexplode("shops").alias("i", "a"), "shops")
-        .select("mid", "segment", "a", F.explode(F.slice("shops", F.col("i") + 2, F.lit(1 << 20))).alias("b"))
+        .select("mid", "segment", "a", F.explode(F.slice("shops", F.col("i") + 2, F.size("shops"))).alias("b"))
         .groupBy("mid", "segment", "a", "b").agg(F.count(F.lit(1)).alias("n_set"))
         .join(totals, ["mid", "segment"])
         .withColumn("support", F.col("n_set") / F.col("n_baskets"))

@@ -41,21 +41,10 @@ def current_orders_flagged(orders: DataFrame, payments: DataFrame, key: str = "o
                            version: str = "mtime") -> DataFrame:
     """Current orders plus ``is_refund``: the ledger holds a refund row with the same mall and order.
 
-    Refund rows are unioned into the version reduction instead of joined
-    after it: the feed and the refund keys are shuffled together once on
-    ``order_no``. Refund rows carry no version, so ``max_by`` never picks
-    them; the refunding malls of an order (a handful at most) are collected
-    and compared with the order's mall.
+    The feed is reduced on its own by ``current_orders``, a plain hash aggregate.
+    The refunding malls of each order (a handful at most) come from the ledger
+    alone and are joined on ``order_no``, by which both sides are partitioned.
     """
-    vkey, rmid = "__version", "__refund_mid"
-    other = [c for c in orders.columns if c != key]
-    feed = orders.withColumn(vkey, version_key(version)).withColumn(rmid, F.lit(None).cast("bigint"))
-    refunds = payments.where(F.col("kind") == "refund").select(key, F.col("mid").alias(rmid))
-    both = feed.unionByName(refunds, allowMissingColumns=True)
-    reduced = both.groupBy(key).agg(
-        *[F.max_by(c, vkey).alias(c) for c in other],
-        F.collect_set(rmid).alias("__refund_mids"),
-        F.count(vkey).alias("__versions"),
-    )
-    return reduced.where(F.col("__versions") > 0).select(
-        *orders.columns, F.array_contains("__refund_mids", F.col("mid")).alias("is_refund"))
+    malls = refunded_keys(payments).groupBy(key).agg(F.collect_set("mid").alias("__refund_mids"))
+    flag = F.coalesce(F.array_contains("__refund_mids", F.col("mid")), F.lit(False))
+    return current_orders(orders, key, version).join(malls, key, "left").select(*orders.columns, flag.alias("is_refund"))

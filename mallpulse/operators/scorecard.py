@@ -64,8 +64,8 @@ def shop_contract_profile(shops: DataFrame, contracts: DataFrame, feedback: Data
     ratings = (
         feedback.where(F.col("kind") == "rating")
         .groupBy("sid")
-        .agg(F.round(F.avg(F.col("comment_score").cast("decimal(10,0)")), 2).cast("decimal(10,2)")
-             .alias("comment_score"))
+        .agg(F.round(F.sum(F.col("comment_score").cast("decimal(10,0)")) / F.count("comment_score"), 2)
+             .cast("decimal(10,2)").alias("comment_score"))
     )
     as_of_date = F.lit(as_of).cast("date")
     prof = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mallpulse.operators import rollups
 from mallpulse.operators.joins import broadcast_if_small
 from mallpulse.operators.orders import current_orders
+from mallpulse.operators.sales import in_date_range
 from mallpulse.plans.sales import CURRENT_ORDERS_SQL
 from mallpulse.plans.scorecard import LATEST_MEMBER_SQL
 from mallpulse.plans.storage import append, path_exists, replace_slices
@@ -82,13 +83,18 @@ def payment_rollup(spark: SparkSession, base_dir: str, target: str | None = None
     return spark.read.schema(rolled.schema).parquet(target).select(*rolled.columns)
 
 
+def _rollup_in_range(orders: DataFrame, beg: str, end: str) -> DataFrame:
+    """Per-shop rollup of one date range; all versions of an order share its date, so raw rows are filtered."""
+    return rollups.order_rollup_by_shop(orders.where(in_date_range("trade_date", beg, end)))
+
+
 def daily_sales_report(spark: SparkSession, base_dir: str, beg: str = "2024-12-01", end: str = "2024-12-31"):
-    return rollups.daily_sales_report(order_rollup_by_shop(spark, base_dir), beg, end)
+    return rollups.daily_sales_report(_rollup_in_range(Tables(spark, base_dir).shop_orders, beg, end), beg, end)
 
 
 def payment_mix_report(spark: SparkSession, base_dir: str, beg: str = "2024-01-01", end: str = "2024-12-31"):
     t = Tables(spark, base_dir)
-    return rollups.payment_mix_report(order_rollup_by_shop(spark, base_dir), t.payments, beg, end)
+    return rollups.payment_mix_report(_rollup_in_range(t.shop_orders, beg, end), t.payments, beg, end)
 
 
 def member_spend_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,23 +126,26 @@ def load_new_days(spark: SparkSession, orders: DataFrame, target: str, as_of: st
     """Append complete days after each mall's latest loaded day; return the rows appended.
 
     Each mall is tracked separately, so one mall's failed night is picked up
-    the next night. The lowest latest day becomes a pushed-down scan filter.
+    the next night. The scan starts after the lowest latest day of the malls
+    already loaded; only malls not loaded yet are read from ``empty_latest`` on.
     ``lookback_days`` > 0 also reloads that many days before the latest
     (those slices are replaced, not appended). Raises when, for any loaded
     day, the appended counts do not add up to the source order count.
     """
     schema = order_rollup_schema(orders)
     latest = latest_loaded_days(spark, target, schema)
-    floor_row = latest.agg(F.min("latest").alias("m")).first()
-    default = dt.date.fromisoformat(empty_latest)
-    floor = min(floor_row.m, default) if floor_row and floor_row.m else default
+    loaded = latest.collect()  # one row per mall
+    back, default = dt.timedelta(days=lookback_days), dt.date.fromisoformat(empty_latest)
+    unread = F.col("trade_date") > F.lit(default - back)
+    if loaded:
+        known = F.col("mid").isin([r.mid for r in loaded])
+        unread = (known & (F.col("trade_date") > F.lit(min(r.latest for r in loaded) - back))) | (~known & unread)
     as_of_date = F.lit(as_of).cast("date")
     # One row per mall already loaded; malls not yet in the target start after ``empty_latest``.
     bounds = broadcast_if_small(latest, MAX_BROADCAST_MALLS)
     start = F.date_sub(F.coalesce("latest", F.lit(empty_latest).cast("date")), lookback_days)
     fresh = (
-        orders.where((F.col("trade_date") > F.lit(floor - dt.timedelta(days=lookback_days)))
-                     & (F.col("trade_date") < as_of_date) & F.col("mid").isNotNull())
+        orders.where(unread & (F.col("trade_date") < as_of_date) & F.col("mid").isNotNull())
         .join(bounds, "mid", "left")
         .where(F.col("trade_date") > start)
         .drop("latest")

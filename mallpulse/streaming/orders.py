@@ -58,9 +58,10 @@ def once_per_day(stream: DataFrame, shop_agents: DataFrame) -> DataFrame:
     """
     todo = stream.where((F.col("send_status") == 0) & F.col("gid").isNotNull())
     pairs = outreach.agent_shops(shop_agents)
-    joined = todo.join(pairs, "sid").withColumn("day", F.to_date("ctime")).withColumn(
-        "day_ts", F.col("day").cast("timestamp"))
-    dedup = joined.withWatermark("day_ts", "0 seconds").dropDuplicates(["aid", "gid", "day_ts"])
+    # The watermark follows the orders' own times: a day closes when a later day's order arrives.
+    joined = (todo.join(pairs, "sid").withColumn("day", F.to_date("ctime")).withColumn("event_ts", event_time())
+              .withWatermark("event_ts", "0 seconds").withColumn("open_day", F.window("event_ts", "1 day")))
+    dedup = joined.dropDuplicates(["aid", "gid", "open_day"])
     return dedup.select("aid", "gid", "day", "order_no", "mid", "sid")
 
 
