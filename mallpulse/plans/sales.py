@@ -67,22 +67,22 @@ def approx_daily_payers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shop_daily_sales_job(spark: SparkSession, base_dir: str, target: str | None = None,
                          beg: str = BEG, end: str = END) -> DataFrame:
-    """Nightly daily-sales load: replaces the run's (stat_date, mid) slices of ``target``.
+    """Nightly daily-sales load: replaces the run's date range in ``target`` for each mall with sales.
 
-    The table is partitioned by ``stat_date``; other malls' rows in a touched
-    date are kept, so a rerun over the same range leaves the table unchanged.
+    Days of the range that have no sales any more disappear. The table is
+    partitioned by ``stat_date``; other malls' rows in a touched date are kept, so a rerun over the same range leaves the table unchanged.
     Returns the table read back.
     """
     target = target or run_folder(spark, "shop_daily_sales")
     daily = shop_daily_stats(spark, base_dir, beg, end)
-    replace_slices(spark, daily, target, ["stat_date"], ["mid"])
+    replace_slices(spark, daily, target, ["stat_date"], ["mid"], within=sales.in_date_range("stat_date", beg, end))
     return spark.read.schema(daily.schema).parquet(target).select(*daily.columns)
 
 
 def shop_hourly_visits_job(spark: SparkSession, base_dir: str, target: str | None = None,
                            beg: str = BEG, end: str = END) -> DataFrame:
-    """Nightly hourly-traffic load, replacing the run's (stat_date, mid) slices."""
+    """Nightly hourly-traffic load, replacing the run's date range per mall."""
     target = target or run_folder(spark, "shop_hourly_visits")
     hourly = shop_hourly_visits(spark, base_dir, beg, end)
-    replace_slices(spark, hourly, target, ["stat_date"], ["mid"])
+    replace_slices(spark, hourly, target, ["stat_date"], ["mid"], within=sales.in_date_range("stat_date", beg, end))
     return spark.read.schema(hourly.schema).parquet(target).select(*hourly.columns)

@@ -4,8 +4,8 @@ Parquet folders have no DELETE, so replacing part of a table is done in one
 of two ways:
 
 * ``replace_slices``: dynamic partition overwrite. Only the partitions that
-  the new rows touch are replaced; a rerun with the same input rewrites the
-  same partitions with the same rows.
+  the new rows touch, or that a given range covers, are replaced; a rerun with
+  the same input rewrites the same partitions with the same rows.
 * ``staged_overwrite``: the new version of the whole table is first written
   to a staging folder next to the target and only then copied over it, so a
   failed computation never leaves the target emptied. Staging folders are
@@ -15,8 +15,9 @@ of two ways:
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,34 +53,53 @@ def files_per_slice(rows: int, slices: int, rows_per_file: int = 4_000_000) -> i
 
 
 def replace_slices(spark: SparkSession, df: DataFrame, target: str, partition_cols: list[str],
-                   scope_cols: list[str] | None = None, reads_target: bool = False, spread: int = 1) -> None:
+                   scope_cols: list[str] | None = None, reads_target: bool = False, spread: int = 1,
+                   within: Column | None = None) -> None:
     """Write ``df`` into ``target``, replacing only the slices it holds rows for.
 
     A slice is one value of ``partition_cols`` (a folder) and, when
     ``scope_cols`` is given, one value of those columns inside it: rows of
     other scopes (say, other malls) in a touched folder are carried over.
-    The carried-over rows and the new rows are staged before the touched
-    folders are swapped, so the table is never read and written at once;
-    ``reads_target=True`` stages for the same reason when ``df`` is itself
-    derived from ``target``. ``spread`` > 1 writes each slice as that many
-    files from as many tasks (see ``files_per_slice``), so one large slice
-    is not written by a single task.
+    ``within``, a condition on stored rows such as a date range, widens the
+    replacement to every stored row it holds for in a scope that ``df`` has
+    rows of, so slices that became empty go too. Scopes without any new row
+    are left alone, and so is the table when ``df`` is empty.
+
+    New and carried-over rows are staged before the touched folders are
+    swapped, so ``df`` is computed once and the table is never read and
+    written at once; ``reads_target=True`` stages for the same reason when
+    ``df`` is itself derived from ``target``. ``spread`` > 1 writes each slice
+    as that many files from as many tasks (see ``files_per_slice``), so one
+    large slice is not written by a single task.
     """
-    if (scope_cols or reads_target) and path_exists(spark, target):
-        if scope_cols:
-            slice_cols = [*partition_cols, *scope_cols]
-            old = spark.read.schema(df.schema).parquet(target)
-            touched = df.select(*partition_cols).distinct()
-            new_slices = df.select(*slice_cols).distinct()
-            kept = old.join(touched, partition_cols, "left_semi").join(new_slices, slice_cols, "left_anti")
-            df = df.unionByName(kept.select(*df.columns))
-        staging = f"{target.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
-        _by_slice(df, partition_cols, spread).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-        df = spark.read.schema(df.schema).parquet(staging)
+    if not ((scope_cols or reads_target) and path_exists(spark, target)):
         _dynamic_overwrite(df, target, partition_cols, spread)
-        _remove_staging(spark, staging)
         return
-    _dynamic_overwrite(df, target, partition_cols, spread)
+    staging = f"{target.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
+    _by_slice(df, partition_cols, spread).write.partitionBy(*partition_cols).parquet(f"{staging}/new")
+    staged = spark.read.schema(df.schema).parquet(f"{staging}/new")
+    emptied = []
+    if scope_cols:
+        old = spark.read.schema(df.schema).parquet(target)
+        keys = [*partition_cols, *scope_cols] if within is None else scope_cols
+        new_keys = staged.select(*[F.col(c).alias(f"__{c}") for c in keys], F.lit(True).alias("__new")).distinct()
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys])
+        replaced = F.coalesce(F.col("__new") & (F.lit(True) if within is None else within), F.lit(False))
+        marked = old.join(new_keys, same, "left").withColumn("__replaced", replaced)
+        touched = staged.select(*partition_cols).union(marked.where("__replaced").select(*partition_cols)).distinct()
+        marked.where("NOT __replaced").join(touched, partition_cols, "left_semi").select(*df.columns).write.parquet(
+            f"{staging}/kept")
+        kept = spark.read.schema(df.schema).parquet(f"{staging}/kept")
+        if within is not None:
+            emptied = touched.exceptAll(staged.unionByName(kept).select(*partition_cols).distinct()).collect()
+        staged = staged.unionByName(kept)
+    _dynamic_overwrite(staged, target, partition_cols, spread)
+    # A dynamic overwrite leaves folders without new rows as they are, so those that became empty are overwritten singly.
+    nothing = spark.createDataFrame([], df.drop(*partition_cols).schema)
+    for slice_ in emptied:
+        folder = "/".join(f"{c}={slice_[c]}" for c in partition_cols)
+        nothing.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{folder}")
+    _remove_staging(spark, staging)
 
 
 def _by_slice(df: DataFrame, partition_cols: list[str], spread: int = 1) -> DataFrame:
@@ -107,26 +127,29 @@ def _dynamic_overwrite(df: DataFrame, target: str, partition_cols: list[str], sp
 
 
 def staged_overwrite(spark: SparkSession, df: DataFrame, target: str,
-                     partition_cols: list[str] | None = None) -> None:
+                     partition_cols: list[str] | None = None, spread: int = 1) -> None:
     """Replace ``target`` with ``df`` after the new version is completely written.
 
     ``df`` may read ``target`` itself: the staging write materialises it first.
+    With ``partition_cols``, rows are grouped by slice before each write, in
+    ``spread`` files a slice.
     """
+    def write(rows: DataFrame, path: str) -> None:
+        if partition_cols:
+            _by_slice(rows, partition_cols, spread).write.mode("overwrite").option(
+                "partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path)
+        else:
+            rows.write.mode("overwrite").parquet(path)
+
     staging = f"{target.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("overwrite")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    writer = staged.write.mode("overwrite")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(target)
+    write(df, staging)
+    write(spark.read.schema(df.schema).parquet(staging), target)
     _remove_staging(spark, staging)
 
 
 def append(df: DataFrame, target: str, partition_cols: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
+    """Add rows; with ``partition_cols``, each slice is written by one task."""
     if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(target)
+        _by_slice(df, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(target)
+    else:
+        df.write.mode("append").parquet(target)

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mallpulse.operators.orders import current_orders
-from mallpulse.plans.storage import (append, files_per_slice, path_exists, read_table_or_empty, replace_slices,
-                                     staged_overwrite)
+from mallpulse.plans.storage import (append, files_per_slice, path_exists, replace_slices, staged_overwrite)
 
 
 class MappingError(ValueError):
@@ -124,8 +123,9 @@ def backfill(spark: SparkSession, source: DataFrame, target: str, date_col: str,
     """Reload ``source`` into ``target`` in date slices of about equal size; report rows per slice.
 
     Rows are tagged with their slice by arithmetic on the date (no join) and
-    written in one job partitioned by ``slice_no``; each slice's loaded count
-    is compared with its source count, and a mismatch raises.
+    written in one job partitioned by ``slice_no``, replacing the whole target.
+    The stored total and each slice's loaded count are compared with the
+    source, and a mismatch raises.
     """
     stats = source.agg(F.count(F.lit(1)).alias("n"), F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
     if not stats.n:
@@ -135,8 +135,11 @@ def backfill(spark: SparkSession, source: DataFrame, target: str, date_col: str,
     table = spark.createDataFrame([(i, b, e) for i, (b, e) in enumerate(bounds)],
                                   "slice_no int, beg_date date, end_date date")
     tagged = source.withColumn("slice_no", F.floor(F.datediff(F.col(date_col), F.lit(stats.lo)) / step).cast("int"))
-    replace_slices(spark, tagged, target, ["slice_no"], spread=files_per_slice(stats.n, len(bounds)))
-    loaded = spark.read.schema(tagged.schema).parquet(target).groupBy("slice_no").agg(
+    staged_overwrite(spark, tagged, target, ["slice_no"], files_per_slice(stats.n, len(bounds)))
+    stored = spark.read.schema(tagged.schema).parquet(target)
+    if (total := stored.count()) != stats.n:
+        raise ValueError(f"{target} holds {total} rows, the source {stats.n}")
+    loaded = stored.groupBy("slice_no").agg(
         F.count(F.lit(1)).alias("rows_loaded"))
     expected = tagged.groupBy("slice_no").agg(F.count(F.lit(1)).alias("rows_source"))
     report = table.join(loaded, "slice_no", "left").join(expected, "slice_no", "left").select(
@@ -180,7 +183,8 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, key: str =
         merged = current_orders(stored.join(touched, partition_col, "left_semi").unionByName(batch), key, version)
     else:
         merged = current_orders(batch, key, version)
-    sizes = batch.agg(F.count(F.lit(1)).alias("n"), F.countDistinct(partition_col).alias("k")).first()
+    merged = merged.checkpoint()
+    sizes = merged.agg(F.count(F.lit(1)).alias("n"), F.countDistinct(partition_col).alias("k")).first()
     replace_slices(spark, merged, target, [partition_col], reads_target=True,
                    spread=files_per_slice(sizes.n, sizes.k))
 
@@ -244,7 +248,3 @@ def null_profile(df: DataFrame) -> DataFrame:
     ])).alias("m"))
     return stacked.select("m.column_name", "m.missing", F.col("__rows").alias("rows"),
                           (F.col("m.missing") / F.col("__rows")).alias("missing_ratio"))
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return read_table_or_empty(spark, path, schema)

@@ -1,10 +1,12 @@
 import datetime as dt
 
-from mallpulse.plans import storage
+from pyspark.sql import functions as F
+
+from mallpulse.plans import storage, sync
 from mallpulse.plans.scorecard import replace_matching
 from mallpulse.session import run_folder
 
-D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
 SCHEMA = "stat_date date, mid bigint, v int"
 
 
@@ -43,3 +45,22 @@ def test_replace_matching_keeps_unmatched(spark):
 def test_files_per_slice():
     assert storage.files_per_slice(10, 5) == 1
     assert storage.files_per_slice(100_000_000, 10, 4_000_000) == 3
+
+
+def test_range_without_rows_is_emptied(spark):
+    target = run_folder(spark, "ranges")
+    within = F.col("stat_date").between(F.lit(D1), F.lit(D2))
+    before = spark.createDataFrame([(D1, 2, 1), (D1, 3, 1), (D2, 2, 1), (D3, 2, 1)], SCHEMA)
+    storage.replace_slices(spark, before, target, ["stat_date"], ["mid"], within=within)
+    for _ in range(2):
+        storage.replace_slices(spark, spark.createDataFrame([(D1, 2, 9)], SCHEMA), target, ["stat_date"], ["mid"], within=within)
+        assert rows(spark, target) == [(D1, 2, 9), (D1, 3, 1), (D3, 2, 1)]
+    storage.replace_slices(spark, spark.createDataFrame([], SCHEMA), target, ["stat_date"], ["mid"], within=within)
+    assert len(rows(spark, target)) == 3
+
+
+def test_backfill_with_larger_slices_stores_each_row_once(spark):
+    source = spark.range(400).selectExpr("id", "date_add(DATE'2024-01-01', cast(id % 100 as int)) AS day")
+    target = run_folder(spark, "backfill")
+    assert sync.backfill(spark, source, target, "day", 50).count() > sync.backfill(spark, source, target, "day", 190).count()
+    assert spark.read.parquet(target).count() == 400
