@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.operators import rollups
-from mallpulse.operators.joins import broadcast_if_small
 from mallpulse.operators.orders import current_orders
 from mallpulse.operators.sales import in_date_range
 from mallpulse.plans.sales import CURRENT_ORDERS_SQL
@@ -19,8 +19,6 @@ from mallpulse.sources.tables import Tables
 
 AS_OF = "2025-01-01"
 EMPTY_TARGET_LATEST = "2000-01-01"
-# Malls up to which the per-mall load bounds are broadcast to the feed scan.
-MAX_BROADCAST_MALLS = 100_000
 
 _SUMS = ", ".join(f"sum({a})::DECIMAL(22,2) AS {a}" for a in rollups.AMOUNTS)
 ROLLUP_SQL = f"""
@@ -121,47 +119,69 @@ def latest_loaded_days(spark: SparkSession, target: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(target).groupBy("mid").agg(F.max("sales_date").alias("latest"))
 
 
-def load_new_days(spark: SparkSession, orders: DataFrame, target: str, as_of: str,
-                  empty_latest: str = EMPTY_TARGET_LATEST, lookback_days: int = 0) -> int:
-    """Append complete days after each mall's latest loaded day; return the rows appended.
+def shop_rollup(current: DataFrame) -> DataFrame:
+    return rollups.order_rollup(current, rollups.SHOP_KEYS)
+
+
+def customer_rollup(current: DataFrame) -> DataFrame:
+    return rollups.order_rollup(current, rollups.CUSTOMER_KEYS, with_mtime=True)
+
+
+def check_loaded_days(source: DataFrame, day: str, stored: DataFrame) -> None:
+    """Raise unless ``stored`` counts as many rows as ``source`` has for each mall and day of ``source``."""
+    raw = source.groupBy("mid", F.col(day).alias("sales_date")).agg(F.count(F.lit(1)).alias("raw_count"))
+    held = stored.groupBy("mid", "sales_date").agg(F.sum("count").alias("rollup_count"))
+    bad = raw.join(held, ["mid", "sales_date"], "left").where(
+        F.coalesce("rollup_count", F.lit(0)) != F.col("raw_count")).limit(1).collect()
+    if bad:
+        raise ValueError(f"rollup count mismatch: {bad[0].asDict()}")
+
+
+def load_new_days(spark: SparkSession, rows: DataFrame, target: str, as_of: str,
+                  empty_latest: str = EMPTY_TARGET_LATEST, lookback_days: int = 0,
+                  roll: Callable[[DataFrame], DataFrame] = shop_rollup, day: str = "trade_date",
+                  versioned: bool = True) -> int:
+    """Append complete days after each mall's latest loaded day; return the rollup rows appended.
+
+    ``roll`` turns current orders into a rollup: ``shop_rollup`` or
+    ``customer_rollup``. The payment ledger, whose rows have no versions, loads
+    with ``rollups.payment_rollup``, ``day="sales_date"`` and ``versioned=False``.
 
     Each mall is tracked separately, so one mall's failed night is picked up
     the next night. The scan starts after the lowest latest day of the malls
     already loaded; only malls not loaded yet are read from ``empty_latest`` on.
     ``lookback_days`` > 0 also reloads that many days before the latest
-    (those slices are replaced, not appended). Raises when, for any loaded
-    day, the appended counts do not add up to the source order count.
+    (those slices are replaced, not appended). After the write, the stored
+    counts of every loaded day must add up to the source's, or it raises.
     """
-    schema = order_rollup_schema(orders)
+    schema = roll(rows.limit(0)).schema
     latest = latest_loaded_days(spark, target, schema)
     loaded = latest.collect()  # one row per mall
     back, default = dt.timedelta(days=lookback_days), dt.date.fromisoformat(empty_latest)
-    unread = F.col("trade_date") > F.lit(default - back)
+    unread = F.col(day) > F.lit(default - back)
     if loaded:
         known = F.col("mid").isin([r.mid for r in loaded])
-        unread = (known & (F.col("trade_date") > F.lit(min(r.latest for r in loaded) - back))) | (~known & unread)
+        unread = (known & (F.col(day) > F.lit(min(r.latest for r in loaded) - back))) | (~known & unread)
     as_of_date = F.lit(as_of).cast("date")
     # One row per mall already loaded; malls not yet in the target start after ``empty_latest``.
-    bounds = broadcast_if_small(latest, MAX_BROADCAST_MALLS)
     start = F.date_sub(F.coalesce("latest", F.lit(empty_latest).cast("date")), lookback_days)
     fresh = (
-        orders.where(unread & (F.col("trade_date") < as_of_date) & F.col("mid").isNotNull())
-        .join(bounds, "mid", "left")
-        .where(F.col("trade_date") > start)
+        rows.where(unread & (F.col(day) < as_of_date) & F.col("mid").isNotNull())
+        .join(latest, "mid", "left")
+        .where(F.col(day) > start)
         .drop("latest")
     )
-    cur = current_orders(fresh).checkpoint()
-    batch = rollups.order_rollup(cur, rollups.SHOP_KEYS)
-    check = rollups.reconcile_rollup(batch, cur).where(F.col("diff") != 0).limit(1).collect()
-    if check:
-        raise ValueError(f"rollup count mismatch on {check[0].sales_date}: {check[0].asDict()}")
-    n = batch.count()
-    if n:
-        if lookback_days:
-            replace_slices(spark, batch, target, ["sales_date"], ["mid"])
-        else:
-            append(batch, target, ["sales_date"])
-    return n
+    source = (current_orders(fresh) if versioned else fresh).checkpoint()
+    first = source.agg(F.min(day)).first()[0]
+    if first is None:
+        return 0
+    batch = roll(source).checkpoint()
+    if lookback_days:
+        replace_slices(spark, batch, target, ["sales_date"], ["mid"])
+    else:
+        append(batch, target, ["sales_date"])
+    check_loaded_days(source, day, spark.read.schema(schema).parquet(target).where(F.col("sales_date") >= F.lit(first)))
+    return batch.count()
 
 
 def order_rollup_schema(orders: DataFrame):

@@ -1,7 +1,11 @@
+import pytest
 from compare import assert_same, duck
 from pyspark.sql import functions as F
 
+from mallpulse.operators.orders import current_orders
 from mallpulse.plans import rollups
+from mallpulse.session import run_folder
+from mallpulse.sources.tables import Tables
 
 
 def test_rollups(spark, sf001):
@@ -43,3 +47,20 @@ def test_daily_report_breakdowns_worked_example(spark):
         ("sid", 10, d1, 5.0, 1), ("sid", None, d1, 1.5, 2),
     ], key=lambda t: tuple((x is None, str(x)) for x in t))
     assert sorted(got, key=lambda t: tuple((x is None, str(x)) for x in t)) == want
+
+
+def test_stored_days_are_checked_and_loaded_once(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    for rows, roll, day, versioned in ((tables.shop_orders, rollups.customer_rollup, "trade_date", True),
+                                       (tables.payments, rollups.rollups.payment_rollup, "sales_date", False)):
+        target = run_folder(spark, "new-days")
+        assert rollups.load_new_days(spark, rows, target, "2024-10-01", roll=roll, day=day, versioned=versioned) > 0
+        assert rollups.load_new_days(spark, rows, target, "2024-12-01", roll=roll, day=day, versioned=versioned) > 0
+        assert rollups.load_new_days(spark, rows, target, "2024-12-01", roll=roll, day=day, versioned=versioned) == 0
+        source = rows.where((F.col(day) < "2024-12-01") & F.col("mid").isNotNull())
+        source = current_orders(source) if versioned else source
+        stored = spark.read.parquet(target)
+        rollups.check_loaded_days(source, day, stored)
+        lost = stored.select("mid", "sales_date").first()
+        with pytest.raises(ValueError):
+            rollups.check_loaded_days(source, day, stored.where((F.col("mid") != lost.mid) | (F.col("sales_date") != lost.sales_date)))
