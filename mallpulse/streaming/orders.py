@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mallpulse.operators import outreach
+from mallpulse.plans.storage import read_table_or_empty
 from mallpulse.sources.tables import SCHEMAS
 
 
@@ -87,30 +88,36 @@ DECISION_SCHEMA = T.StructType([
     T.StructField("mid", T.LongType()), T.StructField("sid", T.LongType()), T.StructField("gid", T.LongType()),
     T.StructField("aid", T.StringType()), T.StructField("order_no", T.DecimalType(38, 0)),
     T.StructField("code", T.IntegerType()), T.StructField("release_at", T.TimestampNTZType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType()),
 ])
 
 
 def decide_batch(batch: DataFrame, batch_id: int, tables: dict[str, DataFrame], limits: outreach.Limits,
-                 open_hour: int, close_hour: int) -> DataFrame:
+                 open_hour: int, close_hour: int, earlier: DataFrame) -> DataFrame:
     """Eligibility decisions for one micro-batch of orders, one per (mid, sid, gid, aid).
 
-    "Now" for the rules is the latest order time in the batch, so replaying
+    An agent and a customer get one decision a day, for the customer's latest
+    order: pairs that ``earlier`` decisions settled that day are left out, and
+    invitations queued by those count as sent. "Now" for the rules is the latest order time in the batch, so replaying
     a batch gives the same decisions.
     """
     todo = batch.where((F.col("send_status") == 0) & F.col("gid").isNotNull())
     pairs = outreach.agent_shops(tables["shop_agents"])
     latest = todo.join(pairs, "sid").groupBy("mid", "sid", "gid", "aid").agg(
-        F.max(F.struct("ctime", "order_no")).alias("o"))
+        F.max(F.struct("ctime", "order_no")).alias("o")).withColumn("day", F.to_date("o.ctime"))
+    latest = latest.groupBy("aid", "gid", "day").agg(F.max(F.struct("o", "mid", "sid")).alias("b")).select(
+        "aid", "gid", "day", "b.o", "b.mid", "b.sid").join(earlier.select("aid", "gid", "day"), ["aid", "gid", "day"], "left_anti")
     cand = latest.select("mid", "sid", "gid", "aid")
     as_of = latest.agg(F.max("o.ctime")).first()[0]
     if as_of is None:
         return batch.sparkSession.createDataFrame([], DECISION_SCHEMA)
-    codes = outreach.outreach_eligibility(cand, tables["staff"], tables["members"], tables["contacts"],
-                                          tables["invite_log"], as_of, limits)
+    known = ["mid", "sid", "gid", "aid", "status", "ctime"]
+    queued = earlier.where("code = 0").select("mid", "sid", "gid", "aid", F.lit(outreach.SENT), "release_at")
+    invites = tables["invite_log"].select(*known).union(queued)
+    codes = outreach.outreach_eligibility(cand, tables["staff"], tables["members"], tables["contacts"], invites, as_of, limits)
     return latest.join(codes, ["mid", "sid", "gid", "aid"]).select(
         "mid", "sid", "gid", "aid", F.col("o.order_no").alias("order_no"), "code",
-        release_time(F.col("o.ctime"), open_hour, close_hour).alias("release_at"),
+        release_time(F.col("o.ctime"), open_hour, close_hour).alias("release_at"), "day",
         F.lit(batch_id).cast("bigint").alias("batch_id"))
 
 
@@ -127,7 +134,8 @@ def run_outreach_decisions(spark: SparkSession, folder: str, tables: dict[str, D
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        made = decide_batch(batch, batch_id, tables, limits, open_hour, close_hour).persist()
+        earlier = read_table_or_empty(spark, decisions, DECISION_SCHEMA).where(F.col("batch_id") < batch_id)
+        made = decide_batch(batch, batch_id, tables, limits, open_hour, close_hour, earlier).persist()
         for target, rows in ((decisions, made),
                              (outcomes, made.select("mid", "sid", "gid", "aid", "order_no",
                                                     F.col("code").alias("status"), "release_at", "batch_id"))):

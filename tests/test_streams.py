@@ -46,3 +46,29 @@ def test_daily_rollup_resumes_as_files_arrive(spark, sf001):
     got = spark.read.parquet(sink).select("mid", "day", "orders", "origin_amount")
     assert 0 < first < got.count()
     assert_same(got, duck(streams.STREAM_DAILY_ROLLUP_SQL, sf001))
+
+
+def test_one_decision_a_day_over_several_files(spark, sf0001):
+    from mallpulse.session import run_folder
+    from mallpulse.sources.tables import Tables
+    from mallpulse.streaming import orders as streaming
+
+    tables = Tables(spark, sf0001)
+    agents = tables.shop_agents.where("status = 1").select("sid").distinct()
+    day = tables.shop_orders.where("gid IS NOT NULL").join(agents, "sid", "left_semi").select(*tables.shop_orders.columns).limit(40)
+    # Made up for the test: the same customers order again later that day, and a few order for the first time.
+    morning = day.withColumn("send_status", F.lit(0)).withColumn("ctime", F.expr("TIMESTAMP_NTZ'2024-12-30 10:00:00'")).checkpoint()
+    noon = morning.withColumn("ctime", F.expr("TIMESTAMP_NTZ'2024-12-30 13:00:00'")).withColumn("order_no", F.col("order_no") + 1)
+    new = morning.limit(3).withColumn("gid", F.col("gid") + 900000000).withColumn("ctime", F.expr("TIMESTAMP_NTZ'2024-12-30 14:00:00'"))
+    folder = run_folder(spark, "stream-decisions")
+    used = {n: getattr(tables, n) for n in ("shop_agents", "staff", "members", "contacts", "invite_log")}
+    counts = []
+    for arrived in (morning, noon.unionByName(new), None):
+        if arrived is not None:
+            arrived.coalesce(1).write.mode("append").parquet(f"{folder}/inbox")
+        streaming.run_outreach_decisions(spark, f"{folder}/inbox", used, f"{folder}/decisions", f"{folder}/outcomes", f"{folder}/checkpoint")
+        made = spark.read.parquet(f"{folder}/decisions")
+        counts.append(made.count())
+        assert counts[-1] == made.select("aid", "gid", "day").distinct().count()
+    assert counts[0] < counts[1] == counts[2]
+    assert made.select("gid").distinct().count() == morning.unionByName(new).select("gid").distinct().count()
