@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Steps at which quantile sketches are read.
+GRID = 1000
+
 
 def equal_width_bin(x: Column, lo: Column, hi: Column, k: int, ascending: bool = True) -> Column:
     """Bin of ``x`` among ``k`` equal-width, left-closed bins spanning ``[lo, hi]``.
@@ -62,29 +65,31 @@ def quantile_score(df: DataFrame, value: str, group: list[str], k: int, out: str
 
 
 def approx_quantile_score(df: DataFrame, value: str, group: list[str], k: int, out: str = "score",
-                          accuracy: int = 10000, exact_below: int = 200) -> DataFrame:
+                          accuracy: int = 10000) -> DataFrame:
     """Quantile-bin scores whose edges lie within 0.01 x n ranks of the exact ones.
 
-    Large groups take ``percentile_approx`` edges: the sketch is mergeable, so
-    each group is summarised map-side instead of gathering its values into one
-    task, and its rank error (n / accuracy plus under one rank for taking a
-    stored value) stays inside 0.01 x n once n is above about a hundred.
-    Groups with fewer than ``exact_below`` values take exact interpolated
-    edges, whose buffer is bounded by that size.
+    Every group is summarised map-side by a mergeable sketch, read at a fixed
+    grid of ``GRID`` steps. An edge is interpolated between the two grid values
+    at its neighbouring ranks: the exact values while a group has at most half
+    as many values as the grid has steps, and within about n / ``GRID`` ranks
+    of them beyond.
     """
     v = F.col(value).cast("double")
-    levels = quantile_edges(k)
-    sized = df.groupBy(*group).agg(
-        F.count(v).alias("__n"),
-        F.percentile_approx(v, levels, accuracy).alias("__approx"),
-    )
-    small = (
-        df.join(sized.where(F.col("__n") < exact_below).select(*group), group, "left_semi")
-        .groupBy(*group)
-        .agg(F.percentile(v, levels).alias("__exact"))
-    )
-    edges = sized.join(small, group, "left").select(
-        *group, F.coalesce("__exact", "__approx").alias("__edges")
+    sketch = df.groupBy(*group).agg(
+        F.greatest(F.count(v), F.lit(1)).alias("__n"),
+        F.percentile_approx(v, quantile_edges(GRID), accuracy).alias("__grid"),
     )
+    n = F.col("__n")
+
+    def at(rank: Column) -> Column:
+        return F.element_at("__grid", F.floor((rank - 0.5) * GRID / n).cast("int") + 1)
+
+    def edge(i: int) -> Column:
+        place = (n - 1) * i / k
+        below = F.floor(place)
+        lower, upper = at(below + 1), at(F.least(below + 2, n))
+        return lower + (place - below) * (upper - lower)
+
+    edges = sketch.select(*group, F.array(*[edge(i) for i in range(k + 1)]).alias("__edges"))
     scored = df.join(edges, group, "left").withColumn(out, bin_by_edges(F.col(value), F.col("__edges"), k))
     return scored.drop("__edges")

@@ -25,12 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mallpulse.functions.binning import bin_by_edges, quantile_edges
-from mallpulse.operators.joins import broadcast_if_small
 from mallpulse.operators.orders import current_orders
 
 EXCLUDED_BIZ_TYPE = 9
-# Frequent (mall, segment, shop) entries up to which the frequent-shop lists are broadcast.
-MAX_BROADCAST_SHOPS = 2_000_000
 # Edge widths for confidence-ratio deciles 1..10.
 DECILE_WIDTHS = [0.1, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45, 0.6, 1.0, 2.0]
 
@@ -134,10 +131,9 @@ def _frequent(baskets: DataFrame, segments):
         .where(F.col("support") >= F.col("min_support"))
     )
     # Frequent shops per (mid, segment): one row per mall and segment holding at most the
-    # shops of that mall. A mall is a hot join key (one may hold a third of all baskets), so
-    # the lists are broadcast once their total size is counted and found small.
-    frequent = broadcast_if_small(items.groupBy("mid", "segment").agg(F.collect_set("sid").alias("__frequent")),
-                                  MAX_BROADCAST_SHOPS, measure=items)
+    # shops of that mall. Adaptive execution broadcasts the lists where their bytes allow it,
+    # and splits a mall that holds a large share of the baskets where not.
+    frequent = items.groupBy("mid", "segment").agg(F.collect_set("sid").alias("__frequent"))
     kept = (
         baskets.join(frequent, ["mid", "segment"])
         .select("mid", "segment", "gid", F.array_sort(F.array_intersect("shops", "__frequent")).alias("shops"))

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 NAME_LIMIT = 255
 INDENT = 5
+#: Levels after which a walk counts as runaway; cycles end on their own.
+MAX_DEPTH = 10_000
 
 
 def _recursive_sql(departments: str, seeds: str) -> str:
     """Tree rows reachable from ``seeds`` (a query giving seed, mid, id)."""
     return f"""
-    WITH RECURSIVE tree(seed, mid, id, name, tree_name, parentid, path, depth) AS (
+    WITH RECURSIVE tree(seed, mid, id, name, tree_name, parentid, path, depth) MAX RECURSION LEVEL {MAX_DEPTH} AS (
       SELECT s.seed, s.mid, d.id, substring(d.name, 1, {NAME_LIMIT}), substring(d.name, 1, {NAME_LIMIT}),
              d.parentid, array(d.id), 1
       FROM ({seeds}) s JOIN {departments} d ON d.id = s.id

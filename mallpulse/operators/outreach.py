@@ -107,11 +107,11 @@ def outreach_eligibility(candidates: DataFrame, staff: DataFrame, members: DataF
     member = latest_membership(members.select("mid", "gid", "union_id", "worker", "ctime", "member_id")).select(
         "mid", "gid", "union_id", "worker", F.lit(True).alias("is_member"))
     agent_links = contacts.where(F.col("userid").isNotNull() & F.col("unionid").isNotNull())
-    already = agent_links.select("mid", "userid", F.col("unionid").alias("union_id")).distinct().withColumn(
+    already = agent_links.select("mid", "userid", F.col("unionid").alias("account")).distinct().withColumn(
         "is_contact", F.lit(True))
     # Contact count and group owners share their key, so one aggregate over contacts gives both.
     per_customer = contacts.where(F.col("unionid").isNotNull()).groupBy(
-        "mid", F.col("unionid").alias("union_id")).agg(
+        "mid", F.col("unionid").alias("account")).agg(
         F.count_if(F.col("userid").isNotNull()).alias("n_contacts"),
         F.count_distinct(F.when(F.col("chat_id").isNotNull(), F.col("chat_owner"))).alias("n_owners"))
     sent = invite_log.where(F.col("status") == SENT)
@@ -125,14 +125,17 @@ def outreach_eligibility(candidates: DataFrame, staff: DataFrame, members: DataF
             "gid", "aid", "sid").distinct().withColumn("in_cooldown", F.lit(True))
     invite_days = sent.where(F.col("ctime") >= F.timestamp_add("DAY", F.lit(-limits.recent_days), as_of_ts)).groupBy(
         "mid", "gid").agg(F.countDistinct(F.to_date("ctime")).alias("n_invite_days"))
+    # Customers without an account are many; a key of their own, which no account has, spreads them over the tasks.
+    account = F.coalesce("union_id", F.concat(F.lit("\0"), F.col("gid").cast("string")))
     # Joins that share keys are adjacent, so each shuffle of the candidates serves several features.
     c = (
         candidates.join(userids, "aid", "left")
         .join(member, ["mid", "gid"], "left")
         .join(invite_days, ["mid", "gid"], "left")
         .join(cooldown, ["gid", "aid", "sid"], "left")
-        .join(per_customer, ["mid", "union_id"], "left")
-        .join(already, ["mid", "userid", "union_id"], "left")
+        .withColumn("account", account)
+        .join(per_customer, ["mid", "account"], "left")
+        .join(already, ["mid", "userid", "account"], "left")
     )
     code = (
         F.when(F.col("is_member").isNull(), 0)

@@ -62,15 +62,17 @@ def identifier_audit_job(spark: SparkSession, base_dir: str, target: str | None
     """Store per-system and cross-system occurrence tables, each partitioned by ``type``.
 
     The per-system table is written first and the cross-system table is
-    computed from it, so the source tables are scanned once. A rerun replaces
+    computed from it, so the source tables are scanned once. All tasks share in
+    writing a large type. A rerun replaces
     the types it computes. Returns the stored cross-system table.
     """
     target = target or run_folder(spark, "identifier_audit")
     by_system = audit.with_run_time(audit.identifier_by_system(all_occurrences(spark, base_dir)))
-    replace_slices(spark, by_system, f"{target}/by_system", ["type"])
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    replace_slices(spark, by_system, f"{target}/by_system", ["type"], spread=spread)
     stored = spark.read.schema(by_system.schema).parquet(f"{target}/by_system")
     across = audit.with_run_time(audit.identifier_across_systems(stored.drop("ctime")))
-    replace_slices(spark, across, f"{target}/across_systems", ["type"])
+    replace_slices(spark, across, f"{target}/across_systems", ["type"], spread=spread)
     return spark.read.schema(across.schema).parquet(f"{target}/across_systems").select(
         "type", "field_value", "systems", "fields", "system_type", "field_name", "ctime")
 

@@ -208,8 +208,7 @@ def quantile_score(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
 
 def approx_quantile_score(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     cur = current_orders(Tables(spark, base_dir).shop_orders.select("order_no", "sid", "origin_amount", "mtime"))
-    # The scorer reads its input three times (sketch, exact edges of small
-    # groups, scoring); the checkpoint keeps that to one reduction of the feed.
+    # The scorer reads its input twice (sketch and scoring); the checkpoint keeps that to one reduction of the feed.
     stored = cur.select("order_no", "sid", "origin_amount").checkpoint()
     scored = binning.approx_quantile_score(stored, "origin_amount", ["sid"], k)
     return scored.select("order_no", "sid", "origin_amount", F.col("score").cast("int").alias("score"))

@@ -57,18 +57,3 @@ FEED_QUERIES = [sales.shop_daily_stats, sales.shop_hourly_visits, scorecard.shop
 def test_order_feed_is_read_once(spark, sf001, fn):
     plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("shop_orders.parquet") <= 1
-
-
-def test_broadcast_only_when_counted_small(spark):
-    from mallpulse.operators.joins import broadcast_if_small
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        side = spark.range(10).withColumnRenamed("id", "k")
-        small_plan = plan_of(big.join(broadcast_if_small(side, 10), "k"))
-        large_plan = plan_of(big.join(broadcast_if_small(side, 9), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in small_plan
-    assert "BroadcastHashJoin" not in large_plan
