@@ -3,9 +3,11 @@
 The global order of n-grams is the order of their 64-bit hashes. Cutting that
 order into fragments cuts every document's set into parts that line up. Two
 sets of similar size that reach the threshold differ in fewer n-grams than
-there are fragments, so they agree wholly on some fragment; documents that
-share no fragment need no comparison. For those that do, the overlap is
-counted fragment by fragment and the partial counts are summed per pair.
+there are fragments with n-grams, so they agree wholly on one of these;
+documents that share no fragment need no comparison. Many unrelated documents
+share a fragment that holds only a common phrase, so bit sketches first rule out
+sets that differ in too many n-grams. For the rest, the overlap is counted
+fragment by fragment and the partial counts are summed per pair.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from mallpulse.llm.words import U64, Words, mix, slices
 from mallpulse.session import checkpoint_root
 
 BLOCK = 256
+SKETCH_BLOCK = 1024
+SKETCHES_AT_ONCE = 4096
 COUNTED_AT_ONCE = 4096
 
 
@@ -44,79 +48,119 @@ def _identity(grams: np.ndarray) -> int:
     return int(mix(np.array([np.add.reduce(mix(grams)) + U64(len(grams))]))[0].astype(np.int64))
 
 
+def _sketch(grams: np.ndarray) -> bytes:
+    """Whether each of 2 to 4 cells per n-gram holds an odd number of them, as bits.
+
+    Two sketches differ in no more bits than their sets differ in n-grams, also
+    when the longer one is folded to the other's length.
+    """
+    cells = max(64, 1 << int(2 * len(grams) - 1).bit_length())
+    odd = np.bincount((grams & U64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
 class _Fragments:
     """How many fragments each range of set sizes needs, and the keys of a set's fragments."""
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.bounds, self.counts, self.tops = [1], [], []
+        self.bounds, self.apart, self.counts, self.tops = [1], [], [], []
 
     def _extend(self, size: int) -> None:
         growth = max(1.5, 100 / self.percent)
         while self.bounds[-1] <= size:
-            top = max(self.bounds[-1], int(self.bounds[-1] * growth)) + 1
+            low = self.bounds[-1]
+            top = max(low, int(low * growth)) + 1
             partner = (top - 1) * 100 // self.percent
             apart = (top - 1 + partner) * (100 - self.percent) // (100 + self.percent)
-            self.counts.append(apart + 2 if apart else 0)
+            self.apart.append(apart)
+            # Some more, as chance leaves a few fragments empty.
+            self.counts.append(int(apart * (1 + 2 * np.exp(-low / apart))) + 2 if apart else 0)
             self.tops.append(partner)
             self.bounds.append(top)
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
+        """Keys of all fragments that hold n-grams, cut finer until they outnumber the differences of linked sets.
+
+        Of two linked sets, the one that needs fewer cuts then has a fragment that both agree on.
+        """
         size = len(grams)
         self._extend(size)
         own = int(np.searchsorted(self.bounds, size, "right")) - 1
-        sums = np.concatenate([np.zeros(1, U64), np.cumsum(mix(grams ^ U64(0x5DEECE66D)))])
-        found = []
+        value, place = mix(grams ^ U64(0x5DEECE66D)), grams >> U64(32)
+        found = [grams[:0]]
         for group in (own, own - 1):
-            if group < 0 or not self.counts[group] or (group < own and size > self.tops[group]):
+            if group < 0 or not self.apart[group] or (group < own and size > self.tops[group]):
                 continue
-            n = self.counts[group]
-            cuts = np.searchsorted(((grams >> U64(32)) * U64(n)) >> U64(32), np.arange(n + 1, dtype=U64))
-            key = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(np.arange(n, dtype=U64) + U64(group << 32)))
-            empty = cuts[1:] == cuts[:-1]
-            # Linked sets agree on two fragments or more: an empty one counts only where two are empty.
-            found.append(key if empty.sum() >= 2 else key[~empty])
-        return np.concatenate(found) if found else grams[:0]
+            n, filled = self.counts[group], 0
+            while filled <= self.apart[group] and n < 1 << 32:
+                fragment = (place * U64(n)) >> U64(32)
+                first = np.flatnonzero(np.concatenate([[True], fragment[1:] != fragment[:-1]]))
+                found.append(mix(np.add.reduceat(value, first) ^ mix(fragment[first] + mix(np.array([n << 8 | group], U64)))))
+                filled, n = len(first), 2 * n
+        return np.concatenate(found)
 
 
 def _summaries(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            sizes, ids = [], []
+            sizes, ids, sketches = [], [], []
             for grams in _sets(Words(part.column("text"), lower=True), width):
                 sizes.append(len(grams))
                 ids.append(_identity(grams) if len(grams) else None)
+                sketches.append(_sketch(grams) if len(grams) else None)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
-                ["doc_id", "n_shingles", "node"])
+                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "node", "sketch"])
     return run
 
 
 def _fragment_keys(width: int, percent: int):
-    """Rows (fragment, node). A fragment that several sets of one slice share is sent on once;
-    the other sets are tied to the first by a fragment of their own, so a common one stays small."""
+    """Rows (fragment, node), once for equal sets of one slice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plan = _Fragments(percent)
         for part in slices(batches, "text"):
-            keys, nodes, seen = [], [], set()
-            for grams in _sets(Words(part.column("text"), lower=True), width):
-                node = _identity(grams) if len(grams) else None
-                if node is None or node in seen:
-                    continue
-                seen.add(node)
-                keys.append(plan.keys(grams))
-                nodes.append(np.full(len(keys[-1]), node, np.int64))
-            if not keys:
-                continue
-            key, node = np.concatenate(keys), np.concatenate(nodes)
-            order = np.argsort(key, kind="stable")
-            key, node = key[order], node[order]
-            fresh = np.concatenate([[True], key[1:] != key[:-1]])[:len(key)]
-            leader = node[fresh][np.cumsum(fresh) - 1] if len(key) else node
-            tied = mix(key[~fresh] ^ mix(node[~fresh].astype(U64)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([key[fresh], tied, tied]).astype(np.int64)),
-                 pa.array(np.concatenate([node[fresh], node[~fresh], leader[~fresh]]))], ["fragment", "node"])
+            sets = {_identity(g): g for g in _sets(Words(part.column("text"), lower=True), width) if len(g)}
+            keys = [plan.keys(g) for g in sets.values()]
+            if keys:
+                node = np.repeat(np.array(list(sets), np.int64), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).astype(np.int64)), pa.array(node)],
+                                                 ["fragment", "node"])
+    return run
+
+
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """The first row that each row of a symmetric matrix of links can reach."""
+    root = np.arange(len(linked))
+    while True:
+        reached = np.minimum(root, np.where(linked, root[None, :], len(root)).min(axis=1))
+        if (reached == root).all():
+            return root
+        root = reached
+
+
+def _possible(sketches: list[bytes], size: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets may be similar enough, going by the bits in which their sketches differ."""
+    length = min(map(len, sketches))
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, length // 8), axis=0) for s in sketches])
+    apart = np.stack([np.bitwise_count(bits ^ one).sum(axis=1, dtype=np.int64) for one in bits])
+    return apart * (100 + percent) <= (size[:, None] + size[None, :]) * (100 - percent)
+
+
+def _sift(percent: int):
+    """Compare the sketches of sets that share a fragment: each set with the first one that it may be linked to."""
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("fragment", "ascending"), ("low", "ascending"), ("high", "ascending")])
+        key = np.stack([group[c].to_numpy() for c in ("fragment", "low", "high")])
+        cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+        node, size, block = (group[c].to_numpy() for c in ("node", "n_shingles", "block"))
+        sketches, root = group["sketch"].to_pylist(), node.copy()
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(node)]):
+            linked = _possible(sketches[a:b], size[a:b], percent)
+            if key[1, a] != key[2, a]:
+                linked &= block[a:b, None] != block[None, a:b]
+            root[a:b] = node[a:b][_first_reached(linked)]
+        return pa.table({"a": node[root != node], "b": root[root != node]})
     return run
 
 
@@ -160,17 +204,34 @@ def _links(percent: int):
         if group["low"][0].as_py() != group["high"][0].as_py():
             linked &= block[:, None] != block[None, :]
         np.fill_diagonal(linked, False)
-        root = np.arange(len(sets))
-        while True:
-            reached = np.minimum(root, np.where(linked, root[None, :], len(sets)).min(axis=1))
-            if (reached == root).all():
-                break
-            root = reached
         node = group["node"].to_numpy()
-        return pa.table({"node": node, "root": node[root], "links": (linked @ copies).astype(np.int64)})
+        return pa.table({"node": node, "root": node[_first_reached(linked)], "links": (linked @ copies).astype(np.int64)})
     return run
 
 
+def _meetings(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every pair of blocks, ``low`` and ``high``, that its own block is part of."""
+    return (rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+            .drop("blocks", "other"))
+
+
+def _candidates(fragments: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all sets which share a fragment and may be linked, going by their sketches."""
+    inside = Window.partitionBy("fragment")
+    shared = (fragments.withColumn("first", F.min("node").over(inside)).withColumn("last", F.max("node").over(inside))
+              .where("first != last").select("fragment", "node").distinct().checkpoint())
+    # Fragments that the same sets share need one comparison.
+    once = (shared.groupBy("fragment").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+            .groupBy("n", "members").agg(F.min("fragment").alias("fragment"))
+            .select("fragment", F.ceil(F.col("n") / SKETCH_BLOCK).cast("int").alias("blocks")))
+    met = _meetings(shared.join(once, "fragment")).checkpoint()
+    batches = met.count() // SKETCHES_AT_ONCE + 1
+    return (met.join(sketches, "node").withColumn("batch", F.pmod(F.xxhash64("fragment", "low", "high"), F.lit(batches)))
+            .groupBy("batch").applyInArrow(_sift(percent), "a long, b long").distinct())
+
+
 def ngram_jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of word n-grams have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -188,11 +249,10 @@ def ngram_jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     known = texts.mapInArrow(_summaries(width), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                                                "n_shingles long, node long").checkpoint()
+                                                "n_shingles long, node long, sketch binary").checkpoint()
     fragments = texts.mapInArrow(_fragment_keys(width, percent), "fragment long, node long")
-    least = F.min("node").over(Window.partitionBy("fragment"))
-    shared = fragments.select(F.col("node").alias("a"), least.alias("b")).where("a != b").distinct()
-    candidates = connected_components(shared)
+    sketches = known.where("node is not null").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    candidates = connected_components(_candidates(fragments, sketches, percent))
 
     nodes = known.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"),
                                                                F.count(F.lit(1)).alias("copies"))
@@ -202,12 +262,7 @@ def ngram_jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
                       "blocks"))
     sets = texts.join(chosen, "doc_id").dropDuplicates(["node"]).mapInArrow(
         _with_sets(width), "node long, copies long, candidates long, blocks int, grams binary")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    meetings = (sets.withColumn("block", block)
-                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .select("node", "copies", "candidates", "grams", "block", F.least("block", "other").alias("low"),
-                        F.greatest("block", "other").alias("high")))
-    links = (meetings.groupBy("candidates", "low", "high")
+    links = (_meetings(sets).groupBy("candidates", "low", "high")
              .applyInArrow(_links(percent), "node long, root long, links long").checkpoint())
 
     joined = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
