@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share of all edges. Each round is checkpointed in the shared folder.
     """
     checkpoint_root(edges.sparkSession)
-    now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
     state = None
     while True:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
