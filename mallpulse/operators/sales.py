@@ -93,15 +93,15 @@ def shop_hourly_visits(orders: DataFrame, beg, end) -> DataFrame:
     )
 
 
-def approx_daily_payers(orders: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct payers per shop and day with a HyperLogLog++ sketch.
+def approx_daily_payers(orders: DataFrame, lg_registers: int = 12) -> DataFrame:
+    """Approximate distinct payers per shop and day with a HyperLogLog sketch.
 
-    Order counts stay exact; only the distinct-customer count is estimated,
-    with relative standard deviation ``rsd`` (0.02 keeps about 95% of
-    estimates within 4% with a 4,096-register sketch per group).
+    Order counts stay exact; only the distinct-customer count is estimated. With
+    2**12 registers about 95% of estimates are within 4%. A sketch starts as a
+    short list and grows with its customers, so quiet shops shuffle little.
     """
     cur = current_orders(orders.select("order_no", "mid", "sid", "gid", "trade_date", "mtime"))
     return cur.groupBy(F.col("trade_date").alias("stat_date"), "mid", "sid").agg(
         F.count("order_no").alias("order_num"),
-        F.approx_count_distinct("gid", rsd).alias("pay_person_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("gid", lg_registers)).alias("pay_person_approx"),
     )
