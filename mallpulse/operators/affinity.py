@@ -98,9 +98,12 @@ def segments_of(category: Column, segments) -> Column:
     return F.concat(F.array(*whole).cast("array<int>"), member) if whole else member
 
 
-def customer_baskets(orders: DataFrame, segments=DEFAULT_SEGMENTS) -> DataFrame:
-    """One row per (mid, segment, gid): the distinct shops, ascending, and their number."""
-    tagged = orders.select("mid", "gid", "sid", F.explode(segments_of(F.col("prm_category_1"), segments))
+def customer_baskets(orders: DataFrame, segments=DEFAULT_SEGMENTS, excluded_shops=()) -> DataFrame:
+    """One row per (mid, segment, gid): the distinct shops, ascending, and their number.
+
+    Purchases at ``excluded_shops`` (ids, such as car parks or service desks) don't count.
+    """
+    tagged = orders.where(~F.col("sid").isin(*excluded_shops)).select("mid", "gid", "sid", F.explode(segments_of(F.col("prm_category_1"), segments))
                            .alias("segment"))
     return (
         tagged.groupBy("mid", "segment", "gid")

@@ -184,12 +184,12 @@ def visit_summary(visit_rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def shop_value_metrics(profile: DataFrame, shops: DataFrame, daily: DataFrame, visits_by_shop: DataFrame,
-                       rent_once: bool = False) -> DataFrame:
+                       rent_once: bool = False, excluded_shops=()) -> DataFrame:
     """Thirteen metrics per online shop and active contract, over all history.
 
     ``visits_by_shop`` is ``visit_summary``. ``rent_efficiency`` multiplies
     rent by the shop's number of daily rows, as the nightly job always has;
-    ``rent_once=True`` uses the rent once.
+    ``rent_once=True`` uses the rent once. ``excluded_shops`` (ids) get no row.
     """
     day_totals = daily.groupBy("mid", "sid").agg(
         F.sum("sales_amount").alias("s_sales"), F.sum("pay_person").alias("s_payers"),
@@ -198,7 +198,7 @@ def shop_value_metrics(profile: DataFrame, shops: DataFrame, daily: DataFrame, v
     )
     online = shops.where(F.col("is_online")).select("sid")
     base = (
-        profile.where(F.col("area").isNotNull())
+        profile.where(F.col("area").isNotNull() & ~F.col("sid").isin(*excluded_shops))
         .join(online, "sid", "left_semi")
         .join(day_totals, ["mid", "sid"], "left")
         .join(visits_by_shop, ["mid", "sid"], "left")

@@ -86,8 +86,9 @@ FROM e JOIN g USING (mid, segment) LEFT JOIN shops a ON a.sid = e.from_sid LEFT
 WHERE g.n >= 10 AND len(list_distinct(g.edges)) = 11"""
 
 
-def _baskets(spark: SparkSession, base_dir: str, as_of: str, segments) -> DataFrame:
-    return affinity.customer_baskets(affinity.basket_orders(Tables(spark, base_dir).shop_orders, as_of), segments)
+def _baskets(spark: SparkSession, base_dir: str, as_of: str, segments, excluded_shops=()) -> DataFrame:
+    return affinity.customer_baskets(affinity.basket_orders(Tables(spark, base_dir).shop_orders, as_of), segments,
+                                     excluded_shops)
 
 
 def _stored_baskets(spark: SparkSession, base_dir: str, as_of: str, segments) -> DataFrame:
@@ -102,8 +103,8 @@ def _stored_baskets(spark: SparkSession, base_dir: str, as_of: str, segments) ->
 
 
 def customer_baskets(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
-                     segments=affinity.DEFAULT_SEGMENTS) -> DataFrame:
-    return _baskets(spark, base_dir, as_of, segments)
+                     segments=affinity.DEFAULT_SEGMENTS, excluded_shops=()) -> DataFrame:
+    return _baskets(spark, base_dir, as_of, segments, excluded_shops)
 
 
 def frequent_shop_sets(spark: SparkSession, base_dir: str, as_of: str = AS_OF,

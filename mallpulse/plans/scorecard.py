@@ -168,7 +168,7 @@ def shop_tier_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     return scorecard.shop_tier_spend(scorecard.visits(t.shop_orders), t.members)
 
 
-def shop_value_metrics(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+def shop_value_metrics(spark: SparkSession, base_dir: str, as_of: str = AS_OF, excluded_shops=()) -> DataFrame:
     """Metrics from one reduction of the order feed, shared by the daily table and the visits.
 
     The reduction is checkpointed: its two consumers (daily figures and
@@ -182,7 +182,7 @@ def shop_value_metrics(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -
     daily = sales.daily_stats_from_flagged(cur, t.shops)
     return scorecard.shop_value_metrics(
         scorecard.shop_contract_profile(t.shops, t.shop_contracts, t.shop_feedback, as_of),
-        t.shops, daily, scorecard.visit_summary(visit_rows, t.members),
+        t.shops, daily, scorecard.visit_summary(visit_rows, t.members), excluded_shops=excluded_shops,
     )
 
 

@@ -9,6 +9,15 @@ def test_baskets(spark, sf001):
     assert_same(plans.customer_baskets(spark, sf001), duck(plans.CUSTOMER_BASKETS_SQL, sf001))
 
 
+def test_excluded_shops_leave_the_baskets(spark, sf0001):
+    found = plans.customer_baskets(spark, sf0001)
+    shop = found.select(F.explode("shops").alias("sid")).first().sid
+    left = plans.customer_baskets(spark, sf0001, excluded_shops=[shop])
+    want = (found.withColumn("shops", F.array_remove("shops", shop)).withColumn("n_shops", F.size("shops"))
+            .where("n_shops > 0"))
+    assert sorted(left.collect()) == sorted(want.collect())
+
+
 def test_frequent_sets(spark, sf001):
     assert_same(plans.frequent_shop_sets(spark, sf001), duck(plans.FREQUENT_SHOP_SETS_SQL, sf001))
 

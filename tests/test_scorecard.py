@@ -54,6 +54,13 @@ def test_value_metrics_matches_sql(spark, sf001):
     assert_same(scorecard.shop_value_metrics(spark, sf001), duck(scorecard.SHOP_VALUE_METRICS_SQL, sf001))
 
 
+def test_excluded_shops_get_no_metrics(spark, sf0001):
+    found = {r.sid for r in scorecard.shop_value_metrics(spark, sf0001).collect()}
+    shop = min(found)
+    left = {r.sid for r in scorecard.shop_value_metrics(spark, sf0001, excluded_shops=[shop]).collect()}
+    assert left == found - {shop}
+
+
 def test_scorecard_matches_sql(spark, sf001):
     assert_same(scorecard.shop_scorecard(spark, sf001), duck(scorecard.SHOP_SCORECARD_SQL, sf001))
 
