@@ -1,20 +1,16 @@
-"""Language-model scores from a probabilistic suffix tree.
+"""Language-model scores from a probabilistic suffix tree over the bytes of words.
 
-The tree's symbols are the bytes of words. It learns from each kind of word once,
-so it knows how new words are spelt, and its chances smooth the word counts. A context (the last bytes of the word so far,
-of any length up to a limit) becomes a state only if it is common enough and its
-next-byte distribution diverges from that of the next shorter state. Each byte
-is scored by the longest state that ends the word so far.
-
-A text's score is the sum over its words, and a word's score does not depend on
-the text. So words are counted and scored once each, and the results go back to
-the texts by way of the slices of the corpus that hold the word.
+A context (the last bytes of the word so far) becomes a state only if it is
+common enough and the bytes after it differ clearly from those after the next
+shorter state. The tree learns from each kind of word once, and its chances
+smooth the word counts. It stays in tables: counts are aggregated, and chances
+are joined to the contexts that need them.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,55 +19,72 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallpulse.llm.words import Words, slices
+from mallpulse.llm.words import U64, Words, mix, slices
 from mallpulse.session import checkpoint_root
 
 FOLDS, HELD_OUT = 7, 2
-LONGEST = 6
-#: Least share of all training bytes that follow a context: bounds the tree to LONGEST / MIN_SHARE states.
-MIN_SHARE = 2e-5
+#: Most words before a token, and most bytes within a word, that a context holds.
+WORDS_BACK, BYTES_BACK = 0, 6
+#: Least number of training tokens that follow a context for it to become a state.
+LEAST = 4
 #: Least gain in log-likelihood (nats, over all its occurrences) for a context to become a state.
 DIVERGENCE = 6.0
 PRIOR = 5.0
-END = 256
-_START = b" "
+END, START = 256, 32
+_END_OF_TEXT, _START_OF_TEXT = U64(0x8F1BBCDCBFA53E0B), U64(0x5BE0CD19137E2179)
+_STEP = U64(0xD6E8FEB86659FD93)
+GROUPS = 256
 
 
 def _held_out(doc_id: int | None) -> bool:
     return zlib.crc32(str("" if doc_id is None else doc_id).encode()) % FOLDS == HELD_OUT
 
 
-def _by_word(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a slice in hash order: the words, their order, the first place of each kind, and their texts."""
-    words = Words(part.column("text"), lower=True)
-    order = np.argsort(words.hash, kind="stable")
-    sorted_hash = words.hash[order]
-    first = np.flatnonzero(np.concatenate([[True], sorted_hash[1:] != sorted_hash[:-1]])[:len(order)])
-    text = np.repeat(np.arange(part.num_rows, dtype=np.uint16), np.diff(words.first))[order]
-    return words, order, first, text
+def _learnt(part: pa.RecordBatch) -> np.ndarray:
+    return np.array([not _held_out(i) for i in part.column("doc_id").to_pylist()])
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Kinds of words in a slice, with their spelling and how often training texts hold them."""
     for part in slices(batches, "text"):
-        words, order, first, text = _by_word(part)
-        learnt = np.array([not _held_out(i) for i in part.column("doc_id").to_pylist()])
-        count = np.add.reduceat(learnt[text].astype(np.int64), first) if len(first) else first
-        raw, places = words.data.tobytes().lower(), order[first]
+        words = Words(part.column("text"), lower=True)
+        kinds, places, kind = np.unique(words.hash, return_index=True, return_inverse=True)
+        count = np.bincount(kind, np.repeat(_learnt(part), np.diff(words.first)), len(kinds)).astype(np.int64)
+        raw = words.data.tobytes().lower()
         spelt = [raw[a:b] for a, b in zip(words.start[places].tolist(), words.end[places].tolist())]
-        yield pa.RecordBatch.from_arrays([pa.array(words.hash[places].astype(np.int64)), pa.array(spelt, pa.binary()),
-                                          pa.array(count, pa.int64())], ["word", "spelling", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(kinds.astype(np.int64)), pa.array(spelt, pa.binary()), pa.array(count)],
+                                         ["word", "spelling", "n"])
 
 
-def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each kind of word in a slice with the text of every occurrence."""
-    number = TaskContext.get().partitionId() << 32
-    for part in slices(batches, "text"):
-        words, order, first, text = _by_word(part)
-        ends = np.append(first, len(order)).astype(np.int32) * 2
-        texts = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(text.tobytes())])
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), number)), pa.array(words.hash[order[first]].astype(np.int64)),
-                                          texts], ["slice", "word", "texts"])
-        number += 1
+def _tokens(part: pa.RecordBatch, back: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The text of each token, a hash of its last ``back`` words, and of each token after its last 0 to ``back`` words."""
+    words = Words(part.column("text"), lower=True)
+    token = np.insert(words.hash, words.first[1:], _END_OF_TEXT)
+    text = np.repeat(np.arange(part.num_rows), np.diff(words.first) + 1)
+    place = np.arange(len(token)) - (words.first[:-1] + np.arange(part.num_rows))[text]
+    context, grams = np.zeros(len(token), U64), [token]
+    for k in range(1, back + 1):
+        before = np.where(place >= k, np.roll(token, k), _START_OF_TEXT)
+        context = mix(context * _STEP + before)
+        grams.append(mix(context * _STEP + token + U64(k)))
+    return text, context, grams
+
+
+def _postings(back: int):
+    """One row for each token and context in a slice with the text of every occurrence."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for part in slices(batches, "text"):
+            text, _, grams = _tokens(part, back)
+            order = np.argsort(grams[back], kind="stable")
+            gram, text = grams[back][order], text[order].astype(np.uint16)
+            first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
+            ends = np.append(first, len(order)).astype(np.int32) * 2
+            texts = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(text.tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), number)), pa.array(gram[first].astype(np.int64)), texts],
+                                             ["slice", "gram", "texts"])
+            number += 1
+    return run
 
 
 def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,60 +95,70 @@ def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number += 1
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each byte, or the word's end, follows each context, over distinct words."""
+def _bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every byte of a word, and its end, with the bytes before it packed into one number, the last one lowest."""
     for part in batches:
-        found: Counter = Counter()
-        for spelling in part.column("spelling").to_pylist():
-            word = _START + spelling
-            for i, symbol in enumerate([*spelling, END], 1):
-                for k in range(min(i, LONGEST) + 1):
-                    found[word[i - k:i], symbol] += 1
+        spelt = part.column("spelling").to_pylist()
+        size = np.array([len(s) + 2 for s in spelt], np.int64)
+        # Each word is a start, its bytes and an end; the start is a space, which no word holds.
+        symbol = np.frombuffer(b"".join(b" " + s + b" " for s in spelt), np.uint8).astype(np.int64)
+        word = np.repeat(np.arange(len(spelt)), size)
+        place = np.arange(len(symbol)) - (np.cumsum(size) - size)[word]
+        context = np.zeros(len(symbol), np.int64)
+        for k in range(1, BYTES_BACK + 1):
+            context |= np.where(place >= k, np.roll(symbol, k), 0) << (8 * (k - 1))
+        symbol[np.cumsum(size) - 1] = END
+        rows = np.flatnonzero(place)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([c for c, _ in found], pa.binary()), pa.array([s for _, s in found], pa.int32()),
-             pa.array(list(found.values()), pa.int64())], ["context", "symbol", "n"])
-
-
-class SuffixTree:
-    """States by context, each with the log10 chance of every next symbol."""
-
-    def __init__(self, counts: dict[bytes, dict[int, int]]):
-        uniform = np.full(END + 1, 1 / (END + 1))
-        chances: dict[bytes, np.ndarray] = {}
-        for context in sorted(counts, key=len):
-            n = np.zeros(END + 1)
-            n[list(counts[context])] = list(counts[context].values())
-            shorter = next((chances[context[k:]] for k in range(1, len(context) + 1) if context[k:] in chances), uniform)
-            smooth = (n + PRIOR * shorter) / (n.sum() + PRIOR)
-            if not context or (n * np.log(smooth / shorter)).sum() >= DIVERGENCE:
-                chances[context] = smooth
-        self.states = {c: np.log10(p).tolist() for c, p in (chances or {b"": uniform}).items()}
-
-    def score(self, spelling: bytes) -> float:
-        word, states, total = _START + spelling, self.states, 0.0
-        for i, symbol in enumerate([*spelling, END], 1):
-            for start in range(max(0, i - LONGEST), i + 1):
-                state = states.get(word[start:i])
-                if state is not None:
-                    total += state[symbol]
-                    break
-        return total
-
-
-def fit(words: DataFrame) -> SuffixTree:
-    """Grow the tree from the words that training texts hold, ``n > 0``. Only contexts that can become states reach the driver."""
-    follows = words.where("n > 0").select("spelling").mapInArrow(_contexts, "context binary, symbol int, n long") \
-        .groupBy("context", "symbol").agg(F.sum("n").alias("n"))
-    total = follows.where(F.octet_length("context") == 0).agg(F.sum("n")).first()[0] or 0
-    common = follows.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= MIN_SHARE * total).select("context")
-    counts: dict[bytes, dict[int, int]] = {}
-    for row in follows.join(common, "context").toLocalIterator():
-        counts.setdefault(bytes(row.context), {})[row.symbol] = row.n
-    return SuffixTree(counts)
+            [part.column("word").take(pa.array(word[rows])), pa.array(context[rows]), pa.array(symbol[rows].astype(np.int32)),
+             pa.array((part.column("n").to_numpy() > 0)[word[rows]].astype(np.int64))], ["word", "context", "symbol", "n"])
+
+
+def byte_chances(context: np.ndarray, symbol: np.ndarray, n: np.ndarray, chance: np.ndarray, sizes: range) -> np.ndarray:
+    """Chance of each symbol by the longest state among the last ``sizes`` bytes of its context.
+
+    ``chance`` is what shorter states give. All rows whose contexts share their
+    last ``sizes[0]`` bytes must be there.
+    """
+    chance, length = chance.copy(), np.full(len(context), BYTES_BACK)
+    for k in range(BYTES_BACK, 0, -1):
+        length[(context >> (8 * (k - 1))) & 255 == START] = k
+    for k in sizes:
+        rows = np.flatnonzero(length >= k)
+        pairs, first, pair = np.unique((context[rows] & ((1 << 8 * k) - 1)) << 9 | symbol[rows], return_index=True, return_inverse=True)
+        _, state = np.unique(pairs >> 9, return_inverse=True)
+        often, shorter = np.bincount(pair, n[rows], len(pairs)), chance[rows[first]]
+        total = np.bincount(state, often)
+        smooth = (often + PRIOR * shorter) / (total[state] + PRIOR)
+        gain = np.bincount(state, often * np.log(smooth / shorter))
+        stands = (total >= LEAST) & (gain >= DIVERGENCE) if k else total >= 0
+        chance[rows] = np.where(stands[state], smooth, shorter)[pair]
+    return chance
+
+
+def spelling_scores(words: DataFrame) -> DataFrame:
+    """``word, spelt``: log10 chance of each word's bytes and end, learnt from the words with ``n > 0``, each once."""
+    places = words.mapInArrow(_bytes, "word long, context long, symbol int, n long")
+    counts = places.groupBy("context", "symbol").agg(F.sum("n").alias("n")).checkpoint()
+    # One row at most for every pair of bytes, whatever the size of the corpus.
+    last = counts.groupBy(F.col("context").bitwiseAND(255).alias("context"), "symbol").agg(F.sum("n").alias("n")).toArrow()
+    grid = np.zeros((256, END + 1))
+    grid[last["context"].to_numpy(), last["symbol"].to_numpy()] = last["n"].to_numpy()
+    before, after = np.divmod(np.arange(grid.size), END + 1)
+    known = byte_chances(before, after, grid.ravel(), np.full(grid.size, 1 / (END + 1)), range(2)).reshape(grid.shape)
+
+    def longer(group: pa.Table) -> pa.Table:
+        context, symbol, n = (group[c].to_numpy() for c in ("context", "symbol", "n"))
+        chance = byte_chances(context, symbol, n, known[context & 255, symbol], range(2, BYTES_BACK + 1))
+        return pa.table({"context": context, "symbol": symbol, "chance": np.log10(chance)})
+
+    ending = F.pmod(F.xxhash64(F.col("context").bitwiseAND(65535)), F.lit(GROUPS))
+    chances = counts.groupBy(ending).applyInArrow(longer, "context long, symbol int, chance double")
+    return places.drop("n").join(chances, ["context", "symbol"]).groupBy("word").agg(F.sum("chance").alias("spelt"))
 
 
 def _sum_up(group: pa.Table) -> pa.Table:
-    """Per text of one slice: words, known words, and both sums of log10 chances."""
+    """Per text of one slice: tokens, known tokens, and both sums of log10 chances."""
     texts = group["texts"].combine_chunks()
     size = np.array([len(t) // 2 for t in texts.to_pylist()])
     text = np.frombuffer(b"".join(texts.to_pylist()), np.uint16)
@@ -154,7 +177,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
     ``base_score`` (add-one word frequencies) and ``score``, both log10 chances of
     the text. NULL and blank texts are an end alone. Without training texts every
-    byte is equally likely.
+    byte is equally likely. Equality of words and contexts is that of 64-bit hashes.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -164,35 +187,24 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ends = texts.where(~fold).count()
     seen = words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1)), F.count(F.when(F.col("n") == 1, 1))).first()
     total, kinds, once = (seen[0] or 0) + ends, seen[1] + (ends > 0), seen[2]
-    tree = fit(words)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            found = [tree.score(s) for s in part.column("spelling").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("word"), part.column("n"), pa.array(found, pa.float64())],
-                                             ["word", "n", "score"])
-
-    def base(n):
-        return F.log10((n + 1) / F.lit(float(total + kinds + 1)))
 
     # A text ends after about as many words as training texts have; any other token is a word.
     last = (ends + 1) / (total + 2)
     # A word's own count, smoothed by its spelling; words seen once tell how often a new one comes.
     new = float(max(1, once))
-    chance = (F.col("n") + new * F.pow(F.lit(10.0), "score")) / (total - ends + new)
-    rare = F.col("score") + F.log10(F.lit(new / (total - ends + new)))
-    score = F.when(F.col("n") > 0, F.log10(chance)).otherwise(rare) + F.log10(F.lit(1 - last))
-    table = words.mapInArrow(scored, "word long, n long, score double").select(
-        "word", "n", base(F.col("n")).alias("base"), score.alias("score"))
-    found = (texts.mapInArrow(_postings, "slice long, word long, texts binary").join(table, "word")
-             .select("slice", "texts", "n", "base", "score").groupBy("slice")
+    chance = F.log10((F.col("n") + new * F.pow(F.lit(10.0), "spelt")) / (total - ends + new))
+    rare = F.col("spelt") + math.log10(new / (total - ends + new))
+    score = F.when(F.col("n") > 0, chance).otherwise(rare) + math.log10(1 - last)
+    end = docs.sparkSession.range(1).select(F.lit(int(_END_OF_TEXT.astype(np.int64))).alias("gram"), F.lit(ends).cast("long").alias("seen"),
+                                            F.lit(math.log10(last)).alias("score"))
+    table = words.join(spelling_scores(words), "word").select(F.col("word").alias("gram"), F.col("n").alias("seen"), score.alias("score")).unionByName(end)
+    base = F.log10((F.col("seen") + 1) / F.lit(float(total + kinds + 1)))
+    found = (texts.mapInArrow(_postings(WORDS_BACK), "slice long, gram long, texts binary").join(table, "gram")
+             .select("slice", "texts", F.col("seen").alias("n"), base.alias("base"), "score").groupBy("slice")
              .applyInArrow(_sum_up, "slice long, text long, words long, known long, base double, score double"))
-    none = F.lit(0)
-    return texts.mapInArrow(_ids, "slice long, text long, doc_id long").join(found, ["slice", "text"], "left").select(
-        "doc_id", fold.alias("held_out"), (F.coalesce("words", none) + 1).alias("n_tokens"),
-        (F.coalesce("known", none) + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.coalesce("base", none) + base(F.lit(ends))).alias("base_score"),
-        (F.coalesce("score", none) + F.log10(F.lit(last))).alias("score"))
+    return texts.mapInArrow(_ids, "slice long, text long, doc_id long").join(found, ["slice", "text"]).select(
+        "doc_id", fold.alias("held_out"), F.col("words").alias("n_tokens"), F.col("known").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")
 
 
 def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:

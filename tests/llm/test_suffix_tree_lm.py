@@ -3,9 +3,10 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from mallpulse.llm.suffix_tree_lm import END, SuffixTree, score_texts
+from mallpulse.llm.suffix_tree_lm import END, byte_chances, score_texts
 
 
 def tokens(text):
@@ -40,10 +41,27 @@ def test_held_out_texts_score_higher_than_their_words_spelt_backwards(spark, sf0
 
 
 def test_states_are_distributions_and_common_contexts_matter():
-    tree = SuffixTree({b"": {97: 500, 98: 500, END: 500}, b"a": {98: 500}, b"b": {97: 166, 98: 167, END: 167}})
-    assert set(tree.states) == {b"", b"a"}
-    assert all(sum(10 ** x for x in p) == pytest.approx(1) for p in tree.states.values())
-    assert tree.score(b"ab") > tree.score(b"ba")
+    # After "a" always "b"; after "b" each of the three alike, as without a context.
+    counts = {(97, 98): 500, (98, 97): 166, (98, 98): 167, (98, END): 167, (99, 97): 500, (99, END): 500}
+    before, after = np.divmod(np.arange(256 * (END + 1)), END + 1)
+    n = np.array([counts.get(x, 0) for x in zip(before.tolist(), after.tolist())])
+    start = np.full(len(n), 1 / (END + 1))
+    none, one = (byte_chances(before, after, n, start, range(k)).reshape(256, END + 1) for k in (1, 2))
+    assert none.sum(axis=1) == pytest.approx(1) and one.sum(axis=1) == pytest.approx(1)
+    assert set(np.flatnonzero((none != one).any(axis=1))) == {97, 99}
+    assert one[97, 98] > 0.95
+
+
+def test_rare_contexts_count_however_large_the_corpus(spark):
+    # Made-up words: "q" is always followed by "zx" in 40 of 300,000 kinds of words.
+    rng = np.random.default_rng(5)
+    common = ["".join(w) for w in rng.choice(list("abcdefgh"), (300_000, 8))]
+    texts = [" ".join(common), " ".join(f"{w[:3]}qzx{w[3:6]}" for w in common[:40])]
+    free = [i for i in range(99) if zlib.crc32(str(i).encode()) % 7 != 2][:2]
+    held = [i for i in range(99) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    rows = [*zip(free, texts), (held[0], "hhhqzxhh"), (held[1], "hhhqxzhh")]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[held[0]] > got[held[1]] + 2
 
 
 def test_tables_without_rows_or_training_texts(rows):
