@@ -1,10 +1,15 @@
-"""Language-model scores from a probabilistic suffix tree over the bytes of words.
-
-A context (the last bytes of the word so far) becomes a state only if it is
-common enough and the bytes after it differ clearly from those after the next
-shorter state. The tree learns from each kind of word once, and its chances
-smooth the word counts. It stays in tables: counts are aggregated, and chances
-are joined to the contexts that need them.
+"""Language-model scores from a probabilistic suffix tree over words.
+
+A context (the last words before a token, of any number up to a limit) becomes a
+state only if it is common enough and the words after it differ clearly from
+those after the next shorter state. Each token is scored by the longest state
+that ends the text so far. Below the words, a second tree over their bytes
+learns from each kind of word once, so it knows how new words are spelt, and its
+chances smooth the word counts.
+
+Both trees stay in tables: counts are aggregated, and chances are joined to the
+contexts that need them. Results go back to the texts by way of the slices of
+the corpus that hold the context.
 """
 
 from __future__ import annotations
@@ -23,8 +28,8 @@ from mallpulse.llm.words import U64, Words, mix, slices
 from mallpulse.session import checkpoint_root
 
 FOLDS, HELD_OUT = 7, 2
-#: Most words before a token, and most bytes within a word, that a context holds.
-WORDS_BACK, BYTES_BACK = 0, 6
+#: Most words, and most bytes within a word, that a context holds.
+WORDS_BACK, BYTES_BACK = 2, 6
 #: Least number of training tokens that follow a context for it to become a state.
 LEAST = 4
 #: Least gain in log-likelihood (nats, over all its occurrences) for a context to become a state.
@@ -70,6 +75,19 @@ def _tokens(part: pa.RecordBatch, back: int) -> tuple[np.ndarray, np.ndarray, li
     return text, context, grams
 
 
+def _followers(back: int):
+    """How often training texts hold each token after its last ``back`` words; 0 if only others do."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            text, context, grams = _tokens(part, back)
+            kinds, places, kind = np.unique(grams[back], return_index=True, return_inverse=True)
+            count = np.bincount(kind, _learnt(part)[text], len(kinds)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(x.astype(np.int64)) for x in (kinds, context[places], grams[back - 1][places])), pa.array(count)],
+                ["gram", "context", "shorter", "n"])
+    return run
+
+
 def _postings(back: int):
     """One row for each token and context in a slice with the text of every occurrence."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,6 +175,25 @@ def spelling_scores(words: DataFrame) -> DataFrame:
     return places.drop("n").join(chances, ["context", "symbol"]).groupBy("word").agg(F.sum("chance").alias("spelt"))
 
 
+def lengthen(followers: DataFrame, shorter: DataFrame) -> DataFrame:
+    """``gram, seen, score``: chances after contexts of one more word.
+
+    ``followers`` has ``gram, context, shorter, n``; ``shorter`` has the log10
+    chances after contexts without their first word. A context becomes a state if
+    the gain in log-likelihood exceeds the number of different followers it has
+    to learn by ``DIVERGENCE``. That number is also the weight of the shorter context.
+    """
+    rows = followers.join(shorter.withColumnRenamed("gram", "shorter"), "shorter").select("gram", "context", "n", "seen", "score").checkpoint()
+    n, held = F.col("n"), F.col("held")
+    states = (rows.where("n > 0").groupBy("context")
+              .agg(F.sum("n").alias("held"), F.count(F.lit(1)).alias("kinds"), F.sum(n * (F.log(n) - F.col("score") * math.log(10))).alias("gain"))
+              .where((held >= LEAST) & (F.col("gain") - held * F.log(held) >= F.col("kinds") + DIVERGENCE)).drop("gain"))
+    # A new word's chance may be too small for anything but its logarithm.
+    mixed = F.when(n > 0, F.log10(n + F.col("kinds") * F.pow(F.lit(10.0), "score"))).otherwise(F.log10("kinds") + F.col("score"))
+    return rows.join(states, "context", "left").select(
+        "gram", "seen", F.coalesce(mixed - F.log10(held + F.col("kinds")), "score").alias("score"))
+
+
 def _sum_up(group: pa.Table) -> pa.Table:
     """Per text of one slice: tokens, known tokens, and both sums of log10 chances."""
     texts = group["texts"].combine_chunks()
@@ -198,6 +235,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     end = docs.sparkSession.range(1).select(F.lit(int(_END_OF_TEXT.astype(np.int64))).alias("gram"), F.lit(ends).cast("long").alias("seen"),
                                             F.lit(math.log10(last)).alias("score"))
     table = words.join(spelling_scores(words), "word").select(F.col("word").alias("gram"), F.col("n").alias("seen"), score.alias("score")).unionByName(end)
+    for back in range(1, WORDS_BACK + 1):
+        followers = texts.mapInArrow(_followers(back), "gram long, context long, shorter long, n long").groupBy("gram").agg(
+            F.any_value("context").alias("context"), F.any_value("shorter").alias("shorter"), F.sum("n").alias("n"))
+        table = lengthen(followers, table)
+
     base = F.log10((F.col("seen") + 1) / F.lit(float(total + kinds + 1)))
     found = (texts.mapInArrow(_postings(WORDS_BACK), "slice long, gram long, texts binary").join(table, "gram")
              .select("slice", "texts", F.col("seen").alias("n"), base.alias("base"), "score").groupBy("slice")

@@ -52,6 +52,16 @@ def test_states_are_distributions_and_common_contexts_matter():
     assert one[97, 98] > 0.95
 
 
+def test_order_of_words_matters_in_held_out_texts(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").where("text is not null").collect()
+    held = [r for r in docs if zlib.crc32(str(r.doc_id).encode()) % 7 == 2 and len(set(r.text.split())) > 20]
+    free = (i for i in range(10 ** 6, 10 ** 7) if zlib.crc32(str(i).encode()) % 7 == 2)
+    turned = {next(free): r for r in held}
+    rows = [*docs, *((i, " ".join(r.text.split()[::-1])) for i, r in turned.items())]
+    scores = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(turned) > 50 and sum(scores[r.doc_id] > scores[i] for i, r in turned.items()) > 0.9 * len(turned)
+
+
 def test_rare_contexts_count_however_large_the_corpus(spark):
     # Made-up words: "q" is always followed by "zx" in 40 of 300,000 kinds of words.
     rng = np.random.default_rng(5)
