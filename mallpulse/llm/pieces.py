@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,14 +124,16 @@ def _encode(vocabulary: Vocabulary, carry: tuple[str, ...]):
 
 def _decode(vocabulary: Vocabulary, carry: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        output = vocabulary.output
+        output = pa.array(vocabulary.output, pa.large_binary())
         for part in batches:
             lists = part.column("pieces")
-            texts = []
-            for i in range(part.num_rows):
-                pieces = lists[i].values
-                raw = b"".join(map(output.__getitem__, pieces.to_numpy().tolist())) if pieces is not None else b""
-                texts.append(raw.decode("utf-8", "replace").replace(MARK, " ")[1:])
+            spelt = output.take(lists.flatten())
+            _, starts, data = spelt.buffers()
+            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+            ends = np.frombuffer(starts, np.int64)[np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])].tolist() if len(spelt) \
+                else [0] * (part.num_rows + 1)
+            raw = memoryview(data or b"")
+            texts = [str(raw[a:b], "utf-8", "replace").replace(MARK, " ")[1:] for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in carry), pa.array(texts, pa.string())],
                                              [*carry, "text"])
     return run
@@ -160,7 +163,16 @@ def decode(encoded: DataFrame, model: str, carry: tuple[str, ...] = ("doc_id",))
     return encoded.select(*carry, "pieces").mapInArrow(_decode(Vocabulary(model), carry), _schema(encoded, carry) + "text string")
 
 
+def round_trip(docs: DataFrame, model: str, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``encode`` and ``decode`` in one pass: the columns in ``carry``, ``pieces``, and the ``text`` that they spell."""
+    vocabulary = Vocabulary(model)
+    there, back = _encode(vocabulary, carry), _decode(vocabulary, (*carry, "pieces"))
+    return docs.select(*carry, "text").mapInArrow(lambda batches: back(there(batches)),
+                                                  _schema(docs, carry) + "pieces array<int>, text string")
+
+
 def corpus_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole corpus as piece ids."""
-    found = encode(spark.read.parquet(f"{folder}/documents.parquet"), model_path())
-    return found.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+    """The whole corpus as piece ids, with a hash of each text decoded from them."""
+    found = round_trip(spark.read.parquet(f"{folder}/documents.parquet"), model_path())
+    return found.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
+                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
