@@ -22,10 +22,10 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the least id of each group of near copies: five-word runs with a similarity of 0.8 or more.
 
-    Documents without an id stay; rows that repeat an id stand or fall together.
+    Documents without an id stay.
     """
-    copies = ngram_join.ngram_jaccard_join(docs).where("doc_id != component_id").select("doc_id")
-    return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti")
+    copies = ngram_join.ngram_jaccard_join(docs, keyed=True).where("doc_id != component_id").select("row")
+    return docs.select(*COLUMNS, ngram_join.row_key().alias("row")).join(copies, "row", "left_anti").select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mallpulse.llm.components import connected_components
@@ -110,8 +110,8 @@ def _summaries(width: int):
                 ids.append(_identity(grams) if len(grams) else None)
                 sketches.append(_sketch(grams) if len(grams) else None)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "node", "sketch"])
+                [part.column("doc_id"), part.column("row"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())],
+                ["doc_id", "row", "n_shingles", "node", "sketch"])
     return run
 
 
@@ -232,13 +232,20 @@ def _candidates(fragments: DataFrame, sketches: DataFrame, percent: int) -> Data
             .groupBy("batch").applyInArrow(_sift(percent), "a long, b long").distinct())
 
 
-def ngram_jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def row_key() -> Column:
+    """Tells rows apart by their id and text, so also where ids are missing or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
+def ngram_jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, keyed: bool = False) -> DataFrame:
     """Link documents whose sets of word n-grams have a Jaccard similarity of ``percent`` / 100 or more.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Words are
     compared with A-Z lower-cased. Returns one row per input row: ``doc_id``,
     ``n_shingles``, ``component_id`` (the least ``doc_id`` reachable over links)
-    and ``n_links`` (documents linked with this one).
+    and ``n_links`` (documents linked with this one); also ``row``, its ``row_key``,
+    if ``keyed``. Ids may be missing or repeated: rows are linked by their texts,
+    and ``component_id`` is NULL where no document within reach has an id.
 
     A text with fewer than ``width`` words is one n-gram; a NULL, empty or blank
     text has none and is linked with nothing. Equal sets are compared once and
@@ -247,20 +254,20 @@ def ngram_jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     group becomes a row. Equality of sets and n-grams is that of 64-bit hashes.
     """
     checkpoint_root(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", row_key().alias("row"))
     known = texts.mapInArrow(_summaries(width), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                                                "n_shingles long, node long, sketch binary").checkpoint()
+                                                "row long, n_shingles long, node long, sketch binary").checkpoint()
     fragments = texts.mapInArrow(_fragment_keys(width, percent), "fragment long, node long")
     sketches = known.where("node is not null").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
     candidates = connected_components(_candidates(fragments, sketches, percent))
 
-    nodes = known.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"),
+    nodes = known.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("row").alias("row"),
                                                                F.count(F.lit(1)).alias("copies"))
     sizes = candidates.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     chosen = (candidates.join(sizes, "component").join(nodes, "node")
-              .select(F.col("first_id").alias("doc_id"), "node", "copies", F.col("component").alias("candidates"),
+              .select("row", "node", "copies", F.col("component").alias("candidates"),
                       "blocks"))
-    sets = texts.join(chosen, "doc_id").dropDuplicates(["node"]).mapInArrow(
+    sets = texts.join(chosen, "row").dropDuplicates(["node"]).mapInArrow(
         _with_sets(width), "node long, copies long, candidates long, blocks int, grams binary")
     links = (_meetings(sets).groupBy("candidates", "low", "high")
              .applyInArrow(_links(percent), "node long, root long, links long").checkpoint())
@@ -275,7 +282,7 @@ def ngram_jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         "node", "component_id", (F.col("links") + F.col("copies") - 1).alias("n_links"))
     return known.join(classes, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), *(["row"] if keyed else []))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,3 +51,13 @@ def test_large_group_is_compared_in_blocks(rows):
     texts = [" ".join(base[:i % 60] + [f"x{i}"] + base[i % 60 + 1:]) for i in range(700)] + [" ".join(base)]
     got = ngram_jaccard_join(rows(texts), 3, 90).collect()
     assert sorted(map(tuple, got)) == brute_force(texts, 3, 90)
+
+
+def test_missing_and_repeated_ids(spark):
+    words = [[f"{c}{i}" for i in range(60)] for c in "abc"]
+    near = [" ".join([*w[:-1], "x"]) for w in words]
+    a, b, c = map(" ".join, words)
+    data = [(None, a), (None, near[0]), (5, b), (5, c), (6, near[1]), (7, near[2])]
+    got = ngram_jaccard_join(spark.createDataFrame(data, "doc_id long, text string"), 3, 90).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.n_links) for r in got) == [
+        (0, 0, 1), (0, 0, 1), (5, 5, 1), (5, 5, 1), (6, 5, 1), (7, 5, 1)]
