@@ -37,13 +37,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources come near their target weights.
-
-    Rows that repeat an id share the least number of copies that one of them gets.
-    """
-    copies = source_mix.mix_sources(docs).groupBy("doc_id").agg(F.min("copies").alias("copies")).where("copies > 0")
-    taken = docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
-    return taken.select(*(F.col(f"d.{c}") for c in COLUMNS), F.explode(F.sequence(F.lit(1), "copies"))).select(*COLUMNS)
+    """Repeat or leave out documents so that the sources come near their target weights."""
+    mixed = source_mix.mix_sources(docs, carry=COLUMNS).where("copies > 0")
+    return mixed.select("carried.*", F.explode(F.sequence(F.lit(1), "copies"))).select(*COLUMNS)
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -46,25 +46,29 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, repea
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MOST_REPEATS,
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, carry: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document, and when.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. Returns one row per input
     row: ``doc_id``, ``source``, ``size`` (words in the text; 0 for NULL or
     blank), ``source_size``, ``target`` (see ``source_targets``), ``copies`` (how
     often the mix holds the document, at most ``repeats``), ``taken`` (``size``
-    times ``copies``) and ``finish`` (virtual finish time of the first copy).
+    times ``copies``) and ``finish`` (virtual finish time of the first copy); also
+    ``carried``, a struct of the row's columns in ``carry``, if there are any.
 
     The order within a source is a hash of the id and ``seed``, so reruns agree;
-    rows that repeat an id are told apart by their size and share a place. A
+    rows that repeat an id share a place and are told apart by their text, and
+    rows without an id are placed by their text. A
     source is sent again from the start when it runs out. The mix ends where the
     next document in finish order would exceed the total budget. Documents
     without words are taken once and cost nothing. Running sums go through small
     buckets of hash order and of finish time, so no source is one task.
     """
     checkpoint_root(docs.sparkSession)
+    whole, carried = ([F.struct(*carry).alias("carried")], ["carried"]) if carry else ([], [])
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-                        .alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("place")).checkpoint()
+                        .alias("size"), place.alias("place"), F.xxhash64("text").alias("told"), *whole).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, repeats)
     buckets = max(1, sized.count() // ROWS_A_BUCKET)
@@ -78,10 +82,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
     starts = (filled.withColumn("start", F.coalesce(F.sum("held").over(earlier), F.lit(0))).alias("f")
               .join(targets.alias("t"), F.col("f.source").eqNullSafe(F.col("t.source")))
               .select("f.source", "bucket", "start", "source_size", "target"))
-    within = Window.partitionBy(*same).orderBy("place", "size", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*same).orderBy("place", "size", "doc_id", "told").rowsBetween(Window.unboundedPreceding, 0)
     sent = placed.withColumn("sent", F.sum("size").over(within)).alias("d").join(
         starts.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")) & (F.col("d.bucket") == F.col("s.bucket"))
-    ).select("d.doc_id", "d.source", "d.size", "d.place", "source_size", "target",
+    ).select("d.doc_id", "d.source", "d.size", "d.place", "source_size", "target", *carried,
              (F.col("sent") + F.col("start")).alias("sent"))
 
     # A copy is in the mix if it finishes by the time at which the budget, the sum of all targets, is spent.
@@ -89,7 +93,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
         F.least(F.lit(repeats), F.greatest(F.lit(0), F.floor((F.col("target") - F.col("sent")) / F.col("source_size")) + 1)))
     return sent.select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"),
                        (F.col("size") * copies).cast("long").alias("taken"),
-                       F.when(F.col("target") > 0, F.col("sent") / F.col("target")).otherwise(F.lit(0.0)).alias("finish"))
+                       F.when(F.col("target") > 0, F.col("sent") / F.col("target")).otherwise(F.lit(0.0)).alias("finish"), *carried)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

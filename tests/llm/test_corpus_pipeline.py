@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 
 
@@ -26,3 +28,14 @@ def test_empty_table(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf0001)
         assert docs.count() == 0
+
+
+def test_mix_takes_each_row_by_its_own_copies(spark):
+    # Made-up texts without an id, and others that share one; the mix leaves out some of each.
+    data = [(None if i % 2 else 7, f"w{i} " * 50, "en", "abc"[i % 3], 9) for i in range(120)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string, source string, n_chars long")
+    got = [r.text for r in corpus_pipeline.mix_by_weight(spark, docs, "").collect()]
+    for odd in (0, 1):
+        texts = {t for i, (_, t, *_) in enumerate(data) if i % 2 == odd}
+        assert 0 < len(texts & set(got)) < len(texts)
+    assert len(got) == pytest.approx(len(data), abs=3)
