@@ -65,24 +65,26 @@ def fingerprints(docs: DataFrame, width: int = 5, k: int = K) -> DataFrame:
     return sketched.select("doc_id", "sketch", distinct_count(F.col("sketch"), k).alias("n_shingles"))
 
 
-def successors(docs: DataFrame) -> DataFrame:
-    """``doc_id, next_id``: the next larger id, the largest followed by the least.
+def successors(rows: DataFrame) -> DataFrame:
+    """``row, next_row, copies``: the next of the different rows, the last followed by the first.
 
-    Ids are sorted over all executors. Within a sorted partition the next id is
-    the next row's; the last row takes the first id of the next partition that
-    has any, from a table with one row per partition.
+    ``rows`` has ``doc_id`` and ``row``, a hash of id and text. They are sorted by
+    id, missing ones last, then by hash, over all executors. Within a sorted
+    partition the next row is at hand; the last one takes the first of the next
+    partition that has any, from a table with one row per partition.
     """
-    checkpoint_root(docs.sparkSession)
+    checkpoint_root(rows.sparkSession)
     place = F.monotonically_increasing_id()
-    rows = docs.select("doc_id").distinct().sort("doc_id").select("doc_id", place.alias("place")).checkpoint()
+    rows = (rows.groupBy("doc_id", "row").agg(F.count(F.lit(1)).alias("copies")).sort(F.col("doc_id").asc_nulls_last(), "row")
+            .select("row", "copies", place.alias("place")).checkpoint())
     rows = rows.withColumn("part", F.shiftright("place", 33))
-    heads = rows.groupBy("part").agg(F.min("doc_id").alias("head"))
+    heads = rows.groupBy("part").agg(F.min_by("row", "place").alias("head"))
     parts = Window.orderBy("part")
-    heads = heads.select("part", F.coalesce(F.lead("head").over(parts), F.min("head").over(Window.partitionBy()))
+    heads = heads.select("part", F.coalesce(F.lead("head").over(parts), F.min_by("head", "part").over(Window.partitionBy()))
                          .alias("next_head"))
-    following = F.lead("doc_id").over(Window.partitionBy("part").orderBy("place"))
+    following = F.lead("row").over(Window.partitionBy("part").orderBy("place"))
     return rows.withColumn("following", following).join(heads, "part").select(
-        "doc_id", F.coalesce("following", "next_head").alias("next_id"))
+        "row", F.coalesce("following", "next_head").alias("next_row"), "copies")
 
 
 def edited_likeness(docs: DataFrame, width: int = 5, k: int = K) -> DataFrame:
@@ -90,13 +92,19 @@ def edited_likeness(docs: DataFrame, width: int = 5, k: int = K) -> DataFrame:
 
     The edited text has its last ``floor(n_chars / 2)`` characters replaced by
     the first as many of the next document by ascending id. NULL texts count as
-    empty. Rows that repeat an id are compared with every row of the next id.
+    empty. There is one row per input row: rows that repeat an id follow each
+    other by a hash of the text, and rows without an id come last.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
-    order = successors(docs.where("doc_id is not null"))
-    lent = texts.join(order.withColumnsRenamed({"doc_id": "for_id", "next_id": "doc_id"}), "doc_id").select(
-        F.col("for_id").alias("doc_id"), F.col("text").alias("next_text"))
-    both = texts.join(lent, "doc_id")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
+    order = successors(texts.select("doc_id", "row"))
+    once = texts.dropDuplicates(["row"])
+    lent = once.join(order.select(F.col("row").alias("for_row"), F.col("next_row").alias("row")), "row").select(
+        F.col("for_row").alias("row"), F.col("text").alias("next_text"))
+    # Equal rows follow each other; only the last of them meets another text.
+    both = (once.join(order.select("row", "copies"), "row").join(lent, "row")
+            .select("doc_id", "text", "next_text", "copies", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+            .withColumn("next_text", F.when(F.col("copy") < F.col("copies"), F.col("text")).otherwise(F.col("next_text"))))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half),
                       F.substring(F.col("next_text"), F.lit(1), half))

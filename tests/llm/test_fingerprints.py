@@ -56,3 +56,10 @@ def test_few_rows(rows):
     assert fp.edited_likeness(rows([])).collect() == []
     one = fp.edited_likeness(rows(["a b c d"])).first()
     assert one.edited_sha256 == hashlib.sha256(b"a b a b").hexdigest() and one.near_next == 1.0
+
+
+def test_one_row_per_document_with_missing_and_repeated_ids(spark):
+    data = [(1, "a a"), (1, "a a"), (1, "b b"), (2, "c c"), (2, "d d"), (None, "e e"), (None, "f f"), (None, None)]
+    got = fp.edited_likeness(spark.createDataFrame(data, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id or 9, r.n_chars) for r in got) == sorted((i or 9, len(t or "")) for i, t in data)
+    assert sum(r.near_next == 1 for r in got) == 1
