@@ -1,8 +1,8 @@
 """Quality classifier by co-training: a text view and a metadata view teach each other.
 
-Both views learn from a bounded sample of labelled documents. In each round a
-view labels the documents of an unlabelled pool of which it is most certain,
-and the other view learns from them too. Held-out labels then calibrate each
+Both views learn from a bounded sample of labelled documents. In each round both
+views score all unlabelled documents, and each also learns from a bounded
+sample of those of which the other one is certain. Held-out labels then calibrate each
 view and weigh the two into one score, and every document of the corpus is
 scored where it lies.
 """
@@ -10,7 +10,7 @@ scored where it lies.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.llm.words import U64, Words, slices
+from mallpulse.session import checkpoint_root
 
 PAIRS = 512
 TEXT_WIDTH = PAIRS + 5
@@ -99,31 +100,41 @@ class Model:
         return [1 / (1 + np.exp(-v)) for v in (views[:, 0], views[:, 1], self.joint.logit(views))]
 
 
-def co_train(text: np.ndarray, metadata: np.ndarray, label: np.ndarray, rounds: int = 3, share: float = 0.1,
-             certain: float = 0.95) -> Model:
-    """Fit both views; ``label`` is 1, 0 or -1 for the unlabelled pool.
+#: Text features, metadata features and verdicts of some documents.
+Lesson = tuple[np.ndarray, np.ndarray, np.ndarray]
+Draw = Callable[[list[Linear], float, int], list[Lesson]]
 
-    A fifth of the labelled rows is kept apart to calibrate. Each round, each
-    view hands the other what it is most certain of: at most a ``share`` of the
-    pool, and only rows to which it gives a chance of ``certain`` or more of
-    being good, or of being bad. A view that knows little so teaches little.
+
+def co_train(text: np.ndarray, metadata: np.ndarray, label: np.ndarray, draw: Draw | None = None, rounds: int = 3,
+             most: int = 600, certain: float = 0.95) -> Model:
+    """Fit both views; ``label`` is 1, 0 or -1 for unlabelled rows.
+
+    A fifth of the labelled rows is kept apart to calibrate. In each round, each
+    view hands the other a sample of the unlabelled documents to which it gives a
+    chance of ``certain`` or more of being good, or of being bad: ``most`` in the
+    first round, twice as many in the second, and so on. The samples are drawn
+    afresh each time. ``draw(views, sure, most)`` returns both views' samples, each
+    as text features, metadata features and verdicts; without it they come from the unlabelled rows.
     """
     known, pool = np.flatnonzero(label >= 0), np.flatnonzero(label < 0)
     held, train = known[::5], known[np.arange(len(known)) % 5 != 0]
     if not len(train):
         held = train = known
-    views, lessons = (text, metadata), [(train, label[train]), (train, label[train])]
-    fitted = [Linear.fit(x[i], y) for x, (i, y) in zip(views, lessons)]
-    sure = np.log(certain / (1 - certain))
-    for _ in range(rounds if len(np.unique(label[train])) > 1 else 0):
-        for own, other in ((0, 1), (1, 0)):
-            free = np.setdiff1d(pool, lessons[other][0])
-            logit = fitted[own].logit(views[own][free])
-            best = np.argsort(-np.abs(logit), kind="stable")[:int(share * len(pool))]
-            best = best[np.abs(logit[best]) >= sure]
-            lessons[other] = (np.concatenate([lessons[other][0], free[best]]),
-                              np.concatenate([lessons[other][1], logit[best] > 0]))
-        fitted = [Linear.fit(x[i], y) for x, (i, y) in zip(views, lessons)]
+    views = (text, metadata)
+
+    def from_rows(fitted: list[Linear], sure: float, most: int) -> list[Lesson]:
+        lessons = []
+        for view, x in zip(fitted, views):
+            logit = view.logit(x[pool])
+            chosen = np.flatnonzero(np.abs(logit) >= sure)[:most]
+            lessons.append((text[pool[chosen]], metadata[pool[chosen]], logit[chosen] > 0))
+        return lessons
+
+    fitted = [Linear.fit(x[train], label[train]) for x in views]
+    for k in range(rounds if len(np.unique(label[train])) > 1 else 0):
+        by_text, by_metadata = (draw or from_rows)(fitted, np.log(certain / (1 - certain)), most * (k + 1))
+        fitted = [Linear.fit(np.vstack([x[train], lesson[i]]), np.concatenate([label[train], lesson[2]]))
+                  for i, (x, lesson) in enumerate(zip(views, (by_metadata, by_text)))]
     logits = [v.logit(x[held])[:, None] for v, x in zip(fitted, views)]
     calibrated = tuple(Linear.fit(z, label[held]) for z in logits)
     both = np.hstack([c.logit(z)[:, None] for c, z in zip(calibrated, logits)])
@@ -138,28 +149,53 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([x.tobytes() for x in meta], pa.binary())], ["quality", "text", "metadata"])
 
 
-def fit(docs: DataFrame, labels: DataFrame, labelled: int = 6000, pool: int = 6000) -> Model:
-    """Fit on at most ``labelled`` labelled and ``pool`` unlabelled documents, the least by a hash of their id.
+def _viewed(docs: DataFrame, *carry: str) -> DataFrame:
+    return docs.select(*carry, "text", "source", "lang", F.col("n_chars").cast("long").alias("n_chars"))
+
+
+def _matrices(docs: DataFrame, chosen: DataFrame) -> Lesson:
+    """Features and ``quality`` of the chosen documents; ``chosen`` must be bounded."""
+    sample = _viewed(docs, "doc_id").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").drop("doc_id")
+    found = sample.mapInArrow(_features, "quality int, text binary, metadata binary").toArrow()
+    text, metadata = (np.frombuffer(b"".join(found[name].to_pylist()), np.float32).reshape(-1, width)
+                      for name, width in (("text", TEXT_WIDTH), ("metadata", META_WIDTH)))
+    return text, metadata, found["quality"].to_numpy()
+
+
+def certain_documents(docs: DataFrame, labels: DataFrame, views: list[Linear], sure: float, most: int) -> list[DataFrame]:
+    """For each view ``doc_id, quality`` of at most ``most`` documents of which it is certain, the least by a hash of their id.
+
+    All documents without a label are scored where they lie.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            meta = metadata_features(*(part.column(c).to_pylist() for c in ("source", "lang", "n_chars")))
+            logits = [v.logit(x).astype(np.float64) for v, x in zip(views, (text_features(part.column("text")), meta))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, logits)], ["doc_id", "by_text", "by_metadata"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scored = (_viewed(docs.where("doc_id is not null"), "doc_id").mapInArrow(run, f"doc_id {kind}, by_text double, by_metadata double")
+              .where(F.greatest(F.abs("by_text"), F.abs("by_metadata")) >= sure)
+              .join(labels.select("doc_id"), "doc_id", "left_anti").checkpoint())
+    return [scored.where(F.abs(c) >= sure).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+            .select("doc_id", (F.col(c) > 0).cast("int").alias("quality")) for c in ("by_text", "by_metadata")]
+
+
+def fit(docs: DataFrame, labels: DataFrame, labelled: int = 6000) -> Model:
+    """Fit on at most ``labelled`` labelled documents, the least by a hash of their id, and on all unlabelled ones.
 
     ``labels`` needs ``doc_id`` and ``quality`` (1 good, 0 bad; others are ignored).
     A document labelled both ways is not used. Without labels every score is one half.
     """
+    checkpoint_root(docs.sparkSession)
     clean = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id")
              .agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most").drop("most"))
-    place = F.xxhash64("doc_id")
-    taught = clean.orderBy(place, "doc_id").limit(labelled)
-    rest = (docs.select("doc_id").where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti")
-            .orderBy(place, "doc_id").limit(pool).withColumn("quality", F.lit(-1)))
-    # Both limits bound this list, whatever the size of the corpus.
-    chosen = F.broadcast(taught.unionByName(rest))
-    sample = docs.select("doc_id", "text", "source", "lang", "n_chars").join(chosen, "doc_id").orderBy("doc_id").select(
-        "quality", "text", "source", "lang", F.col("n_chars").cast("long").alias("n_chars"))
-    found = sample.mapInArrow(_features, "quality int, text binary, metadata binary").toArrow()
+    taught = clean.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
 
-    def matrix(name: str, width: int) -> np.ndarray:
-        return np.frombuffer(b"".join(found[name].to_pylist()), np.float32).reshape(-1, width)
+    def draw(views: list[Linear], sure: float, most: int) -> list[Lesson]:
+        return [_matrices(docs, chosen) for chosen in certain_documents(docs, labels, views, sure, most)]
 
-    return co_train(matrix("text", TEXT_WIDTH), matrix("metadata", META_WIDTH), found["quality"].to_numpy())
+    return co_train(*_matrices(docs, taught), draw)
 
 
 def score(docs: DataFrame, model: Model, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:

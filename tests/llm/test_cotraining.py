@@ -36,3 +36,16 @@ def test_odd_rows(spark):
     assert [r.score for r in cotraining.score(odd, cotraining.fit(odd, none)).collect()] == [0.5] * 3
     assert all(r.score > 0.5 for r in cotraining.score(odd, cotraining.fit(odd, one)).collect())
     assert cotraining.score(odd.limit(0), cotraining.fit(odd.limit(0), none)).collect() == []
+
+
+def test_every_unlabelled_document_can_teach(spark):
+    # Made-up rows: of 20,000 documents only the ten with a long stated length are certain.
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit("s").alias("source"),
+                                      F.lit("en").alias("lang"), F.when(F.col("id") % 2000 == 7, 10 ** 6).otherwise(0).alias("n_chars"))
+    labels = spark.createDataFrame([(7, 1)], "doc_id long, quality int")
+    weight = np.zeros(cotraining.META_WIDTH, np.float32)
+    weight[80] = 10
+    views = [cotraining.Linear(np.zeros(cotraining.TEXT_WIDTH, np.float32), 0.0), cotraining.Linear(weight, 0.0)]
+    by_text, by_metadata = cotraining.certain_documents(docs, labels, views, 3.0, 600)
+    assert by_text.count() == 0
+    assert sorted(map(tuple, by_metadata.collect())) == [(2000 * i + 7, 1) for i in range(1, 10)]
