@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,6 +147,26 @@ def staged_overwrite(spark: SparkSession, df: DataFrame, target: str,
     _remove_staging(spark, staging)
 
 
+def store_snapshot(spark: SparkSession, df: DataFrame, target: str, day: str) -> DataFrame:
+    """Store ``df`` as the snapshot of ``day`` (ISO date) in ``target``, replacing that day's snapshot only.
+
+    Every task writes its own rows, so a large snapshot isn't gathered into one.
+    Returns the stored rows.
+    """
+    written = Observation()
+    (
+        df.observe(written, F.count(F.lit(1)).alias("rows"))
+        .withColumn("snapshot_date", F.lit(day).cast("date"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(target)
+    )
+    if not written.get["rows"]:
+        # A dynamic overwrite without rows replaces nothing, so an earlier snapshot of the day is overwritten singly.
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{target.rstrip('/')}/snapshot_date={day}")
+    schema = T.StructType([*df.schema.fields, T.StructField("snapshot_date", T.DateType())])
+    stored = spark.read.schema(schema).parquet(target)
+    return stored.where(F.col("snapshot_date") == F.lit(day).cast("date")).select(*df.columns)
+
+
 def append(df: DataFrame, target: str, partition_cols: list[str] | None = None) -> None:
     """Add rows; with ``partition_cols``, each slice is written by one task."""
     if partition_cols:
