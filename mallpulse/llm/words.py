@@ -1,7 +1,7 @@
 """Vectorised word positions and 64-bit hashes for Arrow text columns.
 
 Words are maximal runs of bytes other than space, tab, line feed, vertical
-tab, form feed and carriage return. Everything here works on slices of a
+tab, form feed and carriage return, or other than any given set of bytes. Everything here works on slices of a
 column that hold a bounded number of bytes, so memory does not depend on how
 many rows an Arrow batch carries.
 """
@@ -76,13 +76,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """Words of a text column: ``start`` and ``end`` bytes, ``hash``, and each text's word range in ``first``."""
+    """Words of a text column: ``start`` and ``end`` bytes, ``hash``, and each text's word range in ``first``.
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    ``gaps`` tells for each of the 256 byte values whether it separates words.
+    """
+
+    def __init__(self, column: pa.Array, lower: bool = False, gaps: np.ndarray = _SPACE):
         self.data, self.offsets = text_bytes(column)
         data, offsets = self.data, self.offsets
         inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = ~_SPACE[data]
+        inside[1:-1] = ~gaps[data]
         start = inside[1:-1] & ~inside[:-2]
         end = inside[1:-1] & ~inside[2:]
         heads = offsets[:-1][offsets[:-1] < offsets[1:]]
