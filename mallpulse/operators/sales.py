@@ -9,6 +9,7 @@ column so Parquet row groups outside the range are skipped.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,3 +106,30 @@ def approx_daily_payers(orders: DataFrame, lg_registers: int = 12) -> DataFrame:
         F.count("order_no").alias("order_num"),
         F.hll_sketch_estimate(F.hll_sketch_agg("gid", lg_registers)).alias("pay_person_approx"),
     )
+
+
+def shop_sales_trend(orders: DataFrame) -> DataFrame:
+    """Sales, orders and distinct payers per shop by week and by month, with the change against the period before.
+
+    Orders of every status count. Each order is tagged with its Monday and its first of the
+    month, so both grains come out of one aggregate. ``prev_amount`` is the same shop's sales in the
+    calendar week or month directly before, 0 without orders there. ``growth`` is
+    the change in percent of that with one place, halves away from 0, and NULL
+    if it is 0.
+    """
+    cur = current_orders(orders.select("order_no", "mid", "sid", "gid", "trade_date", "origin_amount", "mtime"))
+    grains = [F.struct(F.lit(p).alias("period"), F.trunc("trade_date", p).cast("date").alias("period_start")) for p in ("week", "month")]
+    totals = cur.select("mid", "sid", "gid", "origin_amount", F.inline(F.array(*grains))).groupBy(
+        "mid", "sid", "period", "period_start").agg(
+        F.coalesce(F.sum("origin_amount"), F.lit(0)).cast("decimal(22,2)").alias("sales_amount"),
+        F.count(F.lit(1)).alias("order_num"), F.count_distinct("gid").alias("pay_person"))
+
+    # One row per period of a shop's history, so the windows stay small.
+    history = Window.partitionBy("mid", "sid", "period").orderBy("period_start")
+    before = F.when(F.col("period") == "week", F.date_sub("period_start", 7)).otherwise(F.add_months("period_start", -1))
+    adjacent = F.lag("period_start").over(history) == before
+    compared = totals.withColumn("prev_amount", F.when(adjacent, F.lag("sales_amount").over(history)).otherwise(
+        F.lit(0).cast("decimal(22,2)")))
+    tenths = F.expr("(2000 * abs(sales_amount - prev_amount) + abs(prev_amount)) div (2 * abs(nullif(prev_amount, 0)))")
+    growth = tenths * F.signum(F.col("sales_amount") - F.col("prev_amount")).cast("int") * F.signum("prev_amount").cast("int")
+    return compared.withColumn("growth", (growth.cast("decimal(20,0)") * F.lit(Decimal("0.1"))).cast("decimal(22,1)"))

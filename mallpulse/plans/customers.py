@@ -48,20 +48,27 @@ SELECT mid, gid, (row_number() OVER (PARTITION BY mid, gid ORDER BY confidence D
 FROM found ANTI JOIN visited USING (mid, gid, sid) QUALIFY rank <= 5"""
 
 
+def customer_rfm(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return customers.customer_rfm(Tables(spark, base_dir).shop_orders, as_of)
+
+
+def customer_retention(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return customers.customer_retention(Tables(spark, base_dir).shop_orders, as_of)
+
+
 def customer_rfm_job(spark: SparkSession, base_dir: str, target: str | None = None, as_of: str = AS_OF) -> DataFrame:
     """Score every customer of a mall over the last 12 months and store the day's snapshot in ``target``.
 
     A rerun replaces that day's snapshot only. Returns the stored snapshot.
     """
     target = target or run_folder(spark, "customer_rfm")
-    scored = customers.customer_rfm(Tables(spark, base_dir).shop_orders, as_of)
-    return store_snapshot(spark, scored, target, as_of)
+    return store_snapshot(spark, customer_rfm(spark, base_dir, as_of), target, as_of)
 
 
 def customer_retention_job(spark: SparkSession, base_dir: str, target: str | None = None, as_of: str = AS_OF) -> DataFrame:
     """Store the monthly retention of every cohort of customers, as known on ``as_of``."""
     target = target or run_folder(spark, "customer_retention")
-    return store_snapshot(spark, customers.customer_retention(Tables(spark, base_dir).shop_orders, as_of), target, as_of)
+    return store_snapshot(spark, customer_retention(spark, base_dir, as_of), target, as_of)
 
 
 def shop_recommendation_job(spark: SparkSession, base_dir: str, target: str | None = None, as_of: str = AS_OF,

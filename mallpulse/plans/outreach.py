@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mallpulse.operators import outreach
 from mallpulse.plans.sales import CURRENT_ORDERS_SQL
 from mallpulse.plans.scorecard import LATEST_MEMBER_SQL
-from mallpulse.plans.storage import files_per_slice, path_exists, replace_slices
+from mallpulse.plans.storage import append, files_per_slice, path_exists, replace_slices
 from mallpulse.session import run_folder
 from mallpulse.sources.tables import SCHEMAS, Tables
 
@@ -140,7 +140,7 @@ def outreach_outcome_job(spark: SparkSession, base_dir: str, day: str = "2024-12
     t = Tables(spark, base_dir)
     queue, log = f"{folder}/order_queue", f"{folder}/outreach_log"
     if not path_exists(spark, queue):
-        t.shop_orders.write.mode("overwrite").partitionBy("trade_date").parquet(queue)
+        append(t.shop_orders, queue, ["trade_date"])
     apply_day_outcomes(spark, queue, log, t.invite_log, t.shop_agents, day)
     stored = spark.read.schema(SCHEMAS["shop_orders"]).parquet(queue)
     return stored.select("order_no", "mid", "sid", "gid", "mtime", "send_status")

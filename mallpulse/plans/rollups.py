@@ -13,7 +13,7 @@ from mallpulse.operators.orders import current_orders
 from mallpulse.operators.sales import in_date_range
 from mallpulse.plans.sales import CURRENT_ORDERS_SQL
 from mallpulse.plans.scorecard import LATEST_MEMBER_SQL
-from mallpulse.plans.storage import append, path_exists, replace_slices
+from mallpulse.plans.storage import append, path_exists, read_table_or_empty, replace_slices
 from mallpulse.session import run_folder
 from mallpulse.sources.tables import Tables
 
@@ -64,6 +64,15 @@ FROM a FULL OUTER JOIN b ON a.sales_date = b.sales_date"""
 ORDER_ROLLUP_INCREMENTAL_SQL = f"""WITH {ROLLUP_SQL}
 SELECT * FROM rollup WHERE sales_date > DATE '{EMPTY_TARGET_LATEST}' AND sales_date < DATE '{AS_OF}'"""
 
+#: Nights of which each loads the days before it; the last one, a rerun, has nothing to add.
+NIGHTS = ("2024-12-01", "2025-01-01", "2025-01-01")
+NIGHTLY_ROLLUPS_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT 'customer' AS rollup, mid, trade_date AS sales_date, count(*) AS stored_count, sum(pay_amount)::DECIMAL(32,2) AS stored_amount,
+       count(*) AS source_count, true AS matched FROM current_orders WHERE trade_date < DATE '{AS_OF}' GROUP BY ALL
+UNION ALL SELECT 'payment', mid, sales_date, count(*), sum(pay_amount), count(*), true FROM payments
+WHERE sales_date < DATE '{AS_OF}' GROUP BY ALL"""
+
 
 def order_rollup_by_shop(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.order_rollup_by_shop(Tables(spark, base_dir).shop_orders)
@@ -197,3 +206,35 @@ def order_rollup_incremental_job(spark: SparkSession, base_dir: str, target: str
     load_new_days(spark, orders, target, as_of)
     schema = order_rollup_schema(orders)
     return spark.read.schema(schema).parquet(target).select(*schema.names)
+
+
+def reconcile_days(source: DataFrame, day: str, stored: DataFrame, as_of: str) -> DataFrame:
+    """Stored count and amount of every mall and day before ``as_of`` beside the number of source rows."""
+    before = F.col("sales_date") < F.lit(as_of).cast("date")
+    held = stored.where(before).groupBy("mid", "sales_date").agg(
+        F.sum("count").alias("stored_count"), F.sum("pay_amount").cast("decimal(32,2)").alias("stored_amount"))
+    raw = source.select("mid", F.col(day).alias("sales_date")).where(before).groupBy("mid", "sales_date").agg(
+        F.count(F.lit(1)).alias("source_count"))
+    both = held.join(raw, ["mid", "sales_date"], "full").withColumn(
+        "stored_amount", F.when(F.col("stored_count").isNull(), F.lit(0)).otherwise(F.col("stored_amount")).cast("decimal(32,2)"))
+    return both.fillna(0, ["stored_count", "source_count"]).withColumn("matched", F.col("stored_count") == F.col("source_count"))
+
+
+def nightly_rollups_job(spark: SparkSession, base_dir: str, target: str | None = None, nights=NIGHTS) -> DataFrame:
+    """Load the customer and the payment rollup night after night, then compare every stored day with its source.
+
+    A night appends the complete days after each mall's newest stored one, so a
+    rerun adds nothing. ``target`` gets the tables ``customer`` and ``payment``.
+    """
+    target = target or run_folder(spark, "nightly_rollups")
+    t = Tables(spark, base_dir)
+    orders = t.shop_orders.select("order_no", "mid", "gid", "trade_date", "status", "order_type", "biz_type", *rollups.AMOUNTS, "mtime")
+    for as_of in nights:
+        load_new_days(spark, orders, f"{target}/customer", as_of, roll=customer_rollup)
+        load_new_days(spark, t.payments, f"{target}/payment", as_of, roll=rollups.payment_rollup, day="sales_date", versioned=False)
+
+    def compared(name: str, source: DataFrame, day: str, roll: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        stored = read_table_or_empty(spark, f"{target}/{name}", roll(source.limit(0)).schema)
+        return reconcile_days(source, day, stored, nights[-1]).select(F.lit(name).alias("rollup"), "*")
+    return compared("customer", current_orders(orders), "trade_date", customer_rollup).unionByName(
+        compared("payment", t.payments, "sales_date", rollups.payment_rollup))

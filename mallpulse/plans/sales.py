@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mallpulse.operators import sales
-from mallpulse.plans.storage import replace_slices
+from mallpulse.plans.storage import replace_slices, staged_overwrite
 from mallpulse.session import run_folder
 from mallpulse.sources.tables import Tables
 
@@ -50,6 +50,18 @@ FROM current_orders WHERE trade_date BETWEEN DATE '{BEG}' AND DATE '{END}'
 GROUP BY ALL
 """
 
+SHOP_SALES_TREND_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+p AS (SELECT mid, sid, gid, origin_amount, 'week' AS period, date_trunc('week', trade_date)::DATE AS period_start FROM current_orders
+      UNION ALL SELECT mid, sid, gid, origin_amount, 'month', date_trunc('month', trade_date)::DATE FROM current_orders),
+t AS (SELECT mid, sid, period, period_start, coalesce(sum(origin_amount), 0)::DECIMAL(22,2) AS sales_amount,
+      count(*) AS order_num, count(DISTINCT gid) AS pay_person FROM p GROUP BY ALL),
+c AS (SELECT t.*, coalesce(b.sales_amount, 0) AS prev_amount, (100 * t.sales_amount)::HUGEINT AS now,
+      (100 * coalesce(b.sales_amount, 0))::HUGEINT AS was FROM t LEFT JOIN t b ON b.mid = t.mid AND b.sid = t.sid
+      AND b.period = t.period AND b.period_start + CASE t.period WHEN 'week' THEN INTERVAL 7 DAY ELSE INTERVAL 1 MONTH END = t.period_start)
+SELECT * EXCLUDE (now, was), CASE WHEN was <> 0 THEN sign(now - was) * sign(was)
+       * ((2000 * abs(now - was) + abs(was)) // (2 * abs(was))) / 10 END::DECIMAL(22,1) AS growth FROM c"""
+
 
 def shop_daily_stats(spark: SparkSession, base_dir: str, beg: str = BEG, end: str = END) -> DataFrame:
     t = Tables(spark, base_dir)
@@ -86,3 +98,11 @@ def shop_hourly_visits_job(spark: SparkSession, base_dir: str, target: str | Non
     hourly = shop_hourly_visits(spark, base_dir, beg, end)
     replace_slices(spark, hourly, target, ["stat_date"], ["mid"], within=sales.in_date_range("stat_date", beg, end))
     return spark.read.schema(hourly.schema).parquet(target).select(*hourly.columns)
+
+
+def shop_sales_trend_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Store every shop's weekly and monthly sales and their growth, replacing the table as a whole."""
+    target = target or run_folder(spark, "shop_sales_trend")
+    trend = sales.shop_sales_trend(Tables(spark, base_dir).shop_orders)
+    staged_overwrite(spark, trend, target)
+    return spark.read.schema(trend.schema).parquet(target)

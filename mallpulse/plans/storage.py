@@ -7,8 +7,7 @@ of two ways:
   the new rows touch, or that a given range covers, are replaced; a rerun with
   the same input rewrites the same partitions with the same rows.
 * ``staged_overwrite``: the new version of the whole table is first written
-  to a staging folder next to the target and only then copied over it, so a
-  failed computation never leaves the target emptied. Staging folders are
+  to a staging folder next to the target and only then moved in, so a failed computation never leaves the target emptied. Staging folders are
   created and removed by the same call.
 """
 
@@ -17,7 +16,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,30 +77,45 @@ def replace_slices(spark: SparkSession, df: DataFrame, target: str, partition_co
     staging = f"{target.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
     _by_slice(df, partition_cols, spread).write.partitionBy(*partition_cols).parquet(f"{staging}/new")
     staged = spark.read.schema(df.schema).parquet(f"{staging}/new")
-    emptied = []
+    emptied: set[tuple] = set()
     if scope_cols:
+        def slices(rows: DataFrame) -> set[tuple]:
+            return {tuple(row) for row in rows.select(*partition_cols).distinct().collect()}
+
         old = spark.read.schema(df.schema).parquet(target)
         keys = [*partition_cols, *scope_cols] if within is None else scope_cols
         new_keys = staged.select(*[F.col(c).alias(f"__{c}") for c in keys], F.lit(True).alias("__new")).distinct()
         same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys])
+        touched = slices(staged)
+        if within is not None:
+            touched |= slices(old.where(within).join(new_keys, same, "left_semi"))
         replaced = F.coalesce(F.col("__new") & (F.lit(True) if within is None else within), F.lit(False))
-        marked = old.join(new_keys, same, "left").withColumn("__replaced", replaced)
-        touched = staged.select(*partition_cols).union(marked.where("__replaced").select(*partition_cols)).distinct()
-        marked.where("NOT __replaced").join(touched, partition_cols, "left_semi").select(*df.columns).write.parquet(
-            f"{staging}/kept")
-        kept = spark.read.schema(df.schema).parquet(f"{staging}/kept")
+        _in_slices(old, partition_cols, touched).join(new_keys, same, "left").where(~replaced).select(
+            *df.columns).write.parquet(f"{staging}/kept")
+        staged = staged.unionByName(spark.read.schema(df.schema).parquet(f"{staging}/kept"))
         if within is not None:
-            emptied = touched.exceptAll(staged.unionByName(kept).select(*partition_cols).distinct()).collect()
-        staged = staged.unionByName(kept)
+            emptied = touched - slices(staged)
     _dynamic_overwrite(staged, target, partition_cols, spread)
     # A dynamic overwrite leaves folders without new rows as they are, so those that became empty are overwritten singly.
     nothing = spark.createDataFrame([], df.drop(*partition_cols).schema)
-    for slice_ in emptied:
-        folder = "/".join(f"{c}={slice_[c]}" for c in partition_cols)
+    for values in emptied:
+        folder = "/".join(f"{c}={value}" for c, value in zip(partition_cols, values))
         nothing.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{folder}")
     _remove_staging(spark, staging)
 
 
+def _in_slices(table: DataFrame, partition_cols: list[str], slices: set[tuple]) -> DataFrame:
+    """Stored rows of the given slices; the lists of values reach the scan, so other folders aren't read."""
+    if not slices:
+        return table.limit(0)
+    for i, c in enumerate(partition_cols):
+        table = table.where(F.col(c).isin(sorted({values[i] for values in slices if values[i] is not None})))
+    if len(partition_cols) == 1:
+        return table
+    kinds = T.StructType([table.schema[c] for c in partition_cols])
+    return table.join(table.sparkSession.createDataFrame(list(slices), kinds), partition_cols, "left_semi")
+
+
 def _by_slice(df: DataFrame, partition_cols: list[str], spread: int = 1) -> DataFrame:
     """Rows grouped into tasks by slice (and spread bucket), so each slice is written by few tasks.
 
@@ -130,20 +144,22 @@ def staged_overwrite(spark: SparkSession, df: DataFrame, target: str,
                      partition_cols: list[str] | None = None, spread: int = 1) -> None:
     """Replace ``target`` with ``df`` after the new version is completely written.
 
-    ``df`` may read ``target`` itself: the staging write materialises it first.
-    With ``partition_cols``, rows are grouped by slice before each write, in
-    ``spread`` files a slice.
+    ``df`` may read ``target`` itself. Rows are written once, next to the target. Spark then
+    empties the target, as an overwrite does, and the new files move in. If that is
+    interrupted, the staging folder still holds the whole new version. With
+    ``partition_cols``, rows are grouped by slice, in ``spread`` files a slice.
     """
-    def write(rows: DataFrame, path: str) -> None:
-        if partition_cols:
-            _by_slice(rows, partition_cols, spread).write.mode("overwrite").option(
-                "partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path)
-        else:
-            rows.write.mode("overwrite").parquet(path)
+    def writer(rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(*partition_cols) if partition_cols else rows.write
 
     staging = f"{target.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
-    write(df, staging)
-    write(spark.read.schema(df.schema).parquet(staging), target)
+    writer(_by_slice(df, partition_cols, spread) if partition_cols else df).parquet(staging)
+    writer(spark.createDataFrame([], df.schema)).mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
+    fs, source = _fs(spark, staging)
+    for entry in fs.listStatus(source):
+        name = entry.getPath().getName()
+        if not name.startswith(("_", ".")) and not fs.rename(entry.getPath(), _fs(spark, f"{target.rstrip('/')}/{name}")[1]):
+            raise OSError(f"could not move {name} from {staging} to {target}")
     _remove_staging(spark, staging)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from mallpulse.operators.orders import current_orders
 from mallpulse.plans.storage import (append, files_per_slice, path_exists, replace_slices, staged_overwrite)
+from mallpulse.session import checkpoint_root
 
 
 class MappingError(ValueError):
@@ -109,7 +110,7 @@ def slice_bounds(rows: int, lo: dt.date, hi: dt.date, slice_rows: int = 2_000_00
     if rows < 2 * slice_rows:
         return [(lo, end)]
     days = max((hi - lo).days, 1)
-    step = slice_rows // (rows // days) + 1
+    step = slice_rows // max(rows // days, 1) + 1
     bounds, beg = [], lo
     while beg < end:
         nxt = min(beg + dt.timedelta(days=step), end)
@@ -183,10 +184,11 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, key: str =
         merged = current_orders(stored.join(touched, partition_col, "left_semi").unionByName(batch), key, version)
     else:
         merged = current_orders(batch, key, version)
+    checkpoint_root(spark)
     merged = merged.checkpoint()
     sizes = merged.agg(F.count(F.lit(1)).alias("n"), F.countDistinct(partition_col).alias("k")).first()
-    replace_slices(spark, merged, target, [partition_col], reads_target=True,
-                   spread=files_per_slice(sizes.n, sizes.k))
+    # The checkpoint holds the merged rows, so the touched partitions can be written directly.
+    replace_slices(spark, merged, target, [partition_col], spread=files_per_slice(sizes.n, sizes.k))
 
 
 def conform(df: DataFrame, required: list[str], defaults: dict[str, object] | None = None) -> DataFrame:

@@ -17,10 +17,11 @@ import sys
 if __package__ in (None, ""):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from mallpulse.plans import affinity, audit, customers, hierarchy, jobs, listings, outreach, rollups, sales, scorecard, streams
+from mallpulse.plans import (affinity, audit, customers, hierarchy, jobs, ledger, listings, nightly, outreach, rollups, sales,
+                             scorecard, streams)
 from mallpulse.session import build_session
 
-MODULES = [sales, scorecard, affinity, customers, audit, rollups, hierarchy, outreach, listings, streams, jobs]
+MODULES = [sales, scorecard, affinity, customers, audit, rollups, hierarchy, outreach, listings, streams, jobs, ledger, nightly]
 
 
 def available() -> dict:

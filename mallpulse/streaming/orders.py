@@ -12,6 +12,8 @@ query keeps a checkpoint, so a restart after a stop emits nothing twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,20 +129,25 @@ def run_outreach_decisions(spark: SparkSession, folder: str, tables: dict[str, D
                            max_files_per_trigger: int | None = None) -> None:
     """Turn new unhandled orders into decisions and outcome rows; nothing is sent.
 
-    Each micro-batch replaces its own ``batch_id`` partition in both tables,
-    so a batch replayed after a failure overwrites, never duplicates.
+    Each micro-batch replaces its own ``batch_id`` partitions in both tables,
+    so a batch replayed after a failure overwrites, never duplicates. Decisions
+    are also stored by day, and a batch reads those of the days its rules look back to.
     Outcome status is the decision code: 0 queued for ``release_at``, a
     negative code skipped by that rule.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_table_or_empty(spark, decisions, DECISION_SCHEMA).where(F.col("batch_id") < batch_id)
+        first = batch.agg(F.min("ctime").cast("date")).first()[0]
+        if first is None:
+            return
+        # Invitations older than this count for no rule; one queued in the evening is released a day later.
+        since = first - dt.timedelta(days=max(limits.recent_days, limits.cooldown_days) + 1)
+        earlier = read_table_or_empty(spark, decisions, DECISION_SCHEMA).where(
+            (F.col("day") >= F.lit(since)) & (F.col("batch_id") < batch_id))
         made = decide_batch(batch, batch_id, tables, limits, open_hour, close_hour, earlier).persist()
-        for target, rows in ((decisions, made),
-                             (outcomes, made.select("mid", "sid", "gid", "aid", "order_no",
-                                                    F.col("code").alias("status"), "release_at", "batch_id"))):
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "batch_id").parquet(target)
+        status = made.select("mid", "sid", "gid", "aid", "order_no", F.col("code").alias("status"), "release_at", "batch_id")
+        for target, rows, keys in ((decisions, made, ["day", "batch_id"]), (outcomes, status, ["batch_id"])):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(target)
         made.unpersist()
 
     q = (read_order_stream(spark, folder, pattern, max_files_per_trigger).writeStream.foreachBatch(handle)

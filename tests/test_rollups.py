@@ -64,3 +64,7 @@ def test_stored_days_are_checked_and_loaded_once(spark, sf0001):
         lost = stored.select("mid", "sales_date").first()
         with pytest.raises(ValueError):
             rollups.check_loaded_days(source, day, stored.where((F.col("mid") != lost.mid) | (F.col("sales_date") != lost.sales_date)))
+
+
+def test_nightly_rollups_load_each_day_once(spark, sf001):
+    assert_same(rollups.nightly_rollups_job(spark, sf001), duck(rollups.NIGHTLY_ROLLUPS_SQL, sf001))

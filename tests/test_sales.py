@@ -25,3 +25,10 @@ def test_hourly_visits_job_rerun_is_stable(spark, sf001):
     want = duck(sales.SHOP_HOURLY_VISITS_SQL, sf001)
     assert_same(sales.shop_hourly_visits_job(spark, sf001, target), want)
     assert_same(sales.shop_hourly_visits_job(spark, sf001, target), want)
+
+
+def test_sales_trend(spark, sf001):
+    stored = sales.shop_sales_trend_job(spark, sf001)
+    assert_same(stored, duck(sales.SHOP_SALES_TREND_SQL, sf001))
+    by_grain = stored.groupBy("mid", "sid").pivot("period", ["week", "month"]).sum("sales_amount")
+    assert by_grain.where("week <> month").count() == 0

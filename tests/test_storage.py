@@ -1,5 +1,7 @@
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from mallpulse.plans import storage, sync
@@ -64,3 +66,51 @@ def test_backfill_with_larger_slices_stores_each_row_once(spark):
     target = run_folder(spark, "backfill")
     assert sync.backfill(spark, source, target, "day", 50).count() > sync.backfill(spark, source, target, "day", 190).count()
     assert spark.read.parquet(target).count() == 400
+
+
+def unreadable(target, day):
+    """Put a file that no reader accepts, made up for the test, into a day's folder."""
+    os.makedirs(f"{target}/stat_date={day}")
+    with open(f"{target}/stat_date={day}/part-0.parquet", "w") as file:
+        file.write("not a table")
+
+
+@pytest.mark.parametrize("within", [None, (D1, D2)])
+def test_replacing_days_leaves_other_days_unread(spark, within):
+    target = run_folder(spark, "pruned")
+    spark.createDataFrame([(D1, 2, 1), (D1, 3, 1), (D2, 2, 1)], SCHEMA).write.partitionBy("stat_date").parquet(target)
+    unreadable(target, D3)
+    condition = within and F.col("stat_date").between(*map(F.lit, within))
+    storage.replace_slices(spark, spark.createDataFrame([(D1, 2, 9)], SCHEMA), target, ["stat_date"], ["mid"], within=condition)
+    stored = spark.read.schema(SCHEMA).parquet(target).where(F.col("stat_date") < F.lit(D3))
+    assert sorted(map(tuple, stored.select("stat_date", "mid", "v").collect())) == [
+        (D1, 2, 9), (D1, 3, 1), *([] if within else [(D2, 2, 1)])]
+
+
+def test_staged_overwrite_replaces_all_slices(spark):
+    target = run_folder(spark, "staged-slices")
+    for kept in ([(D1, 2, 1), (D2, 2, 1)], [(D2, 3, 5), (D3, 3, 5)], []):
+        storage.staged_overwrite(spark, spark.createDataFrame(kept, SCHEMA), target, ["stat_date"])
+        assert rows(spark, target) == kept
+    assert [name for name in os.listdir(os.path.dirname(target)) if "staged-slices" in name] == [os.path.basename(target)]
+
+
+def test_slices_of_a_table_with_fewer_rows_than_days():
+    bounds = sync.slice_bounds(10, dt.date(2024, 1, 1), dt.date(2024, 12, 31), 2)
+    assert bounds[0][0] == dt.date(2024, 1, 1) and bounds[-1][1] == dt.date(2025, 1, 1)
+    assert all(a[1] == b[0] for a, b in zip(bounds, bounds[1:]))
+
+
+def test_sync_modes(spark):
+    source = spark.createDataFrame([(D1, 2, 1), (D2, 2, 2), (D2, 3, 3)], SCHEMA)
+    target, columns = run_folder(spark, "synced"), ["stat_date", "mid", "v"]
+
+    def sync_rows(mode, where=None):
+        result = sync.sync_table(spark, source, target, columns, columns, mode, where, where)
+        return result.status, rows(spark, target)
+    everything = [(D1, 2, 1), (D2, 2, 2), (D2, 3, 3)]
+    assert sync_rows("truncate") == ("ok", everything)
+    assert sync_rows("truncate", "mid = 3") == ("ok", [(D2, 3, 3)])
+    assert sync_rows("append", "mid = 2") == ("ok", everything)
+    assert sync_rows("delete", "mid = 2") == ("ok", everything)
+    assert sync_rows("truncate", "mid = 9") == ("skipped", everything)

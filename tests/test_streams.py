@@ -72,3 +72,42 @@ def test_one_decision_a_day_over_several_files(spark, sf0001):
         assert counts[-1] == made.select("aid", "gid", "day").distinct().count()
     assert counts[0] < counts[1] == counts[2]
     assert made.select("gid").distinct().count() == morning.unionByName(new).select("gid").distinct().count()
+
+
+def test_a_batch_reads_recent_decisions_only(spark, sf0001):
+    import os
+
+    from mallpulse.session import run_folder
+    from mallpulse.sources.tables import Tables
+    from mallpulse.streaming import orders as streaming
+
+    tables = Tables(spark, sf0001)
+    folder = run_folder(spark, "stream-recent")
+    tables.shop_orders.where("trade_date >= DATE'2024-12-20'").coalesce(1).write.parquet(f"{folder}/inbox")
+    # A file that no reader accepts, made up for the test, as the decisions of a day long past.
+    os.makedirs(f"{folder}/decisions/day=2024-01-05/batch_id=0")
+    with open(f"{folder}/decisions/day=2024-01-05/batch_id=0/part-0.parquet", "w") as file:
+        file.write("not a table")
+    used = {n: getattr(tables, n) for n in ("shop_agents", "staff", "members", "contacts", "invite_log")}
+    streaming.run_outreach_decisions(spark, f"{folder}/inbox", used, f"{folder}/decisions", f"{folder}/outcomes", f"{folder}/checkpoint")
+    assert spark.read.parquet(f"{folder}/outcomes").count() > 0
+
+
+def test_once_per_day_over_two_files_of_one_day(spark, sf0001):
+    from mallpulse.session import run_folder
+    from mallpulse.sources.tables import Tables
+    from mallpulse.streaming import orders as streaming
+
+    tables = Tables(spark, sf0001)
+    agents = tables.shop_agents.where("status = 1").select("sid").distinct()
+    some = tables.shop_orders.where("gid IS NOT NULL").join(agents, "sid", "left_semi").select(*tables.shop_orders.columns).limit(20)
+    # Made up for the test: all order in the morning, and again at noon in another file.
+    morning = some.withColumn("send_status", F.lit(0)).withColumn("ctime", F.expr("TIMESTAMP_NTZ'2024-12-30 10:00:00'")).checkpoint()
+    noon = morning.withColumn("ctime", F.expr("TIMESTAMP_NTZ'2024-12-30 13:00:00'"))
+    folder = run_folder(spark, "stream-same-day")
+    counts = []
+    for arrived in (morning, noon):
+        arrived.coalesce(1).write.mode("append").parquet(f"{folder}/inbox")
+        streaming.run_once_per_day(spark, f"{folder}/inbox", tables.shop_agents, f"{folder}/sink", f"{folder}/checkpoint")
+        counts.append(spark.read.parquet(f"{folder}/sink").select("aid", "gid", "day", "sid").count())
+    assert counts[0] == counts[1] > 0
