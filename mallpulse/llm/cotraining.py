@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from mallpulse.llm.words import U64, Words, slices
 from mallpulse.session import checkpoint_root
 
+#: Features of a text take many times its bytes, so few are computed at once.
+SLICE = 1 << 20
 PAIRS = 512
 TEXT_WIDTH = PAIRS + 5
 META_WIDTH = 64 + 16 + 1
@@ -142,7 +144,7 @@ def co_train(text: np.ndarray, metadata: np.ndarray, label: np.ndarray, draw: Dr
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", SLICE):
         meta = metadata_features(*(part.column(c).to_pylist() for c in ("source", "lang", "n_chars")))
         yield pa.RecordBatch.from_arrays(
             [part.column("quality"), pa.array([x.tobytes() for x in text_features(part.column("text"))], pa.binary()),
@@ -168,7 +170,7 @@ def certain_documents(docs: DataFrame, labels: DataFrame, views: list[Linear], s
     All documents without a label are scored where they lie.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             meta = metadata_features(*(part.column(c).to_pylist() for c in ("source", "lang", "n_chars")))
             logits = [v.logit(x).astype(np.float64) for v, x in zip(views, (text_features(part.column("text")), meta))]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, logits)], ["doc_id", "by_text", "by_metadata"])
@@ -205,15 +207,14 @@ def score(docs: DataFrame, model: Model, carry: tuple[str, ...] = ("doc_id",)) -
     as values of their own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "_text"):
-            meta = metadata_features(*(part.column(c).to_pylist() for c in ("_source", "_lang", "_n_chars")))
-            found = model.scores(text_features(part.column("_text")), meta)
+        for part in slices(batches, "text", SLICE):
+            meta = metadata_features(*(part.column(c).to_pylist() for c in ("source", "lang", "n_chars")))
+            found = model.scores(text_features(part.column("text")), meta)
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in carry), *(pa.array(s, pa.float64()) for s in found)],
                                              [*carry, "text_score", "metadata_score", "score"])
 
     kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in carry)
-    viewed = docs.select(*carry, *(F.col(c).alias(f"_{c}") for c in ("text", "source", "lang")),
-                         F.col("n_chars").cast("long").alias("_n_chars"))
+    viewed = docs.select(*dict.fromkeys([*carry, "text", "source", "lang", "n_chars"]))
     return viewed.mapInArrow(run, kinds + "text_score double, metadata_score double, score double")
 
 

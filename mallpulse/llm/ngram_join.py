@@ -243,8 +243,9 @@ def ngram_jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, keyed
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Words are
     compared with A-Z lower-cased. Returns one row per input row: ``doc_id``,
     ``n_shingles``, ``component_id`` (the least ``doc_id`` reachable over links)
-    and ``n_links`` (documents linked with this one); also ``row``, its ``row_key``,
-    if ``keyed``. Ids may be missing or repeated: rows are linked by their texts,
+    and ``n_links`` (documents linked with this one); if ``keyed`` also ``row``, its
+    ``row_key``, and ``component``, which names its class even where ids are missing
+    (NULL without words). Ids may be missing or repeated: rows are linked by their texts,
     and ``component_id`` is NULL where no document within reach has an id.
 
     A text with fewer than ``width`` words is one n-gram; a NULL, empty or blank
@@ -279,10 +280,10 @@ def ngram_jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, keyed
                         F.coalesce("links", F.lit(0)).alias("links")))
     heads = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = labelled.join(heads, "component").select(
-        "node", "component_id", (F.col("links") + F.col("copies") - 1).alias("n_links"))
+        "node", "component", "component_id", (F.col("links") + F.col("copies") - 1).alias("n_links"))
     return known.join(classes, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), *(["row"] if keyed else []))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), *(["row", "component"] if keyed else []))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -160,7 +160,8 @@ def _cut(length: int, carry: tuple[str, ...]):
     return run
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...] = ("doc_id",),
+                            keep_first: bool = False) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     ``docs`` needs ``doc_id`` and ``text``, read as UTF-8 bytes. Returns one row per
@@ -170,7 +171,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, carry: tuple[
 
     Overlapping occurrences count, in one text or several; strings never cross
     texts and are judged on the input, so every copy goes, the first included.
-    NULL counts as empty. Rows that are equal in id and text are texts of their
+    With ``keep_first`` a string goes only where it also starts earlier, in the order of a hash of id
+    and text, so one copy of every passage stays; rows equal in id and text are then one text.
+    NULL counts as empty. Otherwise rows that are equal in id and text are texts of their
     own and remove each other. Strings are told apart by 64-bit fingerprints
     within the bucket of an anchor, which makes 128 bits.
     """
@@ -180,21 +183,29 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, carry: tuple[
     runs = texts.select("key", "text").mapInArrow(_find_runs(length), "anchor long, run long, key long, span long")
     shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     kept = runs.join(shared, "anchor").checkpoint()
-    equal = kept.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("first_key"))
-    whole = kept.join(equal.where("n > 1"), ["anchor", "run"]).select("key", "span")
+    place = F.struct("key", "span")
+    equal = kept.groupBy("anchor", "run").agg(
+        F.count(F.lit(1)).alias("n"), F.min("key").alias("first_key"), *([F.min(place).alias("first")] if keep_first else []))
+    copies = F.col("n") > 1 if not keep_first else place > F.col("first")
+    whole = kept.join(equal.where("n > 1"), ["anchor", "run"]).where(copies).select("key", "span")
 
     # Runs without an equal are compared string by string, with one of each set of equal runs around the anchor.
-    single = equal.where("n = 1").select("anchor").distinct()
-    second = (kept.join(equal.join(single, "anchor", "left_semi"), ["anchor", "run"])
+    # Where a first copy stays, that goes for all anchors with several kinds of runs.
+    kinds = equal.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
+    mixed = kinds.where("kinds > 1" if keep_first else "least = 1").select("anchor")
+    second = (kept.join(equal.join(mixed, "anchor", "left_semi"), ["anchor", "run"])
               .where("n = 1 or key = first_key").select("anchor", "key", "span").distinct()
               .groupBy("key").agg(F.collect_list(F.struct("anchor", "span")).alias("spans")))
     salt = F.pmod("string", F.lit(8)).alias("salt")
     strings = (texts.join(second, "key").mapInArrow(_find_strings(length), "anchor long, string long, key long, start long")
                .select("*", salt).repartition("anchor", "salt"))
-    times = F.count(F.lit(1)).over(Window.partitionBy("anchor", "salt", "string"))
-    repeated = strings.withColumn("n", times).where("n > 1").select("key", F.shiftleft("start", 12).alias("span"))
+    same = Window.partitionBy("anchor", "salt", "string")
+    start = F.struct("key", "start")
+    again = start > F.min(start).over(same) if keep_first else F.count(F.lit(1)).over(same) > 1
+    repeated = strings.withColumn("again", again).where("again").select("key", F.shiftleft("start", 12).alias("span"))
 
-    gone = whole.unionByName(repeated).groupBy("key").agg(F.collect_list("span").alias("spans"))
+    # Equal texts find the same spans, each of which is needed once.
+    gone = whole.unionByName(repeated).groupBy("key").agg(F.collect_set("span").alias("spans"))
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
     return texts.join(gone, "key", "left").withColumn(
         "spans", F.coalesce("spans", F.expr("cast(array() as array<bigint>)"))).mapInArrow(

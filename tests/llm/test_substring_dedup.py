@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from mallpulse.llm.substring_dedup import remove_repeated_strings
 
@@ -57,3 +58,19 @@ def test_one_text_that_repeats_itself(rows, text):
     got = remove_repeated_strings(rows([text, "other"]), 20).collect()
     for g, want in zip(sorted(map(tuple, got)), brute_force([text, "other"], 20), strict=True):
         assert g == want
+
+
+@pytest.mark.parametrize("seed,length", [(5, 16), (6, 40), (7, 200)])
+def test_one_copy_stays_if_asked(rows, seed, length):
+    texts = made_up(seed, length)
+    table = rows(texts)
+    seen, want = set(), {}
+    for i, _ in table.select("doc_id", F.xxhash64("doc_id", "text").alias("key")).orderBy("key").collect():
+        data = (texts[i] or "").encode()
+        gone = bytearray(len(data))
+        for p in range(len(data) - length + 1):
+            if data[p:p + length] in seen:
+                gone[p:p + length] = b"\1" * length
+            seen.add(data[p:p + length])
+        want[i] = bytes(c for c, g in zip(data, gone) if not g)
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeated_strings(table, length, keep_first=True).collect()} == want
