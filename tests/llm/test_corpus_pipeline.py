@@ -39,3 +39,19 @@ def test_mix_takes_each_row_by_its_own_copies(spark):
         texts = {t for i, (_, t, *_) in enumerate(data) if i % 2 == odd}
         assert 0 < len(texts & set(got)) < len(texts)
     assert len(got) == pytest.approx(len(data), abs=3)
+
+
+def test_one_copy_of_every_text_and_passage_stays(spark):
+    # Made-up texts: copies with one id, without an id and with ids of their own, and a passage within two other texts.
+    def text(name, n=80):
+        return " ".join(f"{name}{i}" for i in range(n))
+    passage = text("shared")
+    data = [(3, text("a")), (3, text("a")), (None, text("b")), (None, text("b")), (4, text("c")), (5, text("c")), (None, text("c")),
+            (6, text("d") + " D " + passage), (7, text("e") + " E " + passage), (8, ""), (9, None), (None, text("f") + "!"), (10, text("f"))]
+    docs = spark.createDataFrame([(*r, "en", "web", 9) for r in data], "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").checkpoint()
+    assert sorted(((r.doc_id or 0), r.text or "") for r in left.collect()) == sorted(
+        [(3, text("a")), (0, text("b")), (4, text("c")), (6, data[7][1]), (7, data[8][1]), (8, ""), (9, ""), (10, text("f"))])
+    cut = " ".join(r.text for r in corpus_pipeline.cut_repeated_passages(spark, left, "").collect())
+    for whole in (*(text(name) for name in "abcdef"), passage):
+        assert cut.count(whole) == 1
