@@ -20,17 +20,25 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the least id of each group of near copies: five-word runs with a similarity of 0.8 or more.
+    """Keep one document of each group of near copies: five-word runs with a similarity of 0.8 or more.
 
-    Documents without an id stay.
+    The one with the least id stays, one without an id only if none has any.
+    Documents without words stay.
     """
-    copies = ngram_join.ngram_jaccard_join(docs, keyed=True).where("doc_id != component_id").select("row")
-    return docs.select(*COLUMNS, ngram_join.row_key().alias("row")).join(copies, "row", "left_anti").select(*COLUMNS)
+    found = ngram_join.ngram_jaccard_join(docs, keyed=True).where("component is not null").select(
+        "doc_id", "row", "component").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    others = found.join(found.groupBy("component").agg(first.alias("first")), "component").where("row != first").select("row")
+    left = docs.select(*COLUMNS, ngram_join.row_key().alias("row")).join(others, "row", "left_anti")
+    # Rows that are equal in id and text share a key, and one of them stays.
+    equal = found.groupBy("row").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("row")
+    return left.join(equal, "row", "left_anti").unionByName(
+        left.join(equal, "row", "left_semi").dropDuplicates(["row"])).select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur twice or more; a character cut in half goes whole."""
-    cut = substring_dedup.remove_repeated_strings(docs, PASSAGE, ("doc_id", "lang", "source"))
+    """Cut passages that occur twice or more, all but one copy; a character cut in half goes whole."""
+    cut = substring_dedup.remove_repeated_strings(docs, PASSAGE, ("doc_id", "lang", "source"), keep_first=True)
     left = F.col("kept").cast("string")
     text = F.when(F.is_valid_utf8(left), left).otherwise(F.replace(F.make_valid_utf8(left), F.lit("�"), F.lit("")))
     return cut.withColumn("text", text).select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
