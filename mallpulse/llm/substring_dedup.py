@@ -180,8 +180,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, carry: tuple[
     checkpoint_root(docs.sparkSession)
     # One shuffled copy of the texts serves both the second look and the final cut, so both read the same columns.
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), *carry, "text")
-    runs = texts.select("key", "text").mapInArrow(_find_runs(length), "anchor long, run long, key long, span long")
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    runs = texts.select("key", "text").mapInArrow(
+        _find_runs(length), "anchor long, run long, key long, span long").repartition("anchor")
+    # The count reads every column, as the join below does, so that both share one exchange.
+    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("run", "key", "span")).alias("read")).where(
+        "n > 1 and read is not null").select("anchor")
     kept = runs.join(shared, "anchor").checkpoint()
     place = F.struct("key", "span")
     equal = kept.groupBy("anchor", "run").agg(
