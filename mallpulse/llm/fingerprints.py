@@ -65,26 +65,30 @@ def fingerprints(docs: DataFrame, width: int = 5, k: int = K) -> DataFrame:
     return sketched.select("doc_id", "sketch", distinct_count(F.col("sketch"), k).alias("n_shingles"))
 
 
-def successors(rows: DataFrame) -> DataFrame:
-    """``row, next_row, copies``: the next of the different rows, the last followed by the first.
+def with_next_text(texts: DataFrame) -> DataFrame:
+    """Add ``next_text``: the text of the next row by id, the last row followed by the first.
 
-    ``rows`` has ``doc_id`` and ``row``, a hash of id and text. They are sorted by
-    id, missing ones last, then by hash, over all executors. Within a sorted
-    partition the next row is at hand; the last one takes the first of the next
-    partition that has any, from a table with one row per partition.
+    ``texts`` has ``doc_id``, ``text`` (never NULL) and ``row``, a hash of both. Rows are in order of
+    id, missing ones last, then of hash. The ids alone are cut into ranges first. Then every text goes
+    to its range, where the next one is at hand; only the first text of each
+    range is also sent to the range before.
     """
-    checkpoint_root(rows.sparkSession)
-    place = F.monotonically_increasing_id()
-    rows = (rows.groupBy("doc_id", "row").agg(F.count(F.lit(1)).alias("copies")).sort(F.col("doc_id").asc_nulls_last(), "row")
-            .select("row", "copies", place.alias("place")).checkpoint())
-    rows = rows.withColumn("part", F.shiftright("place", 33))
-    heads = rows.groupBy("part").agg(F.min_by("row", "place").alias("head"))
-    parts = Window.orderBy("part")
-    heads = heads.select("part", F.coalesce(F.lead("head").over(parts), F.min_by("head", "part").over(Window.partitionBy()))
-                         .alias("next_head"))
-    following = F.lead("row").over(Window.partitionBy("part").orderBy("place"))
-    return rows.withColumn("following", following).join(heads, "part").select(
-        "row", F.coalesce("following", "next_head").alias("next_row"), "copies")
+    spark = texts.sparkSession
+    checkpoint_root(spark)
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    heads = (texts.select("doc_id", "row").repartitionByRange(ranges, F.col("doc_id").asc_nulls_last(), "row")
+             .groupBy(F.spark_partition_id()).agg(F.min(place).alias("head")).select("head").checkpoint())
+    bounds = heads.agg(F.sort_array(F.collect_list("head")).alias("heads"))
+    part = F.size(F.filter("heads", lambda head: head <= place))
+    inside = Window.partitionBy("part").orderBy(place)
+    ordered = texts.crossJoin(F.broadcast(bounds)).withColumn("part", part).drop("heads").withColumn(
+        "following", F.lead("text").over(inside))
+    before = bounds.select(F.size("heads").alias("n"), F.posexplode("heads").alias("at", "head")).select(
+        "head.row", F.when(F.col("at") == 0, F.col("n")).otherwise(F.col("at")).alias("part"))
+    first = texts.join(before, "row").dropDuplicates(["row"]).select("part", F.col("text").alias("first_text"))
+    return ordered.join(first, "part").withColumn("next_text", F.coalesce("following", "first_text")).drop(
+        "part", "following", "first_text")
 
 
 def edited_likeness(docs: DataFrame, width: int = 5, k: int = K) -> DataFrame:
@@ -97,14 +101,7 @@ def edited_likeness(docs: DataFrame, width: int = 5, k: int = K) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
-    order = successors(texts.select("doc_id", "row"))
-    once = texts.dropDuplicates(["row"])
-    lent = once.join(order.select(F.col("row").alias("for_row"), F.col("next_row").alias("row")), "row").select(
-        F.col("for_row").alias("row"), F.col("text").alias("next_text"))
-    # Equal rows follow each other; only the last of them meets another text.
-    both = (once.join(order.select("row", "copies"), "row").join(lent, "row")
-            .select("doc_id", "text", "next_text", "copies", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-            .withColumn("next_text", F.when(F.col("copy") < F.col("copies"), F.col("text")).otherwise(F.col("next_text"))))
+    both = with_next_text(texts)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half),
                       F.substring(F.col("next_text"), F.lit(1), half))
