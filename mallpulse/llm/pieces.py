@@ -1,6 +1,6 @@
 """Encode and decode text with a SentencePiece vocabulary, by a Viterbi search shared between words.
 
-The distinct marked words of a slice are sorted, which lines them up as a
+The distinct marked words of a slice, without those known from earlier texts, are sorted, which lines them up as a
 depth-first walk through their trie: each word continues the previous one from
 their common prefix on, and the forward table of that prefix is used again.
 An entry of the table is the last piece of the prefix's segmentation. In a
@@ -11,6 +11,7 @@ of a word has that property throughout, and it is the one merging gives.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from array import array
@@ -28,7 +29,9 @@ from mallpulse.llm.words import slices
 
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
-SLICE = 8 << 20
+SLICE = 2 << 20
+#: Words that a Python worker keeps with their pieces, about 150 MB.
+KNOWN = 800_000
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -37,6 +40,7 @@ class Vocabulary:
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.digest = hashlib.sha256(model.serialized_model_proto()).digest()
         size = model.get_piece_size()
         self.ids, self.scores, self.output, self.of_byte = {}, {}, [b""] * size, [0] * 256
         for i in range(size):
@@ -50,11 +54,28 @@ class Vocabulary:
 
 
 class Segmenter:
-    """Cuts words into pieces. What it learns about pairs of pieces is kept for later words."""
+    """Cuts words into pieces. Words and what it learns about pairs of pieces are kept for later texts."""
+
+    latest: Segmenter | None = None
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.stands: dict[tuple[str, str], bool] = {}
+        self.table: dict[str, tuple[int, ...]] = {}
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary) -> Segmenter:
+        """The worker's last segmenter if it has the same vocabulary, so that tasks learn from those before."""
+        if cls.latest is None or cls.latest.vocabulary.digest != vocabulary.digest:
+            cls.latest = cls(vocabulary)
+        return cls.latest
+
+    def learn(self, words: set[str]) -> dict[str, tuple[int, ...]]:
+        """A table that holds the piece ids of at least ``words``."""
+        if len(self.table) > KNOWN:
+            self.table.clear()
+        self.table.update(self.words(sorted(words.difference(self.table))))
+        return self.table
 
     def merged(self, text: str) -> list[str]:
         """The pieces that merging gives: always the best-scored neighbours first, the leftmost of equals."""
@@ -109,10 +130,10 @@ class Segmenter:
 
 def _encode(vocabulary: Vocabulary, carry: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(vocabulary)
+        segmenter = Segmenter.of(vocabulary)
         for part in slices(batches, "text", SLICE):
             texts = [_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in part.column("text").to_pylist()]
-            table = segmenter.words(sorted(set(chain.from_iterable(texts))))
+            table = segmenter.learn(set(chain.from_iterable(texts)))
             flat, ends = array("i"), [0]
             for words in texts:
                 flat.extend(chain.from_iterable(map(table.__getitem__, words)))
