@@ -11,7 +11,6 @@ of a word has that property throughout, and it is the one merging gives.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 from array import array
@@ -30,8 +29,8 @@ from mallpulse.llm.words import slices
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 SLICE = 2 << 20
-#: Words that a Python worker keeps with their pieces, about 150 MB.
-KNOWN = 800_000
+#: Words, and pairs of pieces, that a task keeps what it found about; about 60 MB each.
+KNOWN = 400_000
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -40,7 +39,6 @@ class Vocabulary:
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.digest = hashlib.sha256(model.serialized_model_proto()).digest()
         size = model.get_piece_size()
         self.ids, self.scores, self.output, self.of_byte = {}, {}, [b""] * size, [0] * 256
         for i in range(size):
@@ -56,20 +54,11 @@ class Vocabulary:
 class Segmenter:
     """Cuts words into pieces. Words and what it learns about pairs of pieces are kept for later texts."""
 
-    latest: Segmenter | None = None
-
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.stands: dict[tuple[str, str], bool] = {}
         self.table: dict[str, tuple[int, ...]] = {}
 
-    @classmethod
-    def of(cls, vocabulary: Vocabulary) -> Segmenter:
-        """The worker's last segmenter if it has the same vocabulary, so that tasks learn from those before."""
-        if cls.latest is None or cls.latest.vocabulary.digest != vocabulary.digest:
-            cls.latest = cls(vocabulary)
-        return cls.latest
-
     def learn(self, words: set[str]) -> dict[str, tuple[int, ...]]:
         """A table that holds the piece ids of at least ``words``."""
         if len(self.table) > KNOWN:
@@ -94,7 +83,7 @@ class Segmenter:
     def _stands(self, left: str, right: str) -> bool:
         known = self.stands.get((left, right))
         if known is None:
-            if len(self.stands) >= 2_000_000:
+            if len(self.stands) >= KNOWN:
                 self.stands.clear()
             known = self.stands[left, right] = self.merged(left + right) == ([left, right] if left else [right])
         return known
@@ -130,7 +119,7 @@ class Segmenter:
 
 def _encode(vocabulary: Vocabulary, carry: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter.of(vocabulary)
+        segmenter = Segmenter(vocabulary)
         for part in slices(batches, "text", SLICE):
             texts = [_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in part.column("text").to_pylist()]
             table = segmenter.learn(set(chain.from_iterable(texts)))

@@ -45,7 +45,7 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
     """The first n powers of the hash base, or of its inverse modulo 2**64."""
     known = _powers.get(inverse)
     if known is None or len(known) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), _BASE_INVERSE if inverse else _BASE)
+        steps = np.full(1 << n.bit_length(), _BASE_INVERSE if inverse else _BASE)
         steps[0] = 1
         known = _powers[inverse] = np.multiply.accumulate(steps)
     return known[:n]
