@@ -9,7 +9,9 @@ stopping at the total budget gives the mix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mallpulse.session import checkpoint_root
@@ -45,6 +47,33 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, repea
                     F.least("limit", F.coalesce(F.col("final") * F.col("weight"), F.col("limit"))).alias("target")))
 
 
+def _finish(copy: int | Column) -> Column:
+    """Virtual finish time of a document's copy; each is sent one whole source after the one before."""
+    return F.when(F.col("target") > 0, (F.col("sent") + F.col("source_size") * copy) / F.col("target")).otherwise(F.lit(0.0))
+
+
+def _end_of_budget(sent: DataFrame, budget: int, repeats: int, buckets: int) -> float:
+    """Finish time of the first copy that no longer fits the budget, all copies being read by finish time.
+
+    Sources are served evenly, so ranges of equal time hold about as many words
+    each. Ranges are summed in order, and only the one in which the budget ends
+    is sorted. Past twice the time in which the budget should be spent, which
+    only documents as large as their source's target can reach, one range takes all.
+    """
+    copies = sent.where("size > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1)))).select(
+        "size", _finish(F.col("copy")).alias("finish"))
+    ranged = copies.withColumn("range", F.least(F.floor(F.col("finish") * buckets), F.lit(2 * buckets)))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    last = (ranged.groupBy("range").agg(F.sum("size").alias("held"))
+            .select("range", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
+            .where(F.col("before") <= budget).orderBy(F.desc("range")).first())
+    if last is None:
+        return math.inf
+    spent = F.sum("size").over(Window.orderBy("finish")) + last.before
+    end = ranged.where(F.col("range") == last.range).withColumn("spent", spent).where(F.col("spent") > budget).agg(F.min("finish")).first()[0]
+    return math.inf if end is None else end
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MOST_REPEATS,
                 seed: int = 17, carry: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document, and when.
@@ -59,8 +88,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
     The order within a source is a hash of the id and ``seed``, so reruns agree;
     rows that repeat an id share a place and are told apart by their text, and
     rows without an id are placed by their text. A
-    source is sent again from the start when it runs out. The mix ends where the
-    next document in finish order would exceed the total budget. Documents
+    source is sent again from the start when it runs out, up to ``repeats`` times. The
+    mix ends where the next copy in finish order would exceed the total budget, the
+    words of all documents, so a source may end a document above or below its target. Documents
     without words are taken once and cost nothing. Running sums go through small
     buckets of hash order and of finish time, so no source is one task.
     """
@@ -71,7 +101,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
                         .alias("size"), place.alias("place"), F.xxhash64("text").alias("told"), *whole).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, repeats)
-    buckets = max(1, sized.count() // ROWS_A_BUCKET)
+    rows, budget = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    buckets = max(1, rows // ROWS_A_BUCKET)
 
     # Words that a source has sent before each document: whole buckets first, then within the bucket.
     bucket = F.pmod(F.shiftrightunsigned("place", 16), F.lit(buckets))
@@ -88,12 +119,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
     ).select("d.doc_id", "d.source", "d.size", "d.place", "source_size", "target", *carried,
              (F.col("sent") + F.col("start")).alias("sent"))
 
-    # A copy is in the mix if it finishes by the time at which the budget, the sum of all targets, is spent.
-    copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(
-        F.least(F.lit(repeats), F.greatest(F.lit(0), F.floor((F.col("target") - F.col("sent")) / F.col("source_size")) + 1)))
+    end = _end_of_budget(sent, budget, repeats, buckets)
+    taken = sum((_finish(k) < end).cast("int") for k in range(repeats))
+    copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(taken)
     return sent.select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"),
                        (F.col("size") * copies).cast("long").alias("taken"),
-                       F.when(F.col("target") > 0, F.col("sent") / F.col("target")).otherwise(F.lit(0.0)).alias("finish"), *carried)
+                       _finish(0).alias("finish"), *carried)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

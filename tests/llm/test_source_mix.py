@@ -40,6 +40,15 @@ def test_targets_and_words_taken(rows, seed, monkeypatch):
         total[s] += n
     target = shared_by_weight(total)
     assert sorted(r.doc_id for r in got) == list(range(len(texts)))
+    # Copies read one by one in order of their finish times, up to the first that exceeds the budget.
+    queue = sorted((r.finish + k * r.source_size / r.target, r.size, r.doc_id) for r in got if r.size for k in range(3))
+    left, copies = sum(size), defaultdict(int)
+    for _, n, doc_id in queue:
+        left -= n
+        if left < 0:
+            break
+        copies[doc_id] += 1
+    assert {r.doc_id: r.copies for r in got if r.size} == {r.doc_id: copies[r.doc_id] for r in got if r.size}
     taken = defaultdict(int)
     for r in got:
         assert (r.size, r.source_size) == (size[r.doc_id], total[r.source])
@@ -47,7 +56,8 @@ def test_targets_and_words_taken(rows, seed, monkeypatch):
         assert r.taken == r.size * r.copies <= 3 * r.size
         taken[r.source] += r.taken
     for s in total:
-        assert target[s] - 200 <= taken[s] <= target[s] + 1e-6 + (0 if total[s] else 1)
+        assert abs(taken[s] - target[s]) <= 200
+    assert sum(total.values()) - 200 <= sum(taken.values()) <= sum(total.values())
 
 
 def test_reruns_agree_and_finish_times_interleave_the_sources(rows):
