@@ -2,7 +2,8 @@
 
 Instead of fixed cut-offs, each rule's limit is read from quantile sketches of
 its measure: one sketch per language and source, merged into one per language
-and one for the whole corpus, so that a small group borrows from the wider one.
+and one for the whole corpus. A group's quartiles are blended with those of the
+wider one by its number of documents, so a small group borrows and a large one stands alone.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ RULES = {
 }
 #: Spreads between median and limit: far outside what a group's documents usually show.
 SPREADS = 6.0
-#: Documents that a group needs before its own sketch sets the limits.
-ENOUGH = 200
+#: Documents that the quartiles of the wider group count for, beside a group's own.
+BORROWED = 200
 
 
 def _repeat_words(words: Column) -> Column:
@@ -78,11 +79,15 @@ def _limits(shares: DataFrame) -> DataFrame:
     marks = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     found = (own.alias("o").join(wide.alias("w"), F.col("o.lang").eqNullSafe(F.col("w.lang")))
              .join(F.broadcast(whole.alias("a"))))
-    chosen = {c: F.kll_sketch_get_quantile_double(
-        F.when(F.col("o.n") >= ENOUGH, F.col(f"o.{c}")).when(F.col("w.n") >= ENOUGH, F.col(f"w.{c}"))
-        .otherwise(F.col(f"a.{c}")), marks) for c in names}
-    found = found.select(F.col("o.lang").alias("lang"), F.col("o.source").alias("source"),
-                         *(q.alias(c) for c, q in chosen.items()))
+
+    def blended(own: Column, n: str, wider: Column) -> Column:
+        return F.zip_with(own, wider, lambda x, y: (x * F.col(n) + y * BORROWED) / (F.col(n) + BORROWED))
+
+    def quartiles(c: str) -> Column:
+        group, language, corpus = (F.kll_sketch_get_quantile_double(f"{t}.{c}", marks) for t in "owa")
+        return blended(group, "o.n", blended(language, "w.n", corpus))
+
+    found = found.select(F.col("o.lang").alias("lang"), F.col("o.source").alias("source"), *(quartiles(c).alias(c) for c in names))
 
     def limit(rule: str) -> Column:
         side, least = RULES[rule]
@@ -101,9 +106,10 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     words, or over half of the words in repeated windows) and ``kept``: false
     if ``base_failed`` or a share lies beyond its limit. A limit is the group's
     median plus or minus a multiple of its quartile spread. NULL languages and
-    sources form groups of their own; groups of fewer than 200 documents take
-    the limits of the language, or else of the whole corpus. Only documents that
-    pass the fixed rules feed the sketches.
+    sources form groups of their own. Median and
+    spread are blended with those of the language, and these with the whole
+    corpus's, each counting for 200 documents. Only documents that pass the
+    fixed rules feed the sketches.
     """
     checkpoint_root(docs.sparkSession)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -123,7 +129,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     return joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(verdict, F.lit(True))).alias("kept"),
-        "symbol_share", "dup_line_share", "repeat_share", "upper_share", "word_length")
+        "symbol_share", "dup_line_share", "repeat_share", "upper_share", "word_length", *(f"{r}_limit" for r in RULES))
 
 
 def adaptive_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,3 +46,15 @@ def test_counts_match_a_plain_count_and_symbol_texts_are_dropped(rows):
 
 def test_empty_table(rows):
     assert quality_rules(rows([], lang=[], source=[])).collect() == []
+
+
+def test_limits_do_not_jump_with_the_size_of_a_group(rows):
+    def limits(n):
+        rng = random.Random(3)
+        texts = [" ".join(f"w{rng.randrange(5000)}" + "#" * (k % 10 == 0) for k in range(100)) for _ in range(n)]
+        plain = [" ".join(f"w{rng.randrange(5000)}" for _ in range(100)) for _ in range(400)]
+        docs = rows(texts + plain, lang=["en"] * (n + 400), source=["tagged"] * n + ["plain"] * 400)
+        found = quality_rules(docs).where(f"doc_id < {n}")
+        return {r.symbol_share_limit for r in found.select("symbol_share_limit").distinct().collect()}
+    (few,), (fewer,), (more,) = limits(20), limits(199), limits(201)
+    assert few < fewer and abs(more - fewer) < 0.001
