@@ -15,9 +15,11 @@ PAID = 2
 METRICS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
 
 
-def paid_visits(orders: DataFrame, as_of: str, months: int | None = None) -> DataFrame:
+def paid_visits(orders: DataFrame, as_of: str, months: int | None = None, *more: str) -> DataFrame:
     """Paid current orders of known customers before ``as_of``, of the last ``months`` only if given.
 
+    ``more`` names further columns to keep.
+
     All versions of an order carry the same trade date, so the raw feed is
     filtered before it is reduced.
     """
@@ -25,7 +27,7 @@ def paid_visits(orders: DataFrame, as_of: str, months: int | None = None) -> Dat
     within = F.col("trade_date") < end
     if months is not None:
         within &= F.col("trade_date") >= F.add_months(end, -months)
-    raw = orders.where(within).select("order_no", "mid", "gid", "trade_date", "status", "pay_amount", "mtime")
+    raw = orders.where(within).select("order_no", "mid", "gid", "trade_date", "status", "pay_amount", "mtime", *more)
     return current_orders(raw).where((F.col("status") == PAID) & F.col("gid").isNotNull())
 
 
