@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -48,7 +47,12 @@ class Vocabulary:
                 self.output[i] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 self.ids[piece], self.scores[piece], self.output[i] = i, model.get_score(i), piece.encode()
-        self.longest = max(map(len, self.ids))
+        # Lengths of the pieces with the same last four characters, longest first; fewer characters may be a piece too.
+        sizes: dict[str, set[int]] = {}
+        for piece in self.ids:
+            if len(piece) > 3:
+                sizes.setdefault(piece[-4:], {1, 2, 3}).add(len(piece))
+        self.sizes = {ending: tuple(sorted(found, reverse=True)) for ending, found in sizes.items()}
 
 
 class Segmenter:
@@ -62,7 +66,7 @@ class Segmenter:
     def learn(self, words: set[str]) -> dict[str, tuple[int, ...]]:
         """A table that holds the piece ids of at least ``words``."""
         if len(self.table) > KNOWN:
-            self.table.clear()
+            self.table = {word: self.table[word] for word in words & self.table.keys()}
         self.table.update(self.words(sorted(words.difference(self.table))))
         return self.table
 
@@ -90,15 +94,18 @@ class Segmenter:
 
     def words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
         """Piece ids of each word; ``words`` are distinct and sorted."""
-        ids, longest, stands, of_byte = self.vocabulary.ids, self.vocabulary.longest, self.stands, self.vocabulary.of_byte
+        ids, sizes, stands, of_byte = self.vocabulary.ids, self.vocabulary.sizes, self.stands, self.vocabulary.of_byte
         found, before, last = {}, "", [""]
         for word in words:
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                for size in sizes.get(word[max(0, end - 4):end], (3, 2, 1)):
+                    start = end - size
+                    if start < 0:
+                        continue
                     piece = word[start:end]
-                    if piece in ids or end - start == 1:
+                    if piece in ids or size == 1:
                         known = stands.get((last[start], piece))
                         if known or known is None and self._stands(last[start], piece):
                             last.append(piece)
@@ -122,12 +129,15 @@ def _encode(vocabulary: Vocabulary, carry: tuple[str, ...]):
         segmenter = Segmenter(vocabulary)
         for part in slices(batches, "text", SLICE):
             texts = [_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in part.column("text").to_pylist()]
-            table = segmenter.learn(set(chain.from_iterable(texts)))
-            flat, ends = array("i"), [0]
-            for words in texts:
-                flat.extend(chain.from_iterable(map(table.__getitem__, words)))
-                ends.append(len(flat))
-            pieces = pa.ListArray.from_arrays(pa.array(np.array(ends, np.int32)), pa.array(np.frombuffer(flat, np.int32)))
+            words = pa.array(chain.from_iterable(texts), pa.large_string()).dictionary_encode()
+            kinds = words.dictionary.to_pylist()
+            table = segmenter.learn(set(kinds))
+            found = [table[word] for word in kinds]
+            # Arrow repeats the pieces of each kind of word where the texts have it.
+            flat = pa.array(found, pa.list_(pa.int32())).take(words.indices).flatten()
+            size = np.fromiter(map(len, found), np.int64, len(found))[words.indices.to_numpy()]
+            ends = np.concatenate([[0], np.cumsum(size)])[np.cumsum([0, *map(len, texts)])]
+            pieces = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), flat)
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in carry), pieces], [*carry, "pieces"])
     return run
 
