@@ -8,23 +8,27 @@ from pyspark.sql import functions as F
 LOCAL_ZONE = "Asia/Shanghai"
 
 
+def _utc_wall(seconds: Column) -> Column:
+    """Epoch seconds, with fractions, to UTC wall-clock time. No step depends on the session's zone and its clock changes."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
 def to_local_time(instant: Column, zone: str = LOCAL_ZONE) -> Column:
     """A zoned instant (``timestamp``) to ``zone`` wall-clock time without zone."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.to_utc_timestamp(instant, F.current_timezone())
-                              .cast("timestamp_ntz"))
+    seconds = F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), _utc_wall(seconds))
 
 
 def local_to_epoch(local: Column, zone: str = LOCAL_ZONE) -> Column:
     """Wall-clock time in ``zone`` to whole epoch seconds (fractions dropped)."""
-    utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
-    return F.floor(F.unix_micros(F.from_utc_timestamp(utc_wall.cast("timestamp"), F.current_timezone()))
-                   / 1_000_000).cast("bigint")
+    since = F.convert_timezone(F.lit(zone), F.lit("UTC"), local) - F.lit("1970-01-01").cast("timestamp_ntz")
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    return F.floor(sum(F.extract(F.lit(part), since) * seconds for part, seconds in parts.items())).cast("bigint")
 
 
 def epoch_to_local(seconds: Column, zone: str = LOCAL_ZONE) -> Column:
     """Epoch seconds to ``zone`` wall-clock time without zone."""
-    utc = F.to_utc_timestamp(F.timestamp_seconds(seconds), F.current_timezone()).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), _utc_wall(seconds))
 
 
 def format_time(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
