@@ -1,3 +1,7 @@
+import os
+import tempfile
+
+import pytest
 from compare import assert_same, duck
 from pyspark.sql import functions as F
 
@@ -9,6 +13,21 @@ def test_daily_rollup_stream(spark, sf001):
     assert_same(got, duck(streams.STREAM_DAILY_ROLLUP_SQL, sf001))
 
 
+@pytest.fixture(scope="module")
+def feed_in_files(spark, sf001):
+    """The warehouse with its order feed stored as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in ("shop_agents", "staff", "members", "contacts", "invite_log"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{sf001}/shop_orders.parquet").repartition(3).write.parquet(f"{folder}/shop_orders.parquet")
+    return os.path.abspath(folder)
+
+
+def test_daily_rollup_of_a_feed_in_several_files(spark, sf001, feed_in_files):
+    got = streams.stream_daily_rollup(spark, feed_in_files)
+    assert_same(got, duck(streams.STREAM_DAILY_ROLLUP_SQL, sf001))
+
+
 def test_once_per_day_keys(spark, sf001):
     got = streams.stream_once_per_day(spark, sf001)
     assert got.count() == got.select("aid", "gid", "day").distinct().count()
