@@ -28,6 +28,12 @@ def test_daily_rollup_of_a_feed_in_several_files(spark, sf001, feed_in_files):
     assert_same(got, duck(streams.STREAM_DAILY_ROLLUP_SQL, sf001))
 
 
+def test_decisions_on_a_feed_in_several_files(spark, sf001, feed_in_files):
+    got = streams.stream_once_per_day(spark, feed_in_files)
+    assert_same(got.select("aid", "gid", "day"), duck(streams.STREAM_ONCE_PER_DAY_KEYS_SQL, sf001))
+    assert streams.outreach_stream_job(spark, feed_in_files).count() > 0
+
+
 def test_once_per_day_keys(spark, sf001):
     got = streams.stream_once_per_day(spark, sf001)
     assert got.count() == got.select("aid", "gid", "day").distinct().count()
