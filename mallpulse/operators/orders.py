@@ -23,6 +23,16 @@ def version_key(mtime: str = "mtime") -> Column:
     return F.coalesce(F.col(mtime), F.lit(OLDEST).cast("timestamp_ntz"))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt out by ``keys`` before they are reduced, so that no task holds more than its share in memory.
+
+    The task count is the session's shuffle partition setting. An explicit count is
+    not coalesced by adaptive execution, which goes by compressed bytes and would
+    give few tasks many more rows than they take up in memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def current_orders(orders: DataFrame, key: str = "order_no", version: str = "mtime") -> DataFrame:
     """One row per ``key``: the newest version, columns in their input order."""
     vkey = "__version"

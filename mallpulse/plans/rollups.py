@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.operators import rollups
-from mallpulse.operators.orders import current_orders
+from mallpulse.operators.orders import current_orders, spread
 from mallpulse.operators.sales import in_date_range
 from mallpulse.plans.sales import CURRENT_ORDERS_SQL
 from mallpulse.plans.scorecard import LATEST_MEMBER_SQL
@@ -164,15 +164,16 @@ def load_new_days(spark: SparkSession, rows: DataFrame, target: str, as_of: str,
     counts of every loaded day must add up to the source's, or it raises.
     """
     schema = roll(rows.limit(0)).schema
-    latest = latest_loaded_days(spark, target, schema)
-    loaded = latest.collect()  # one row per mall
+    loaded = latest_loaded_days(spark, target, schema).collect()  # one row per mall
     back, default = dt.timedelta(days=lookback_days), dt.date.fromisoformat(empty_latest)
     unread = F.col(day) > F.lit(default - back)
     if loaded:
         known = F.col("mid").isin([r.mid for r in loaded])
         unread = (known & (F.col(day) > F.lit(min(r.latest for r in loaded) - back))) | (~known & unread)
     as_of_date = F.lit(as_of).cast("date")
-    # One row per mall already loaded; malls not yet in the target start after ``empty_latest``.
+    # A mall can hold a large share of all rows, so they aren't shuffled by mall to meet its one row here.
+    latest = F.broadcast(spark.createDataFrame(loaded, "mid bigint, latest date"))
+    # Malls not yet in the target start after ``empty_latest``.
     start = F.date_sub(F.coalesce("latest", F.lit(empty_latest).cast("date")), lookback_days)
     fresh = (
         rows.where(unread & (F.col(day) < as_of_date) & F.col("mid").isNotNull())
@@ -180,7 +181,7 @@ def load_new_days(spark: SparkSession, rows: DataFrame, target: str, as_of: str,
         .where(F.col(day) > start)
         .drop("latest")
     )
-    source = (current_orders(fresh) if versioned else fresh).checkpoint()
+    source = (current_orders(spread(fresh, "order_no")) if versioned else fresh).checkpoint()
     first = source.agg(F.min(day)).first()[0]
     if first is None:
         return 0

@@ -68,3 +68,23 @@ def test_stored_days_are_checked_and_loaded_once(spark, sf0001):
 
 def test_nightly_rollups_load_each_day_once(spark, sf001):
     assert_same(rollups.nightly_rollups_job(spark, sf001), duck(rollups.NIGHTLY_ROLLUPS_SQL, sf001))
+
+
+def test_new_days_are_not_shuffled_by_mall(spark, sf0001, monkeypatch):
+    shuffles = []
+
+    def watched(rows, *args):
+        shuffles.append(rows._jdf.queryExecution().executedPlan().toString())
+        return current_orders(rows, *args)
+
+    monkeypatch.setattr(rollups, "current_orders", watched)
+    target, orders = run_folder(spark, "rollup-plan"), Tables(spark, sf0001).shop_orders
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # As if the tables were large.
+    try:
+        assert rollups.load_new_days(spark, orders, target, "2024-12-01") > 0
+        assert rollups.load_new_days(spark, orders, target, "2025-01-01") > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plans = [p for p in shuffles if "hashpartitioning(order_no" in p]
+    assert len(plans) == 2 and not any("hashpartitioning(mid" in p for p in plans)
