@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallpulse.operators.orders import current_orders, current_orders_flagged
+from mallpulse.operators.orders import current_orders, current_orders_flagged, spread
 
 DAY_KEYS = ["stat_date", "mid", "sid"]
 CATEGORY_KEYS = ["stat_date", "mid", "sid", "prm_category_1", "prm_category_2"]
@@ -117,7 +117,8 @@ def shop_sales_trend(orders: DataFrame) -> DataFrame:
     the change in percent of that with one place, halves away from 0, and NULL
     if it is 0.
     """
-    cur = current_orders(orders.select("order_no", "mid", "sid", "gid", "trade_date", "origin_amount", "mtime"))
+    feed = orders.select("order_no", "mid", "sid", "gid", "trade_date", "origin_amount", "mtime")
+    cur = spread(current_orders(spread(feed, "order_no")), "mid", "sid", "gid")
     grains = [F.struct(F.lit(p).alias("period"), F.trunc("trade_date", p).cast("date").alias("period_start")) for p in ("week", "month")]
     totals = cur.select("mid", "sid", "gid", "origin_amount", F.inline(F.array(*grains))).groupBy(
         "mid", "sid", "period", "period_start").agg(

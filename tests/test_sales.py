@@ -1,7 +1,9 @@
 from compare import assert_same, duck
 
+from mallpulse.operators.sales import shop_sales_trend
 from mallpulse.plans import sales
 from mallpulse.session import run_folder
+from mallpulse.sources.tables import Tables
 
 
 def test_shop_daily_stats_matches_sql(spark, sf001):
@@ -32,3 +34,8 @@ def test_sales_trend(spark, sf001):
     assert_same(stored, duck(sales.SHOP_SALES_TREND_SQL, sf001))
     by_grain = stored.groupBy("mid", "sid").pivot("period", ["week", "month"]).sum("sales_amount")
     assert by_grain.where("week <> month").count() == 0
+
+
+def test_sales_trend_deals_out_orders_by_an_explicit_count(spark, sf001):
+    trend = shop_sales_trend(Tables(spark, sf001).shop_orders)
+    assert trend._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
