@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mallpulse.operators.orders import current_orders
+from mallpulse.operators.orders import current_orders, spread
 from mallpulse.plans.storage import (append, files_per_slice, path_exists, replace_slices, staged_overwrite)
 from mallpulse.session import checkpoint_root
 
@@ -181,11 +181,11 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, key: str =
     if path_exists(spark, target):
         stored = spark.read.schema(batch.schema).parquet(target)
         touched = batch.select(partition_col).distinct()
-        merged = current_orders(stored.join(touched, partition_col, "left_semi").unionByName(batch), key, version)
+        rows = stored.join(touched, partition_col, "left_semi").unionByName(batch)
     else:
-        merged = current_orders(batch, key, version)
+        rows = batch
     checkpoint_root(spark)
-    merged = merged.checkpoint()
+    merged = current_orders(spread(rows, key), key, version).checkpoint()
     sizes = merged.agg(F.count(F.lit(1)).alias("n"), F.countDistinct(partition_col).alias("k")).first()
     # The checkpoint holds the merged rows, so the touched partitions can be written directly.
     replace_slices(spark, merged, target, [partition_col], spread=files_per_slice(sizes.n, sizes.k))

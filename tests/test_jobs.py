@@ -3,6 +3,7 @@ import datetime as dt
 from compare import assert_same, duck
 from pyspark.sql import functions as F
 
+from mallpulse.operators.orders import current_orders
 from mallpulse.plans import jobs, sync
 
 
@@ -68,3 +69,15 @@ def test_conform_rules(spark):
     except ValueError:
         return
     raise AssertionError("NULL in a NOT NULL column was accepted")
+
+
+def test_upsert_deals_out_orders_by_an_explicit_count(spark, sf0001, monkeypatch):
+    plans = []
+
+    def watched(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return current_orders(rows, *args)
+
+    monkeypatch.setattr(sync, "current_orders", watched)
+    jobs.order_upsert_job(spark, sf0001)
+    assert len(plans) == 3 and all("REPARTITION_BY_NUM" in p for p in plans)
