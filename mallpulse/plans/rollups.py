@@ -237,5 +237,5 @@ def nightly_rollups_job(spark: SparkSession, base_dir: str, target: str | None =
     def compared(name: str, source: DataFrame, day: str, roll: Callable[[DataFrame], DataFrame]) -> DataFrame:
         stored = read_table_or_empty(spark, f"{target}/{name}", roll(source.limit(0)).schema)
         return reconcile_days(source, day, stored, nights[-1]).select(F.lit(name).alias("rollup"), "*")
-    return compared("customer", current_orders(orders), "trade_date", customer_rollup).unionByName(
+    return compared("customer", current_orders(spread(orders, "order_no")), "trade_date", customer_rollup).unionByName(
         compared("payment", t.payments, "sales_date", rollups.payment_rollup))
