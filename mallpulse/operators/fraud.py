@@ -10,6 +10,7 @@ on the way is a group.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from mallpulse.session import checkpoint_root
 
 #: How far above the least weight one step of peeling reaches.
 STEP = 0.25
+#: Most customers and shops of a core that is peeled to its end in memory; larger graphs stay in tables.
+CORE = 500
 
 
 def suspicious_links(orders: DataFrame, payments: DataFrame, excluded_customers=()) -> DataFrame:
@@ -38,8 +41,37 @@ def suspicious_links(orders: DataFrame, payments: DataFrame, excluded_customers=
     return links.join(known, "sid").select("gid", "sid", "orders", "refunded", (F.col("score") / F.ln(F.col("customers") + 5)).alias("weight"))
 
 
-def _weights(links: DataFrame, end: str) -> DataFrame:
-    return links.groupBy(end).agg(F.sum("weight").alias("total"))
+def _weights(links: DataFrame) -> DataFrame:
+    """``end, id, total``: the weight of each customer (``end`` is gid) and shop (sid) that has links."""
+    ends = (F.struct(F.lit(end).alias("end"), F.col(end).alias("id"), "weight") for end in ("gid", "sid"))
+    return links.select(F.inline(F.array(*ends))).groupBy("end", "id").agg(F.sum("weight").alias("total"))
+
+
+def _between(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The links that have both their ends among ``members``."""
+    for end in ("gid", "sid"):
+        links = links.join(members.where(F.col("end") == end).select(F.col("id").alias(end)), end, "left_semi")
+    return links
+
+
+def _limit(density: float, least: float) -> float:
+    """The weight up to which customers and shops go in the next step."""
+    return (density if least < density * (1 - 1e-9) else least * (1 + STEP)) * (1 - 1e-9)
+
+
+def densest_of_core(gid: np.ndarray, sid: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
+    """The density of the densest part seen while peeling a small core, and which of its links are in it."""
+    ends = [np.unique(end, return_inverse=True)[1] for end in (gid, sid)]
+    left = np.ones(len(weight), bool)
+    best, found = 0.0, left
+    while left.any():
+        totals = [np.bincount(end[left], weight[left], end.max() + 1)[end] for end in ends]
+        density = weight[left].sum() / sum(len(np.unique(end[left])) for end in ends)
+        if density > best:
+            best, found = density, left
+        limit = _limit(density, min(t[left].min() for t in totals))
+        left = left & (totals[0] > limit) & (totals[1] > limit)
+    return float(best), found
 
 
 def densest_part(links: DataFrame) -> tuple[float, DataFrame]:
@@ -48,21 +80,33 @@ def densest_part(links: DataFrame) -> tuple[float, DataFrame]:
     While any customer or shop weighs less than the density, all of these go,
     which loses nothing of the densest part. Otherwise those near the least
     weight go. The result has at least about half of the greatest density.
+
+    A step stores who is left, not their links. Those are stored anew when half of
+    the members are gone. The last ``CORE`` members are peeled in memory.
     """
-    best, found = 0.0, links
+    best, found, part, stored = 0.0, links, links, None
     while True:
-        ends = [_weights(links, end).checkpoint() for end in ("gid", "sid")]
-        counts = [e.agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("total"), F.min("total").alias("least")).first() for e in ends]
-        nodes = counts[0].n + counts[1].n
+        totals = _weights(part).checkpoint()
+        # Every link counts at both of its ends.
+        nodes, twice, least = totals.agg(F.count(F.lit(1)), F.sum("total"), F.min("total")).first()
         if not nodes:
             return best, found
-        density, least = counts[0].total / nodes, min(c.least for c in counts)
+        if nodes <= CORE:
+            core = part.select("gid", "sid", "weight").toArrow()
+            density, dense = densest_of_core(*(core[c].to_numpy() for c in core.column_names))
+            if density <= best:
+                return best, found
+            members = [(end, i) for end in ("gid", "sid") for i in np.unique(core[end].to_numpy()[dense]).tolist()]
+            return density, _between(part, links.sparkSession.createDataFrame(members, "end string, id long"))
+        density = twice / 2 / nodes
+        if stored is None:
+            stored = nodes
+        elif nodes <= stored / 2:
+            links, stored = part.checkpoint(), nodes
+            part = links
         if density > best:
-            best, found = density, links
-        limit = density if least < density * (1 - 1e-9) else least * (1 + STEP)
-        for end, totals in zip(("gid", "sid"), ends):
-            links = links.join(totals.where(F.col("total") > limit * (1 - 1e-9)).select(end), end, "left_semi")
-        links = links.checkpoint()
+            best, found = density, part
+        part = _between(links, totals.where(F.col("total") > _limit(density, least)))
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import random
 
+import pytest
 from compare import assert_same, duck
 from pyspark.sql import functions as F
 
 from mallpulse.operators import fraud
 from mallpulse.operators import ledger as operators
 from mallpulse.plans import ledger as plans
+from mallpulse.session import checkpoint_root
 
 
 def test_payment_match(spark, sf001):
@@ -50,3 +52,17 @@ def test_fraud_job_reads_orders_and_ledger(spark, sf0001):
     found = plans.fraud_detection_job(spark, sf0001, contrast=1.0)
     assert found.where("kind = 'customer' and orders >= links").count() > 0
     assert found.count() == found.select("kind", "member_id").distinct().count()
+
+
+def test_peeling_stores_few_steps_and_finds_the_same_in_memory(spark, monkeypatch):
+    # Made up for the test: customer n bought at the shops 1 to n, so that peeling takes one layer after another.
+    links = spark.createDataFrame([(g, s, 1.1 ** g) for g in range(1, 25) for s in range(1, g + 1)], "gid long, sid long, weight double")
+    checkpoint_root(spark)
+    steps, weights = [], fraud._weights
+    monkeypatch.setattr(fraud, "_weights", lambda *args: steps.append(1) or weights(*args))
+    density, part = fraud.densest_part(links)
+    assert len(steps) == 1
+    monkeypatch.setattr(fraud, "CORE", 0)
+    expected, whole = fraud.densest_part(links)
+    assert len(steps) > 5 and density == pytest.approx(expected)
+    assert sorted(part.collect()) == sorted(whole.collect())
