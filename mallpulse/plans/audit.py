@@ -52,8 +52,12 @@ def identifier_by_system(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def identifier_across_systems(spark: SparkSession, base_dir: str) -> DataFrame:
-    by_system = audit.identifier_by_system(all_occurrences(spark, base_dir))
-    out = audit.identifier_across_systems(by_system)
+    return across_systems(audit.identifier_by_system(all_occurrences(spark, base_dir)))
+
+
+def across_systems(by_system: DataFrame) -> DataFrame:
+    """The cross-system table from the per-system one, which may be a stored copy."""
+    out = audit.identifier_across_systems(by_system.drop("ctime"))
     return audit.with_run_time(out).select("type", "field_value", "systems", "fields", "system_type",
                                            "field_name", "ctime")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,14 @@ LOG = logging.getLogger(__name__)
 Query = Callable[[SparkSession, str, str], DataFrame]
 
 
+@dataclass(frozen=True)
+class FromStored:
+    """A table computed from another one that the same job has just stored."""
+
+    table: str
+    query: Callable[[DataFrame], DataFrame]
+
+
 def _daily_sales(spark: SparkSession, base_dir: str, as_of: str) -> DataFrame:
     return sales.shop_daily_stats(spark, base_dir, end=_day_before(as_of))
 
@@ -31,7 +40,7 @@ def _day_before(as_of: str) -> str:
 
 
 #: The tables that each job stores, and the query behind each.
-JOBS: dict[str, dict[str, Query]] = {
+JOBS: dict[str, dict[str, Query | FromStored]] = {
     "shop_affinity": {"rules": affinity.rule_kulc_ir},
     "customer_rfm": {"scores": customers.customer_rfm},
     "customer_retention": {"cohorts": customers.customer_retention},
@@ -40,7 +49,7 @@ JOBS: dict[str, dict[str, Query]] = {
     "shop_scorecard": {"scores": scorecard.shop_scorecard},
     "identifier_audit": {
         "by_system": lambda spark, base_dir, as_of: audit.identifier_by_system(spark, base_dir),
-        "across_systems": lambda spark, base_dir, as_of: audit.identifier_across_systems(spark, base_dir),
+        "across_systems": FromStored("by_system", audit.across_systems),
     },
     "order_rollup": {"rollup": lambda spark, base_dir, as_of: rollups.order_rollup_by_shop(spark, base_dir)},
 }
@@ -49,13 +58,17 @@ SCHEDULE = ("shop_affinity", "customer_rfm", "customer_retention", "shop_daily_s
             "identifier_audit", "shop_join", "order_rollup")
 
 
-def run_step(spark: SparkSession, base_dir: str, target: str, as_of: str, tables: Mapping[str, Query]) -> int:
-    """Store a job's tables as the snapshots of ``as_of``; returns the rows that they hold."""
-    return sum(store_snapshot(spark, query(spark, base_dir, as_of), f"{target}/{name}", as_of).count() for name, query in tables.items())
+def run_step(spark: SparkSession, base_dir: str, target: str, as_of: str, tables: Mapping[str, Query | FromStored]) -> int:
+    """Store a job's tables, in their order, as the snapshots of ``as_of``; returns the rows that they hold."""
+    stored: dict[str, DataFrame] = {}
+    for name, query in tables.items():
+        rows = query.query(stored[query.table]) if isinstance(query, FromStored) else query(spark, base_dir, as_of)
+        stored[name] = store_snapshot(spark, rows, f"{target}/{name}", as_of)
+    return sum(table.count() for table in stored.values())
 
 
 def nightly_batch_job(spark: SparkSession, base_dir: str, target: str | None = None, as_of: str = AS_OF,
-                      schedule=SCHEDULE, jobs: Mapping[str, Mapping[str, Query]] = JOBS) -> DataFrame:
+                      schedule=SCHEDULE, jobs: Mapping[str, Mapping[str, Query | FromStored]] = JOBS) -> DataFrame:
     """Run the jobs of ``schedule`` in order and report how each one ended.
 
     Each job stores its tables under ``target`` by its name, and the report goes to

@@ -29,3 +29,15 @@ def test_a_failing_job_stops_no_other(spark, sf0001):
     report = nightly.nightly_batch_job(spark, sf0001, target, schedule=("a", "b", "c"), jobs={"a": {"t": broken}, "c": {"t": fine, "u": fine}})
     assert sorted(map(tuple, report.collect())) == [(1, "a", "aborting", None), (2, "b", "aborting", None), (3, "c", "successful", 6)]
     assert sorted(os.listdir(f"{target}/c")) == ["t", "u"]
+
+
+def test_a_table_can_be_computed_from_the_one_stored_before_it(spark, sf0001):
+    reads = []
+
+    def first(spark, base_dir, as_of):
+        reads.append(base_dir)
+        return spark.range(5)
+    tables = {"a": first, "b": nightly.FromStored("a", lambda stored: stored.where("id > 2"))}
+    assert nightly.run_step(spark, sf0001, run_folder(spark, "nightly-stored"), nightly.AS_OF, tables) == 7
+    assert reads == [sf0001]
+    assert nightly.JOBS["identifier_audit"]["across_systems"].table == "by_system"
