@@ -9,7 +9,9 @@ chances smooth the word counts.
 
 Both trees stay in tables: counts are aggregated, and chances are joined to the
 contexts that need them. Results go back to the texts by way of the slices of
-the corpus that hold the context.
+the corpus that hold the context. A context and the shorter ones it falls back
+on end in the same word, so the tree grows in shares of the last words, one after
+the other, and only one share's tables take up disk at a time.
 """
 
 from __future__ import annotations
@@ -17,11 +19,13 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.llm.words import U64, Words, mix, slices
@@ -39,6 +43,8 @@ END, START = 256, 32
 _END_OF_TEXT, _START_OF_TEXT = U64(0x8F1BBCDCBFA53E0B), U64(0x5BE0CD19137E2179)
 _STEP = U64(0xD6E8FEB86659FD93)
 GROUPS = 256
+#: Parts into which contexts are dealt by their last word. More parts need less disk and read the texts more often.
+SHARES = 8
 
 
 def _held_out(doc_id: int | None) -> bool:
@@ -61,25 +67,30 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["word", "spelling", "n"])
 
 
-def _tokens(part: pa.RecordBatch, back: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The text of each token, a hash of its last ``back`` words, and of each token after its last 0 to ``back`` words."""
+def _tokens(part: pa.RecordBatch, back: int, share: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Tokens whose previous word is in the share: text, a hash of the last ``back`` words, and of the token after its last 0 to ``back``."""
     words = Words(part.column("text"), lower=True)
-    token = np.insert(words.hash, words.first[1:], _END_OF_TEXT)
+    tokens = np.insert(words.hash, words.first[1:], _END_OF_TEXT)
     text = np.repeat(np.arange(part.num_rows), np.diff(words.first) + 1)
-    place = np.arange(len(token)) - (words.first[:-1] + np.arange(part.num_rows))[text]
-    context, grams = np.zeros(len(token), U64), [token]
+    first = words.first[:-1] + np.arange(part.num_rows)
+    previous = np.roll(tokens, 1)
+    previous[first] = _START_OF_TEXT
+    rows = np.flatnonzero(previous % U64(SHARES) == share)
+    text, token = text[rows], tokens[rows]
+    place = rows - first[text]
+    context, grams = np.zeros(len(rows), U64), [token]
     for k in range(1, back + 1):
-        before = np.where(place >= k, np.roll(token, k), _START_OF_TEXT)
+        before = np.where(place >= k, tokens[np.maximum(rows - k, 0)], _START_OF_TEXT)
         context = mix(context * _STEP + before)
         grams.append(mix(context * _STEP + token + U64(k)))
     return text, context, grams
 
 
-def _followers(back: int):
+def _followers(back: int, share: int):
     """How often training texts hold each token after its last ``back`` words; 0 if only others do."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            text, context, grams = _tokens(part, back)
+            text, context, grams = _tokens(part, back, share)
             kinds, places, kind = np.unique(grams[back], return_index=True, return_inverse=True)
             count = np.bincount(kind, _learnt(part)[text], len(kinds)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -88,15 +99,15 @@ def _followers(back: int):
     return run
 
 
-def _postings(back: int):
+def _postings(back: int, share: int):
     """One row for each token and context in a slice with the text of every occurrence."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for part in slices(batches, "text"):
-            text, _, grams = _tokens(part, back)
+            text, _, grams = _tokens(part, back, share)
             order = np.argsort(grams[back], kind="stable")
             gram, text = grams[back][order], text[order].astype(np.uint16)
-            first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
+            first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]])[:len(gram)])
             ends = np.append(first, len(order)).astype(np.int32) * 2
             texts = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(text.tobytes())])
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), number)), pa.array(gram[first].astype(np.int64)), texts],
@@ -183,17 +194,33 @@ def lengthen(followers: DataFrame, shorter: DataFrame) -> DataFrame:
     the gain in log-likelihood exceeds the number of different followers it has
     to learn by ``DIVERGENCE``. That number is also the weight of the shorter context.
     """
-    rows = followers.join(shorter.withColumnRenamed("gram", "shorter"), "shorter").select("gram", "context", "n", "seen", "score").checkpoint()
+    rows = followers.join(shorter.withColumnRenamed("gram", "shorter"), "shorter").select("gram", "context", "n", "seen", "score")
     n, held = F.col("n"), F.col("held")
-    states = (rows.where("n > 0").groupBy("context")
-              .agg(F.sum("n").alias("held"), F.count(F.lit(1)).alias("kinds"), F.sum(n * (F.log(n) - F.col("score") * math.log(10))).alias("gain"))
-              .where((held >= LEAST) & (F.col("gain") - held * F.log(held) >= F.col("kinds") + DIVERGENCE)).drop("gain"))
+    learnt = n > 0
+    # The states read every column, as the join below does, so that both share the exchanges of the join above.
+    states = (rows.groupBy("context")
+              .agg(F.sum("n").alias("held"), F.count_if(learnt).alias("kinds"),
+                   F.sum(F.when(learnt, n * (F.log(n) - F.col("score") * math.log(10)))).alias("gain"), F.max("seen").alias("read"))
+              .where((held >= LEAST) & (F.col("gain") - held * F.log(held) >= F.col("kinds") + DIVERGENCE) & F.col("read").isNotNull())
+              .drop("gain", "read"))
     # A new word's chance may be too small for anything but its logarithm.
     mixed = F.when(n > 0, F.log10(n + F.col("kinds") * F.pow(F.lit(10.0), "score"))).otherwise(F.log10("kinds") + F.col("score"))
     return rows.join(states, "context", "left").select(
         "gram", "seen", F.coalesce(mixed - F.log10(held + F.col("kinds")), "score").alias("score"))
 
 
+@contextmanager
+def _shuffles_dropped_after_use(spark: SparkSession):
+    """Queries made in here remove their shuffle files as soon as they end."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _sum_up(group: pa.Table) -> pa.Table:
     """Per text of one slice: tokens, known tokens, and both sums of log10 chances."""
     texts = group["texts"].combine_chunks()
@@ -206,22 +233,10 @@ def _sum_up(group: pa.Table) -> pa.Table:
                      "known": sums[1].astype(np.int64), "base": sums[2], "score": sums[3]})
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
-    """Score every whole text by a tree grown from the texts outside the held-out fold.
-
-    ``docs`` needs ``doc_id`` (an integer) and ``text``. Tokens are the words, A-Z
-    lower-cased, and one end of text. Returns one row per input row: ``doc_id``,
-    ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
-    ``base_score`` (add-one word frequencies) and ``score``, both log10 chances of
-    the text. NULL and blank texts are an end alone. Without training texts every
-    byte is equally likely. Equality of words and contexts is that of 64-bit hashes.
-    """
-    checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(FOLDS)) == HELD_OUT
+def _single_words(texts: DataFrame, ends: int) -> tuple[DataFrame, int, int]:
+    """``gram, seen, score`` of tokens without a context, and the number of training tokens and of their kinds."""
     words = (texts.mapInArrow(_counts, "word long, spelling binary, n long").groupBy("word", "spelling")
              .agg(F.sum("n").alias("n")).checkpoint())
-    ends = texts.where(~fold).count()
     seen = words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1)), F.count(F.when(F.col("n") == 1, 1))).first()
     total, kinds, once = (seen[0] or 0) + ends, seen[1] + (ends > 0), seen[2]
 
@@ -232,18 +247,42 @@ def score_texts(docs: DataFrame) -> DataFrame:
     chance = F.log10((F.col("n") + new * F.pow(F.lit(10.0), "spelt")) / (total - ends + new))
     rare = F.col("spelt") + math.log10(new / (total - ends + new))
     score = F.when(F.col("n") > 0, chance).otherwise(rare) + math.log10(1 - last)
-    end = docs.sparkSession.range(1).select(F.lit(int(_END_OF_TEXT.astype(np.int64))).alias("gram"), F.lit(ends).cast("long").alias("seen"),
-                                            F.lit(math.log10(last)).alias("score"))
-    table = words.join(spelling_scores(words), "word").select(F.col("word").alias("gram"), F.col("n").alias("seen"), score.alias("score")).unionByName(end)
+    end = texts.sparkSession.range(1).select(F.lit(int(_END_OF_TEXT.astype(np.int64))).alias("gram"), F.lit(ends).cast("long").alias("seen"),
+                                             F.lit(math.log10(last)).alias("score"))
+    table = words.join(spelling_scores(words), "word").select(F.col("word").alias("gram"), F.col("n").alias("seen"), score.alias("score"))
+    return table.unionByName(end).checkpoint(), total, kinds
+
+
+def _score_share(texts: DataFrame, table: DataFrame, base: Column, share: int) -> DataFrame:
+    """Sums per text over the tokens whose previous word is in the share."""
     for back in range(1, WORDS_BACK + 1):
-        followers = texts.mapInArrow(_followers(back), "gram long, context long, shorter long, n long").groupBy("gram").agg(
+        followers = texts.mapInArrow(_followers(back, share), "gram long, context long, shorter long, n long").groupBy("gram").agg(
             F.any_value("context").alias("context"), F.any_value("shorter").alias("shorter"), F.sum("n").alias("n"))
         table = lengthen(followers, table)
+    return (texts.mapInArrow(_postings(WORDS_BACK, share), "slice long, gram long, texts binary").join(table, "gram")
+            .select("slice", "texts", F.col("seen").alias("n"), base.alias("base"), "score").groupBy("slice")
+            .applyInArrow(_sum_up, "slice long, text long, words long, known long, base double, score double"))
+
+
+def score_texts(docs: DataFrame) -> DataFrame:
+    """Score every whole text by a tree grown from the texts outside the held-out fold.
 
-    base = F.log10((F.col("seen") + 1) / F.lit(float(total + kinds + 1)))
-    found = (texts.mapInArrow(_postings(WORDS_BACK), "slice long, gram long, texts binary").join(table, "gram")
-             .select("slice", "texts", F.col("seen").alias("n"), base.alias("base"), "score").groupBy("slice")
-             .applyInArrow(_sum_up, "slice long, text long, words long, known long, base double, score double"))
+    ``docs`` needs ``doc_id`` (an integer) and ``text``. Tokens are the words, A-Z
+    lower-cased, and one end of text. Returns one row per input row: ``doc_id``,
+    ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
+    ``base_score`` (add-one word frequencies) and ``score``, both log10 chances of
+    the text. NULL and blank texts are an end alone. Without training texts every
+    byte is equally likely. Equality of words and contexts is that of 64-bit hashes.
+    """
+    checkpoint_root(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(FOLDS)) == HELD_OUT
+    with _shuffles_dropped_after_use(docs.sparkSession):
+        table, total, kinds = _single_words(texts, texts.where(~fold).count())
+        base = F.log10((F.col("seen") + 1) / F.lit(float(total + kinds + 1)))
+        shares = [_score_share(texts, table, base, share).checkpoint() for share in range(SHARES)]
+    found = reduce(DataFrame.unionByName, shares).groupBy("slice", "text").agg(
+        *(F.sum(c).alias(c) for c in ("words", "known", "base", "score")))
     return texts.mapInArrow(_ids, "slice long, text long, doc_id long").join(found, ["slice", "text"]).select(
         "doc_id", fold.alias("held_out"), F.col("words").alias("n_tokens"), F.col("known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")

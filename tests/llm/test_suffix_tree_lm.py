@@ -1,5 +1,6 @@
 import math
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -77,3 +78,18 @@ def test_rare_contexts_count_however_large_the_corpus(spark):
 def test_tables_without_rows_or_training_texts(rows):
     assert score_texts(rows([])).collect() == []
     assert all(r.score < 0 for r in score_texts(rows(["a b"])).collect())
+
+
+def test_growing_the_tree_leaves_no_shuffle_files_behind(spark, sf001):
+    def files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+    before = files()
+    scores = score_texts(spark.read.parquet(f"{sf001}/documents.parquet").limit(200))
+    # Spark removes the files in the background.
+    until = time.monotonic() + 20
+    while (left := files() - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not left
+    assert scores.count() == 200
