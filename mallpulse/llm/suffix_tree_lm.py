@@ -7,11 +7,13 @@ that ends the text so far. Below the words, a second tree over their bytes
 learns from each kind of word once, so it knows how new words are spelt, and its
 chances smooth the word counts.
 
-Both trees stay in tables: counts are aggregated, and chances are joined to the
-contexts that need them. Results go back to the texts by way of the slices of
-the corpus that hold the context. A context and the shorter ones it falls back
-on end in the same word, so the tree grows in shares of the last words, one after
-the other, and only one share's tables take up disk at a time.
+Both trees grow in groups that Spark deals out: a context and the shorter ones it
+falls back on end in the same word (or the same two bytes), so all that follows
+that word is counted and scored in one task, and sums go back to the texts by way
+of their slice of the corpus. What follows a very common word is counted in tables
+and joined instead. Groups are made in shares of the last words, one after the
+other, and only one share takes up disk at a time. Their rows hold many values
+each, packed into binary columns.
 """
 
 from __future__ import annotations
@@ -24,11 +26,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallpulse.llm.words import U64, Words, mix, slices
+from mallpulse.llm.words import SLICE_BYTES, U64, Words, mix, slices
 from mallpulse.session import checkpoint_root
 
 FOLDS, HELD_OUT = 7, 2
@@ -42,9 +45,15 @@ PRIOR = 5.0
 END, START = 256, 32
 _END_OF_TEXT, _START_OF_TEXT = U64(0x8F1BBCDCBFA53E0B), U64(0x5BE0CD19137E2179)
 _STEP = U64(0xD6E8FEB86659FD93)
+#: Parts into which the bytes of words are dealt.
 GROUPS = 256
-#: Parts into which contexts are dealt by their last word. More parts need less disk and read the texts more often.
+#: Parts into which contexts are dealt by their last word. More parts need less disk and read the tokens more often.
 SHARES = 8
+#: Tokens, or kinds of tokens, that a task takes up at once, more or less.
+GROUP = 1 << 18
+#: Training tokens after one word from which on they are shared out among tasks.
+COMMON = 4_000_000
+_SUMS = "slice long, text binary, score binary"
 
 
 def _held_out(doc_id: int | None) -> bool:
@@ -67,30 +76,58 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["word", "spelling", "n"])
 
 
-def _tokens(part: pa.RecordBatch, back: int, share: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Tokens whose previous word is in the share: text, a hash of the last ``back`` words, and of the token after its last 0 to ``back``."""
+def _packed(values: np.ndarray, size: np.ndarray) -> pa.Array:
+    """One binary value for each row, with the next ``size`` values end to end."""
+    ends = (np.append(0, np.cumsum(size)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(values.tobytes())])
+
+
+def _unpacked(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+
+
+def _dealt(number: int, group: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each group of a slice's values, which keep their order."""
+    order = np.argsort(group, kind="stable")
+    groups, size = np.unique(group, return_counts=True)
+    return pa.RecordBatch.from_pydict({"slice": np.full(len(groups), number), "part": groups.astype(np.int64)}
+                                      | {name: _packed(x[order], size) for name, x in columns.items()})
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    return enumerate(slices(batches, "text", 2 * SLICE_BYTES), TaskContext.get().partitionId() << 32)
+
+
+def _with_ends(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a slice's tokens, and how many each text has."""
     words = Words(part.column("text"), lower=True)
-    tokens = np.insert(words.hash, words.first[1:], _END_OF_TEXT)
-    text = np.repeat(np.arange(part.num_rows), np.diff(words.first) + 1)
-    first = words.first[:-1] + np.arange(part.num_rows)
-    previous = np.roll(tokens, 1)
-    previous[first] = _START_OF_TEXT
-    rows = np.flatnonzero(previous % U64(SHARES) == share)
-    text, token = text[rows], tokens[rows]
-    place = rows - first[text]
+    return np.insert(words.hash, words.first[1:], _END_OF_TEXT), np.diff(words.first) + 1
+
+
+def _before(tokens: np.ndarray, place: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+    """The token ``k`` places before each of some rows; ``place`` is their place in the text."""
+    return np.where(place >= k, tokens[np.maximum(rows - k, 0)], _START_OF_TEXT)
+
+
+def _tokens(part: pa.RecordBatch, back: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Tokens after a common word: text, a hash of the last ``back`` words, and of the token after its last 0 to ``back``."""
+    tokens, size = _with_ends(part)
+    text, rows = np.repeat(np.arange(part.num_rows), size), np.arange(len(tokens))
+    place = rows - (np.cumsum(size) - size)[text]
+    rows = np.flatnonzero(np.isin(_before(tokens, place, rows, 1), common))
+    text, place, token = text[rows], place[rows], tokens[rows]
     context, grams = np.zeros(len(rows), U64), [token]
     for k in range(1, back + 1):
-        before = np.where(place >= k, tokens[np.maximum(rows - k, 0)], _START_OF_TEXT)
-        context = mix(context * _STEP + before)
+        context = mix(context * _STEP + _before(tokens, place, rows, k))
         grams.append(mix(context * _STEP + token + U64(k)))
     return text, context, grams
 
 
-def _followers(back: int, share: int):
+def _followers(back: int, common: np.ndarray):
     """How often training texts hold each token after its last ``back`` words; 0 if only others do."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            text, context, grams = _tokens(part, back, share)
+            text, context, grams = _tokens(part, back, common)
             kinds, places, kind = np.unique(grams[back], return_index=True, return_inverse=True)
             count = np.bincount(kind, _learnt(part)[text], len(kinds)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -99,12 +136,11 @@ def _followers(back: int, share: int):
     return run
 
 
-def _postings(back: int, share: int):
+def _postings(back: int, common: np.ndarray):
     """One row for each token and context in a slice with the text of every occurrence."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for part in slices(batches, "text"):
-            text, _, grams = _tokens(part, back, share)
+        for number, part in _numbered(batches):
+            text, _, grams = _tokens(part, back, common)
             order = np.argsort(grams[back], kind="stable")
             gram, text = grams[back][order], text[order].astype(np.uint16)
             first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]])[:len(gram)])
@@ -112,35 +148,176 @@ def _postings(back: int, share: int):
             texts = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(text.tobytes())])
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), number)), pa.array(gram[first].astype(np.int64)), texts],
                                              ["slice", "gram", "texts"])
-            number += 1
     return run
 
 
-def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
-    for part in slices(batches, "text"):
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(part.num_rows, number)), pa.array(np.arange(part.num_rows)),
-                                          part.column("doc_id")], ["slice", "text", "doc_id"])
-        number += 1
+def _kinds(parts: int):
+    """The kinds of tokens in each slice, dealt by their hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part in _numbered(batches):
+            kinds = np.unique(_with_ends(part)[0])
+            yield _dealt(number, kinds.astype(np.int64) % parts, kinds=kinds)
+    return run
+
+
+def _look_up(asked: pa.Table, table: pa.Table) -> pa.Table:
+    """Counts and chances of the kinds of tokens that slices ask for."""
+    known, kinds = table["gram"].to_numpy(), _unpacked(asked, "kinds", np.int64)
+    order = np.argsort(known)
+    rows = order[np.searchsorted(known, kinds, sorter=order)]
+    size = pc.binary_length(asked["kinds"]).to_numpy() // 8
+    return pa.table({"slice": asked["slice"], "part": asked["part"], "seen": _packed(table["seen"].to_numpy()[rows], size),
+                     "score": _packed(table["score"].to_numpy()[rows], size)})
+
+
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each slice: its texts, its kinds of tokens, and the tokens as places among those kinds."""
+    for number, part in _numbered(batches):
+        tokens, size = _with_ends(part)
+        kinds, codes = np.unique(tokens, return_inverse=True)
+        one = lambda x: _packed(x, np.array([len(x)]))
+        yield pa.RecordBatch.from_pydict({
+            "slice": [number], "doc_id": pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("doc_id")),
+            "size": one(size), "learnt": one(_learnt(part)), "kinds": one(kinds), "codes": [pa.compress(codes.astype(np.uint32), "zstd", asbytes=True)]})
+
+
+def _read_codes(row: pa.Table, size: np.ndarray) -> np.ndarray:
+    return np.frombuffer(pa.decompress(row["codes"][0].as_py(), 4 * int(size.sum()), "zstd"), np.uint32)
+
+
+def _with_chances(parts: int, total: int, kinds_learnt: int):
+    """Slices with the chance of each kind of token, and each text's known tokens and sum of add-one chances."""
+    def run(rows: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("part")
+        kinds, size = _unpacked(rows, "kinds", np.int64), _unpacked(rows, "size", np.int64)
+        codes = _read_codes(rows, size)
+        order = np.argsort(kinds % parts, kind="stable")
+        seen, score = np.empty(len(kinds), np.int64), np.empty(len(kinds))
+        seen[order], score[order] = _unpacked(found, "seen", np.int64), _unpacked(found, "score", float)
+        first, base = np.cumsum(size) - size, np.log10((seen + 1) / (total + kinds_learnt + 1))
+        for name, x in (("known", np.add.reduceat((seen > 0)[codes].astype(np.int64), first)), ("base", np.add.reduceat(base[codes], first)),
+                        ("score", score)):
+            rows = rows.append_column(name, _packed(x, np.array([len(x)])))
+        return rows
+    return run
+
+
+def _branches(share: int, parts: int, common: np.ndarray):
+    """Tokens whose previous word is in the share and not a common one, dealt by that word."""
+    def mine(word: np.ndarray) -> np.ndarray:
+        return (word % U64(SHARES) == share) & ~np.isin(word, common)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in (pa.table(batch.slice(i, 1)) for i in range(batch.num_rows)):
+                size, kinds = _unpacked(row, "size", np.int64), _unpacked(row, "kinds", U64)
+                codes, first = _read_codes(row, size), np.cumsum(size) - size
+                # No token of a text comes after its end.
+                at = np.flatnonzero((mine(kinds) & (kinds != _END_OF_TEXT))[codes]) + 1
+                if mine(_START_OF_TEXT):
+                    at = np.sort(np.concatenate([at, first]))
+                text = np.repeat(np.arange(len(size), dtype=np.uint32), size)[at]
+                tokens, place = kinds[codes], at - first[text]
+                last = _before(tokens, place, at, 1)
+                yield _dealt(row["slice"][0].as_py(), last // U64(SHARES) % U64(parts), text=text, last=last, token=tokens[at],
+                             before=_before(tokens, place, at, 2), score=_unpacked(row, "score", float)[codes[at]],
+                             learnt=_unpacked(row, "learnt", bool)[text])
+    return run
+
+
+def longer_chances(context: np.ndarray, token: np.ndarray, learnt: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """What ``lengthen`` gives, for all tokens after some contexts: ``score`` has the log10 chances by the next shorter ones."""
+    _, first, gram = np.unique(mix(context * _STEP + token), return_index=True, return_inverse=True)
+    _, state = np.unique(context[first], return_inverse=True)
+    n, shorter = np.bincount(gram, learnt), score[first]
+    held, kinds = np.bincount(state, n), np.bincount(state, n > 0)
+    some = np.maximum(n, 1)
+    gain = np.bincount(state, n * (np.log(some) - shorter * math.log(10))) - held * np.log(np.maximum(held, 1))
+    stands = ((held >= LEAST) & (gain >= kinds + DIVERGENCE))[state]
+    kinds, held = np.maximum(kinds, 1)[state], held[state]
+    # A new word's chance may be too small for anything but its logarithm.
+    mixed = np.where(n > 0, np.log10(some + kinds * 10 ** shorter), np.log10(kinds) + shorter) - np.log10(held + kinds)
+    return np.where(stands, mixed, shorter)[gram]
+
+
+def _totals(rows: pa.Table, score: np.ndarray) -> pa.Table:
+    """The scores of each row added up by text."""
+    text = _unpacked(rows, "text", np.uint32)
+    row = np.repeat(np.arange(len(rows)), pc.binary_length(rows["text"]).to_numpy() // 4)
+    first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (row[1:] != row[:-1])))
+    size = np.bincount(row[first], minlength=len(rows))
+    return pa.table({"slice": rows["slice"], "text": _packed(text[first], size), "score": _packed(np.add.reduceat(score, first), size)})
+
+
+def _grow(rows: pa.Table) -> pa.Table:
+    """Sums of log10 chances for each slice and text, over all tokens after some words."""
+    last, before, token = (_unpacked(rows, c, U64) for c in ("last", "before", "token"))
+    learnt, score = _unpacked(rows, "learnt", bool), _unpacked(rows, "score", float)
+    for context in (last, mix(last * _STEP + before)):
+        score = longer_chances(context, token, learnt, score)
+    return _totals(rows, score)
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """One row for each slice, with one sum for each of its texts."""
+    sums = np.bincount(_unpacked(rows, "text", np.uint32), _unpacked(rows, "score", float))
+    size = np.array([len(sums)])
+    return pa.table({"slice": rows["slice"][:1], "text": _packed(np.arange(len(sums), dtype=np.uint32), size), "score": _packed(sums, size)})
+
+
+def _texts(rows: pa.Table, sums: pa.Table) -> pa.Table:
+    """One row for each text of a slice."""
+    size = _unpacked(rows, "size", np.int64)
+    score = np.bincount(_unpacked(sums, "text", np.uint32), _unpacked(sums, "score", float), len(size))
+    return pa.table({"doc_id": rows["doc_id"].combine_chunks().flatten(), "words": size, "known": _unpacked(rows, "known", np.int64),
+                     "base": _unpacked(rows, "base", float), "score": score})
 
 
-def _bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every byte of a word, and its end, with the bytes before it packed into one number, the last one lowest."""
+def _bytes(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every byte of a word, and its end: the word's place, the bytes before packed into one number, the byte, and if the word is learnt.
+
+    The last byte before is the lowest of that number.
+    """
+    spelt = part.column("spelling").to_pylist()
+    size = np.array([len(s) + 2 for s in spelt], np.int64)
+    # Each word is a start, its bytes and an end; the start is a space, which no word holds.
+    symbol = np.frombuffer(b"".join(b" " + s + b" " for s in spelt), np.uint8).astype(np.int64)
+    word = np.repeat(np.arange(len(spelt), dtype=np.uint32), size)
+    place = np.arange(len(symbol)) - (np.cumsum(size) - size)[word]
+    context = np.zeros(len(symbol), np.int64)
+    for k in range(1, BYTES_BACK + 1):
+        context |= np.where(place >= k, np.roll(symbol, k), 0) << (8 * (k - 1))
+    symbol[np.cumsum(size) - 1] = END
+    rows = np.flatnonzero(place)
+    return word[rows], context[rows], symbol[rows], (part.column("n").to_numpy() > 0)[word[rows]]
+
+
+def _last_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte or end follows each byte in the words of a partition."""
+    grid = np.zeros(256 * (END + 1), np.int64)
     for part in batches:
-        spelt = part.column("spelling").to_pylist()
-        size = np.array([len(s) + 2 for s in spelt], np.int64)
-        # Each word is a start, its bytes and an end; the start is a space, which no word holds.
-        symbol = np.frombuffer(b"".join(b" " + s + b" " for s in spelt), np.uint8).astype(np.int64)
-        word = np.repeat(np.arange(len(spelt)), size)
-        place = np.arange(len(symbol)) - (np.cumsum(size) - size)[word]
-        context = np.zeros(len(symbol), np.int64)
-        for k in range(1, BYTES_BACK + 1):
-            context |= np.where(place >= k, np.roll(symbol, k), 0) << (8 * (k - 1))
-        symbol[np.cumsum(size) - 1] = END
-        rows = np.flatnonzero(place)
-        yield pa.RecordBatch.from_arrays(
-            [part.column("word").take(pa.array(word[rows])), pa.array(context[rows]), pa.array(symbol[rows].astype(np.int32)),
-             pa.array((part.column("n").to_numpy() > 0)[word[rows]].astype(np.int64))], ["word", "context", "symbol", "n"])
+        _, context, symbol, learnt = _bytes(part)
+        grid += np.bincount((context & 255) * (END + 1) + symbol, learnt, len(grid)).astype(np.int64)
+    cells = np.flatnonzero(grid)
+    yield pa.RecordBatch.from_pydict({"cell": cells, "n": grid[cells]})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    return enumerate((part for part in batches if part.num_rows), TaskContext.get().partitionId() << 32)
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of a block of words, dealt by the two bytes before them."""
+    for number, part in _blocks(batches):
+        word, context, symbol, learnt = _bytes(part)
+        yield _dealt(number, mix((context & 65535).astype(U64)) % U64(GROUPS), text=word, place=(context << 9 | symbol) << 1 | learnt)
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, part in _blocks(batches):
+        size = np.array([part.num_rows])
+        yield pa.RecordBatch.from_pydict({"slice": [number], "word": _packed(part.column("word").to_numpy(), size),
+                                          "n": _packed(part.column("n").to_numpy(), size)})
 
 
 def byte_chances(context: np.ndarray, symbol: np.ndarray, n: np.ndarray, chance: np.ndarray, sizes: range) -> np.ndarray:
@@ -166,24 +343,32 @@ def byte_chances(context: np.ndarray, symbol: np.ndarray, n: np.ndarray, chance:
 
 
 def spelling_scores(words: DataFrame) -> DataFrame:
-    """``word, spelt``: log10 chance of each word's bytes and end, learnt from the words with ``n > 0``, each once."""
-    places = words.mapInArrow(_bytes, "word long, context long, symbol int, n long")
-    counts = places.groupBy("context", "symbol").agg(F.sum("n").alias("n")).checkpoint()
+    """``word, n, spelt``: log10 chance of each word's bytes and end, learnt from the words with ``n > 0``, each once.
+
+    ``words`` must give its rows in the same order each time, as a checkpoint does.
+    """
     # One row at most for every pair of bytes, whatever the size of the corpus.
-    last = counts.groupBy(F.col("context").bitwiseAND(255).alias("context"), "symbol").agg(F.sum("n").alias("n")).toArrow()
-    grid = np.zeros((256, END + 1))
-    grid[last["context"].to_numpy(), last["symbol"].to_numpy()] = last["n"].to_numpy()
+    last = words.mapInArrow(_last_bytes, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    grid = np.zeros(256 * (END + 1))
+    grid[last["cell"].to_numpy()] = last["n"].to_numpy()
     before, after = np.divmod(np.arange(grid.size), END + 1)
-    known = byte_chances(before, after, grid.ravel(), np.full(grid.size, 1 / (END + 1)), range(2)).reshape(grid.shape)
+    known = byte_chances(before, after, grid, np.full(grid.size, 1 / (END + 1)), range(2)).reshape(256, END + 1)
+
+    def longer(rows: pa.Table) -> pa.Table:
+        place = _unpacked(rows, "place", np.int64)
+        pairs, pair = np.unique(place >> 1, return_inverse=True)
+        context, symbol = pairs >> 9, pairs & 511
+        chance = byte_chances(context, symbol, np.bincount(pair, place & 1), known[context & 255, symbol], range(2, BYTES_BACK + 1))
+        return _totals(rows, np.log10(chance)[pair])
 
-    def longer(group: pa.Table) -> pa.Table:
-        context, symbol, n = (group[c].to_numpy() for c in ("context", "symbol", "n"))
-        chance = byte_chances(context, symbol, n, known[context & 255, symbol], range(2, BYTES_BACK + 1))
-        return pa.table({"context": context, "symbol": symbol, "chance": np.log10(chance)})
+    def spelt(block: pa.Table, sums: pa.Table) -> pa.Table:
+        word = _unpacked(block, "word", np.int64)
+        return pa.table({"word": word, "n": _unpacked(block, "n", np.int64),
+                         "spelt": np.bincount(_unpacked(sums, "text", np.uint32), _unpacked(sums, "score", float), len(word))})
 
-    ending = F.pmod(F.xxhash64(F.col("context").bitwiseAND(65535)), F.lit(GROUPS))
-    chances = counts.groupBy(ending).applyInArrow(longer, "context long, symbol int, chance double")
-    return places.drop("n").join(chances, ["context", "symbol"]).groupBy("word").agg(F.sum("chance").alias("spelt"))
+    sums = words.mapInArrow(_places, "slice long, part long, text binary, place binary").groupBy("part").applyInArrow(longer, _SUMS)
+    return words.mapInArrow(_words, "slice long, word binary, n binary").groupBy("slice").cogroup(sums.groupBy("slice")).applyInArrow(
+        spelt, "word long, n long, spelt double")
 
 
 def lengthen(followers: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -222,15 +407,12 @@ def _shuffles_dropped_after_use(spark: SparkSession):
 
 
 def _sum_up(group: pa.Table) -> pa.Table:
-    """Per text of one slice: tokens, known tokens, and both sums of log10 chances."""
-    texts = group["texts"].combine_chunks()
-    size = np.array([len(t) // 2 for t in texts.to_pylist()])
-    text = np.frombuffer(b"".join(texts.to_pylist()), np.uint16)
-    n = int(text.max()) + 1
-    sums = [np.bincount(text, weights=np.repeat(w, size), minlength=n) for w in
-            (np.ones(len(size)), group["n"].to_numpy() > 0, group["base"].to_numpy(), group["score"].to_numpy())]
-    return pa.table({"slice": np.full(n, group["slice"][0].as_py()), "text": np.arange(n), "words": sums[0].astype(np.int64),
-                     "known": sums[1].astype(np.int64), "base": sums[2], "score": sums[3]})
+    """The sum of log10 chances for each text of one slice."""
+    texts = group["texts"].to_pylist()
+    text = np.frombuffer(b"".join(texts), np.uint16)
+    sums = np.bincount(text, np.repeat(group["score"].to_numpy(), [len(t) // 2 for t in texts]))
+    size = np.array([len(sums)])
+    return pa.table({"slice": group["slice"][:1], "text": _packed(np.arange(len(sums), dtype=np.uint32), size), "score": _packed(sums, size)})
 
 
 def _single_words(texts: DataFrame, ends: int) -> tuple[DataFrame, int, int]:
@@ -249,19 +431,18 @@ def _single_words(texts: DataFrame, ends: int) -> tuple[DataFrame, int, int]:
     score = F.when(F.col("n") > 0, chance).otherwise(rare) + math.log10(1 - last)
     end = texts.sparkSession.range(1).select(F.lit(int(_END_OF_TEXT.astype(np.int64))).alias("gram"), F.lit(ends).cast("long").alias("seen"),
                                              F.lit(math.log10(last)).alias("score"))
-    table = words.join(spelling_scores(words), "word").select(F.col("word").alias("gram"), F.col("n").alias("seen"), score.alias("score"))
+    table = spelling_scores(words).select(F.col("word").alias("gram"), F.col("n").alias("seen"), score.alias("score"))
     return table.unionByName(end).checkpoint(), total, kinds
 
 
-def _score_share(texts: DataFrame, table: DataFrame, base: Column, share: int) -> DataFrame:
-    """Sums per text over the tokens whose previous word is in the share."""
+def _score_after_common(texts: DataFrame, table: DataFrame, common: np.ndarray) -> DataFrame:
+    """Sums per text over the tokens after a common word, of which one task could not hold all."""
     for back in range(1, WORDS_BACK + 1):
-        followers = texts.mapInArrow(_followers(back, share), "gram long, context long, shorter long, n long").groupBy("gram").agg(
+        followers = texts.mapInArrow(_followers(back, common), "gram long, context long, shorter long, n long").groupBy("gram").agg(
             F.any_value("context").alias("context"), F.any_value("shorter").alias("shorter"), F.sum("n").alias("n"))
         table = lengthen(followers, table)
-    return (texts.mapInArrow(_postings(WORDS_BACK, share), "slice long, gram long, texts binary").join(table, "gram")
-            .select("slice", "texts", F.col("seen").alias("n"), base.alias("base"), "score").groupBy("slice")
-            .applyInArrow(_sum_up, "slice long, text long, words long, known long, base double, score double"))
+    return (texts.mapInArrow(_postings(WORDS_BACK, common), "slice long, gram long, texts binary").join(table, "gram")
+            .select("slice", "texts", "score").groupBy("slice").applyInArrow(_sum_up, _SUMS))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -279,13 +460,26 @@ def score_texts(docs: DataFrame) -> DataFrame:
     fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(FOLDS)) == HELD_OUT
     with _shuffles_dropped_after_use(docs.sparkSession):
         table, total, kinds = _single_words(texts, texts.where(~fold).count())
-        base = F.log10((F.col("seen") + 1) / F.lit(float(total + kinds + 1)))
-        shares = [_score_share(texts, table, base, share).checkpoint() for share in range(SHARES)]
-    found = reduce(DataFrame.unionByName, shares).groupBy("slice", "text").agg(
-        *(F.sum(c).alias(c) for c in ("words", "known", "base", "score")))
-    return texts.mapInArrow(_ids, "slice long, text long, doc_id long").join(found, ["slice", "text"]).select(
-        "doc_id", fold.alias("held_out"), F.col("words").alias("n_tokens"), F.col("known").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")
+        parts = 1 + kinds // GROUP
+        found = texts.mapInArrow(_kinds(parts), "slice long, part long, kinds binary").groupBy("part").cogroup(
+            table.withColumn("part", F.pmod("gram", F.lit(parts))).groupBy("part")).applyInArrow(
+            _look_up, "slice long, part long, seen binary, score binary")
+        coded = "slice long, doc_id array<long>, size binary, learnt binary, kinds binary, codes binary"
+        read = texts.mapInArrow(_codes, coded).groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(
+            _with_chances(parts, total, kinds), f"{coded}, known binary, base binary, score binary").checkpoint()
+        often = np.array([r.gram for r in table.where(F.col("seen") > COMMON).select("gram").collect()], np.int64).astype(U64)
+        # As many texts start as end.
+        common = np.where(often == _END_OF_TEXT, _START_OF_TEXT, often)
+        branches = "slice long, part long, text binary, last binary, token binary, before binary, score binary, learnt binary"
+        sums = [read.mapInArrow(_branches(share, 1 + total // SHARES // GROUP, common), branches).groupBy("part").applyInArrow(_grow, _SUMS)
+                .groupBy("slice").applyInArrow(_add_up, _SUMS).checkpoint() for share in range(SHARES)]
+        if len(common):
+            sums.append(_score_after_common(texts, table, common).checkpoint())
+    scored = read.select("slice", "doc_id", "size", "known", "base").groupBy("slice").cogroup(
+        reduce(DataFrame.unionByName, sums).groupBy("slice")).applyInArrow(
+        _texts, "doc_id long, words long, known long, base double, score double")
+    return scored.select("doc_id", fold.alias("held_out"), F.col("words").alias("n_tokens"), F.col("known").alias("n_known"),
+                         F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")
 
 
 def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:

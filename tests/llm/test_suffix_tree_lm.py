@@ -1,5 +1,7 @@
 import math
+import os
 import re
+import threading
 import time
 import zlib
 from collections import Counter
@@ -7,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from mallpulse.llm import suffix_tree_lm
 from mallpulse.llm.suffix_tree_lm import END, byte_chances, score_texts
 
 
@@ -93,3 +96,35 @@ def test_growing_the_tree_leaves_no_shuffle_files_behind(spark, sf001):
         time.sleep(0.2)
     assert not left
     assert scores.count() == 200
+
+
+def test_words_too_common_for_one_task_give_the_same_scores(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(300).checkpoint()
+    scores = [r.score for r in score_texts(docs).orderBy("doc_id").collect()]
+    monkeypatch.setattr(suffix_tree_lm, "COMMON", 200)
+    assert [r.score for r in score_texts(docs).orderBy("doc_id").collect()] == pytest.approx(scores)
+
+
+def test_growing_the_tree_writes_little_more_than_its_texts(spark, tmp_path):
+    # Made-up words in changing order, so that most pairs and triples of words are new.
+    rng = np.random.default_rng(3)
+    kinds = np.array(["".join(w) for w in rng.choice(list("abcdefgh"), (5_000, 5))])
+    rows = [(i, " ".join(rng.choice(kinds, 2_000))) for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents")
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    most, done = 0, threading.Event()
+
+    def watch():
+        nonlocal most
+        while not done.wait(0.05):
+            files = [f for f in tracker.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f]
+            most = max(most, sum(os.path.getsize(f) for f in files if os.path.exists(f)))
+
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        assert score_texts(spark.read.parquet(f"{tmp_path}/documents")).count() == 400
+    finally:
+        done.set()
+        watcher.join()
+    assert 0 < most < 2.5 * sum(len(text) for _, text in rows)
