nightly_batch_job: shuffle the order feed once for all jobs

Symptom: nightly_batch_job shuffled 1092 MB for 0.09 GB of input, as each of seven steps dealt out the whole order feed by order number again.
Evidence: Those seven exchanges on order_no wrote 568 of the 1092 MB; the rest is spread over more than twenty smaller ones.
Fix: The batch deals the feed out by order number once and persists it on disk. The order operators find that copy and merge the versions of each order in place; queries outside the batch run as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2032 -> 2143 s, shuffle 10.84 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 6.67 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 573 -> 436 MB; at 6 GB of input CPU 8457 -> 8179 s, shuffle 65.48 -> 38.39 GB, spill 0.00 -> 0.00 GB, read 11.18 -> 40.01 GB, longest task 50 -> 60 s, peak JVM execution memory of a task 1008 -> 1008 MB; with hot keys, at 1 GB of input CPU 1901 -> 1872 s, shuffle 10.32 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 6.57 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 606 -> 404 MB.

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mallpulse.functions.binning import bin_by_edges, quantile_edges
-from mallpulse.operators.orders import current_orders
+from mallpulse.operators.orders import as_dealt, current_orders
 
 EXCLUDED_BIZ_TYPE = 9
 # Edge widths for confidence-ratio deciles 1..10.
@@ -71,7 +71,7 @@ def basket_orders(orders: DataFrame, as_of, months: int = 12) -> DataFrame:
     """Current orders of known customers in ``[as_of - months, as_of)``, business type 9 excluded."""
     as_of_date = F.lit(as_of).cast("date")
     window = (F.col("trade_date") >= F.add_months(as_of_date, -months)) & (F.col("trade_date") < as_of_date)
-    raw = orders.select("order_no", "mid", "sid", "gid", "trade_date", "biz_type", "prm_category_1", "mtime")
+    raw = as_dealt(orders).select("order_no", "mid", "sid", "gid", "trade_date", "biz_type", "prm_category_1", "mtime")
     cur = current_orders(raw.where(window))
     return cur.where((F.col("biz_type") != EXCLUDED_BIZ_TYPE) & F.col("gid").isNotNull())
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mallpulse.functions.ranks import bin_by_cuts, rank_cuts
-from mallpulse.operators.orders import current_orders
+from mallpulse.operators.orders import as_dealt, current_orders
 
 PAID = 2
 #: Score columns of ``customer_rfm`` and what they rank, greater being better.
@@ -27,7 +27,7 @@ def paid_visits(orders: DataFrame, as_of: str, months: int | None = None, *more:
     within = F.col("trade_date") < end
     if months is not None:
         within &= F.col("trade_date") >= F.add_months(end, -months)
-    raw = orders.where(within).select("order_no", "mid", "gid", "trade_date", "status", "pay_amount", "mtime", *more)
+    raw = as_dealt(orders).where(within).select("order_no", "mid", "gid", "trade_date", "status", "pay_amount", "mtime", *more)
     return current_orders(raw).where((F.col("status") == PAID) & F.col("gid").isNotNull())
 
 

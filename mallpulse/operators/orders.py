@@ -33,6 +33,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def dealt_by_order(orders: DataFrame) -> DataFrame:
+    """The feed with all versions of an order in one partition.
+
+    A batch that reduces the feed many times persists this once; the operators
+    then find it through ``as_dealt`` and reduce it in place, without a shuffle.
+    A task then merges versions twice, as it reads them and as it completes them,
+    so there are twice the session's shuffle partitions to keep its memory down.
+    """
+    return orders.repartition(2 * int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")), "order_no")
+
+
+def as_dealt(orders: DataFrame) -> DataFrame:
+    """The feed as ``dealt_by_order`` gives it where that is persisted at the moment, or else as it is."""
+    dealt = dealt_by_order(orders)
+    return dealt if dealt.storageLevel.useDisk else orders
+
+
 def current_orders(orders: DataFrame, key: str = "order_no", version: str = "mtime") -> DataFrame:
     """One row per ``key``: the newest version, columns in their input order."""
     vkey = "__version"

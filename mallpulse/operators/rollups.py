@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mallpulse.operators.orders import current_orders
+from mallpulse.operators.orders import as_dealt, current_orders
 from mallpulse.operators.scorecard import latest_membership
 
 AMOUNTS = ["origin_amount", "pay_amount", "allowance", "score_amount", "ecard_amount"]
@@ -38,7 +38,7 @@ def order_rollup(current: DataFrame, keys: list[str], with_mtime: bool = False)
 
 
 def order_rollup_by_shop(orders: DataFrame) -> DataFrame:
-    return order_rollup(current_orders(orders), SHOP_KEYS)
+    return order_rollup(current_orders(as_dealt(orders)), SHOP_KEYS)
 
 
 def order_rollup_by_customer(orders: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallpulse.operators.orders import current_orders, current_orders_flagged, spread
+from mallpulse.operators.orders import as_dealt, current_orders, current_orders_flagged, spread
 
 DAY_KEYS = ["stat_date", "mid", "sid"]
 CATEGORY_KEYS = ["stat_date", "mid", "sid", "prm_category_1", "prm_category_2"]
@@ -50,7 +50,7 @@ def shop_daily_stats(orders: DataFrame, payments: DataFrame, shops: DataFrame, b
     Refund figures are per shop-day and repeat on each category row of that
     shop-day; every NULL in the output becomes 0.
     """
-    in_range = orders.where(in_date_range("trade_date", beg, end)).select(*DAILY_COLUMNS)
+    in_range = as_dealt(orders).where(in_date_range("trade_date", beg, end)).select(*DAILY_COLUMNS)
     return daily_stats_from_flagged(current_orders_flagged(in_range, payments), shops)
 
 
@@ -87,7 +87,8 @@ def daily_stats_from_flagged(flagged: DataFrame, shops: DataFrame) -> DataFrame:
 
 def shop_hourly_visits(orders: DataFrame, beg, end) -> DataFrame:
     """Orders with a known customer per shop and day, one column per hour of day."""
-    cur = orders_in_range(orders.select("order_no", "mid", "sid", "gid", "trade_date", "order_hour", "mtime"), beg, end)
+    feed = as_dealt(orders).select("order_no", "mid", "sid", "gid", "trade_date", "order_hour", "mtime")
+    cur = orders_in_range(feed, beg, end)
     known = F.col("gid").isNotNull()
     return cur.groupBy(F.col("trade_date").alias("stat_date"), "mid", "sid").agg(
         *[F.count_if(known & (F.col("order_hour") == h)).alias(HOURS[h]) for h in range(24)]

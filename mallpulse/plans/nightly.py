@@ -5,13 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from mallpulse.operators.orders import dealt_by_order
 from mallpulse.plans import affinity, audit, customers, rollups, sales, scorecard
 from mallpulse.plans.storage import store_snapshot
 from mallpulse.session import run_folder
+from mallpulse.sources.tables import Tables
 
 AS_OF = "2025-01-01"
 LOG = logging.getLogger(__name__)
@@ -67,6 +71,25 @@ def run_step(spark: SparkSession, base_dir: str, target: str, as_of: str, tables
     return sum(table.count() for table in stored.values())
 
 
+@contextmanager
+def _orders_dealt_once(spark: SparkSession, base_dir: str):
+    """Jobs run in here share one shuffle of the order feed, kept on the executors' disks until the end.
+
+    A feed that can't be read is left to the jobs that read it.
+    """
+    dealt = None
+    try:
+        dealt = dealt_by_order(Tables(spark, base_dir).shop_orders).persist(StorageLevel.DISK_ONLY)
+        dealt.count()  # Spark knows how the rows are dealt out once they are stored, and plans the jobs by that.
+    except Exception:  # Whatever is wrong with the feed must not stop the night.
+        LOG.exception("the orders are not shared")
+    try:
+        yield
+    finally:
+        if dealt is not None:
+            dealt.unpersist()
+
+
 def nightly_batch_job(spark: SparkSession, base_dir: str, target: str | None = None, as_of: str = AS_OF,
                       schedule=SCHEDULE, jobs: Mapping[str, Mapping[str, Query | FromStored]] = JOBS) -> DataFrame:
     """Run the jobs of ``schedule`` in order and report how each one ended.
@@ -78,11 +101,12 @@ def nightly_batch_job(spark: SparkSession, base_dir: str, target: str | None = N
     """
     target = target or run_folder(spark, "nightly_batch")
     report = []
-    for number, job in enumerate(schedule, 1):
-        try:
-            report.append((number, job, "successful", run_step(spark, base_dir, f"{target}/{job}", as_of, jobs[job])))
-        except Exception:  # Whatever stops one job must not stop the night.
-            LOG.exception("%s is aborting", job)
-            report.append((number, job, "aborting", None))
+    with _orders_dealt_once(spark, base_dir):
+        for number, job in enumerate(schedule, 1):
+            try:
+                report.append((number, job, "successful", run_step(spark, base_dir, f"{target}/{job}", as_of, jobs[job])))
+            except Exception:  # Whatever stops one job must not stop the night.
+                LOG.exception("%s is aborting", job)
+                report.append((number, job, "aborting", None))
     status = spark.createDataFrame(report, "step_no int, job string, status string, rows bigint")
     return store_snapshot(spark, status, f"{target}/runs", as_of)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mallpulse.functions import binning
 from mallpulse.operators import sales, scorecard
-from mallpulse.operators.orders import current_orders, current_orders_flagged
+from mallpulse.operators.orders import as_dealt, current_orders, current_orders_flagged
 from mallpulse.plans.sales import CURRENT_ORDERS_SQL
 from mallpulse.plans.storage import path_exists, staged_overwrite
 from mallpulse.session import run_folder
@@ -177,7 +177,7 @@ def shop_value_metrics(spark: SparkSession, base_dir: str, as_of: str = AS_OF, e
     one pass over the visits (``visit_summary``).
     """
     t = Tables(spark, base_dir)
-    cur = current_orders_flagged(t.shop_orders.select(*sales.DAILY_COLUMNS, "pay_amount"), t.payments).checkpoint()
+    cur = current_orders_flagged(as_dealt(t.shop_orders).select(*sales.DAILY_COLUMNS, "pay_amount"), t.payments).checkpoint()
     visit_rows = scorecard.visits_from_current(cur)
     daily = sales.daily_stats_from_flagged(cur, t.shops)
     return scorecard.shop_value_metrics(
