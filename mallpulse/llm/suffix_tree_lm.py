@@ -104,9 +104,9 @@ def _with_ends(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hash, words.first[1:], _END_OF_TEXT), np.diff(words.first) + 1
 
 
-def _before(tokens: np.ndarray, place: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+def _before(tokens: np.ndarray, place: np.ndarray, rows: np.ndarray, k: int, start: np.unsignedinteger = _START_OF_TEXT) -> np.ndarray:
     """The token ``k`` places before each of some rows; ``place`` is their place in the text."""
-    return np.where(place >= k, tokens[np.maximum(rows - k, 0)], _START_OF_TEXT)
+    return np.where(place >= k, tokens[np.maximum(rows - k, 0)], start)
 
 
 def _tokens(part: pa.RecordBatch, back: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -151,76 +151,94 @@ def _postings(back: int, common: np.ndarray):
     return run
 
 
+def _in_parts(tokens: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The kinds of tokens part by part, the part of each, and the tokens as places among those kinds."""
+    kinds, codes = np.unique(tokens, return_inverse=True)
+    part = kinds.astype(np.int64) % parts
+    order = np.argsort(part, kind="stable")
+    place = np.empty(len(kinds), np.uint32)
+    place[order] = np.arange(len(kinds))
+    return kinds[order], part[order], place[codes]
+
+
 def _kinds(parts: int):
     """The kinds of tokens in each slice, dealt by their hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part in _numbered(batches):
-            kinds = np.unique(_with_ends(part)[0])
-            yield _dealt(number, kinds.astype(np.int64) % parts, kinds=kinds)
+            kinds, parts_of, _ = _in_parts(_with_ends(part)[0], parts)
+            yield _dealt(number, parts_of, kinds=kinds)
     return run
 
 
-def _look_up(asked: pa.Table, table: pa.Table) -> pa.Table:
-    """Counts and chances of the kinds of tokens that slices ask for."""
-    known, kinds = table["gram"].to_numpy(), _unpacked(asked, "kinds", np.int64)
-    order = np.argsort(known)
-    rows = order[np.searchsorted(known, kinds, sorter=order)]
-    size = pc.binary_length(asked["kinds"]).to_numpy() // 8
-    return pa.table({"slice": asked["slice"], "part": asked["part"], "seen": _packed(table["seen"].to_numpy()[rows], size),
-                     "score": _packed(table["score"].to_numpy()[rows], size)})
+def _look_up(parts: int, narrow: type):
+    """Counts, chances and numbers of the kinds of tokens that slices ask for. Numbers run through all parts, so they are small."""
+    def run(asked: pa.Table, table: pa.Table) -> pa.Table:
+        known, kinds = table["gram"].to_numpy(), _unpacked(asked, "kinds", np.int64)
+        order = np.argsort(known)
+        place = np.searchsorted(known, kinds, sorter=order)
+        rows, size = order[place], pc.binary_length(asked["kinds"]).to_numpy() // 8
+        number = place * parts + np.repeat(asked["part"].to_numpy(), size)
+        return pa.table({"slice": asked["slice"], "part": asked["part"], "seen": _packed(table["seen"].to_numpy()[rows], size),
+                         "score": _packed(table["score"].to_numpy()[rows], size), "number": _packed(number.astype(narrow), size)})
+    return run
 
 
-def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each slice: its texts, its kinds of tokens, and the tokens as places among those kinds."""
-    for number, part in _numbered(batches):
-        tokens, size = _with_ends(part)
-        kinds, codes = np.unique(tokens, return_inverse=True)
-        one = lambda x: _packed(x, np.array([len(x)]))
-        yield pa.RecordBatch.from_pydict({
-            "slice": [number], "doc_id": pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("doc_id")),
-            "size": one(size), "learnt": one(_learnt(part)), "kinds": one(kinds), "codes": [pa.compress(codes.astype(np.uint32), "zstd", asbytes=True)]})
+def _codes(parts: int):
+    """One row for each slice: its texts, and their tokens as places among its kinds of tokens."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part in _numbered(batches):
+            tokens, size = _with_ends(part)
+            codes, one = _in_parts(tokens, parts)[2], lambda x: _packed(x, np.array([len(x)]))
+            yield pa.RecordBatch.from_pydict({
+                "slice": [number], "doc_id": pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("doc_id")),
+                "size": one(size), "learnt": one(_learnt(part)), "codes": [pa.compress(codes, "zstd", asbytes=True)]})
+    return run
 
 
 def _read_codes(row: pa.Table, size: np.ndarray) -> np.ndarray:
     return np.frombuffer(pa.decompress(row["codes"][0].as_py(), 4 * int(size.sum()), "zstd"), np.uint32)
 
 
-def _with_chances(parts: int, total: int, kinds_learnt: int):
-    """Slices with the chance of each kind of token, and each text's known tokens and sum of add-one chances."""
+def _with_chances(total: int, kinds_learnt: int, most: int):
+    """Slices with the chance and number of each kind of token, if it is seen over ``most`` times, and each text's known tokens and sum of add-one chances."""
     def run(rows: pa.Table, found: pa.Table) -> pa.Table:
+        # In the order of parts they are in the order of the slice's kinds.
         found = found.sort_by("part")
-        kinds, size = _unpacked(rows, "kinds", np.int64), _unpacked(rows, "size", np.int64)
+        size, seen = _unpacked(rows, "size", np.int64), _unpacked(found, "seen", np.int64)
         codes = _read_codes(rows, size)
-        order = np.argsort(kinds % parts, kind="stable")
-        seen, score = np.empty(len(kinds), np.int64), np.empty(len(kinds))
-        seen[order], score[order] = _unpacked(found, "seen", np.int64), _unpacked(found, "score", float)
         first, base = np.cumsum(size) - size, np.log10((seen + 1) / (total + kinds_learnt + 1))
         for name, x in (("known", np.add.reduceat((seen > 0)[codes].astype(np.int64), first)), ("base", np.add.reduceat(base[codes], first)),
-                        ("score", score)):
+                        ("common", seen > most)):
             rows = rows.append_column(name, _packed(x, np.array([len(x)])))
+        for name in ("score", "number"):
+            rows = rows.append_column(name, pa.array([b"".join(found[name].to_pylist())], pa.binary()))
         return rows
     return run
 
 
-def _branches(share: int, parts: int, common: np.ndarray):
-    """Tokens whose previous word is in the share and not a common one, dealt by that word."""
-    def mine(word: np.ndarray) -> np.ndarray:
-        return (word % U64(SHARES) == share) & ~np.isin(word, common)
+def _branches(share: int, parts: int, narrow: type, starts: bool):
+    """Tokens whose previous word is in the share and not a common one, dealt by that word; with ``starts`` also the first ones of texts.
+
+    Tokens are given by their numbers, and the start of a text by the largest one.
+    """
+    start = narrow(np.iinfo(narrow).max)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (pa.table(batch.slice(i, 1)) for i in range(batch.num_rows)):
-                size, kinds = _unpacked(row, "size", np.int64), _unpacked(row, "kinds", U64)
-                codes, first = _read_codes(row, size), np.cumsum(size) - size
+                size, number = _unpacked(row, "size", np.int64), _unpacked(row, "number", narrow)
+                codes, ends = _read_codes(row, size), np.cumsum(size)
+                first, mine = ends - size, ((number % SHARES == share) & ~_unpacked(row, "common", bool))[codes]
                 # No token of a text comes after its end.
-                at = np.flatnonzero((mine(kinds) & (kinds != _END_OF_TEXT))[codes]) + 1
-                if mine(_START_OF_TEXT):
+                mine[ends - 1] = False
+                at = np.flatnonzero(mine) + 1
+                if starts and start % SHARES == share:
                     at = np.sort(np.concatenate([at, first]))
                 text = np.repeat(np.arange(len(size), dtype=np.uint32), size)[at]
-                tokens, place = kinds[codes], at - first[text]
-                last = _before(tokens, place, at, 1)
-                yield _dealt(row["slice"][0].as_py(), last // U64(SHARES) % U64(parts), text=text, last=last, token=tokens[at],
-                             before=_before(tokens, place, at, 2), score=_unpacked(row, "score", float)[codes[at]],
+                tokens, place = number[codes], at - first[text]
+                last = _before(tokens, place, at, 1, start)
+                yield _dealt(row["slice"][0].as_py(), last // SHARES % parts, text=text, last=last, token=tokens[at],
+                             before=_before(tokens, place, at, 2, start), score=_unpacked(row, "score", float)[codes[at]],
                              learnt=_unpacked(row, "learnt", bool)[text])
     return run
 
@@ -249,13 +267,15 @@ def _totals(rows: pa.Table, score: np.ndarray) -> pa.Table:
     return pa.table({"slice": rows["slice"], "text": _packed(text[first], size), "score": _packed(np.add.reduceat(score, first), size)})
 
 
-def _grow(rows: pa.Table) -> pa.Table:
+def _grow(narrow: type):
     """Sums of log10 chances for each slice and text, over all tokens after some words."""
-    last, before, token = (_unpacked(rows, c, U64) for c in ("last", "before", "token"))
-    learnt, score = _unpacked(rows, "learnt", bool), _unpacked(rows, "score", float)
-    for context in (last, mix(last * _STEP + before)):
-        score = longer_chances(context, token, learnt, score)
-    return _totals(rows, score)
+    def run(rows: pa.Table) -> pa.Table:
+        last, before, token = (_unpacked(rows, c, narrow).astype(U64) for c in ("last", "before", "token"))
+        learnt, score = _unpacked(rows, "learnt", bool), _unpacked(rows, "score", float)
+        for context in (mix(last), mix(last * _STEP + before)):
+            score = longer_chances(context, token, learnt, score)
+        return _totals(rows, score)
+    return run
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
@@ -415,11 +435,11 @@ def _sum_up(group: pa.Table) -> pa.Table:
     return pa.table({"slice": group["slice"][:1], "text": _packed(np.arange(len(sums), dtype=np.uint32), size), "score": _packed(sums, size)})
 
 
-def _single_words(texts: DataFrame, ends: int) -> tuple[DataFrame, int, int]:
-    """``gram, seen, score`` of tokens without a context, and the number of training tokens and of their kinds."""
+def _single_words(texts: DataFrame, ends: int) -> tuple[DataFrame, int, int, int]:
+    """``gram, seen, score`` of tokens without a context, and the number of training tokens, of their kinds and of all words' kinds."""
     words = (texts.mapInArrow(_counts, "word long, spelling binary, n long").groupBy("word", "spelling")
              .agg(F.sum("n").alias("n")).checkpoint())
-    seen = words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1)), F.count(F.when(F.col("n") == 1, 1))).first()
+    seen = words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1)), F.count(F.when(F.col("n") == 1, 1)), F.count(F.lit(1))).first()
     total, kinds, once = (seen[0] or 0) + ends, seen[1] + (ends > 0), seen[2]
 
     # A text ends after about as many words as training texts have; any other token is a word.
@@ -432,7 +452,7 @@ def _single_words(texts: DataFrame, ends: int) -> tuple[DataFrame, int, int]:
     end = texts.sparkSession.range(1).select(F.lit(int(_END_OF_TEXT.astype(np.int64))).alias("gram"), F.lit(ends).cast("long").alias("seen"),
                                              F.lit(math.log10(last)).alias("score"))
     table = spelling_scores(words).select(F.col("word").alias("gram"), F.col("n").alias("seen"), score.alias("score"))
-    return table.unionByName(end).checkpoint(), total, kinds
+    return table.unionByName(end).checkpoint(), total, kinds, seen[3]
 
 
 def _score_after_common(texts: DataFrame, table: DataFrame, common: np.ndarray) -> DataFrame:
@@ -459,20 +479,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(FOLDS)) == HELD_OUT
     with _shuffles_dropped_after_use(docs.sparkSession):
-        table, total, kinds = _single_words(texts, texts.where(~fold).count())
-        parts = 1 + kinds // GROUP
+        table, total, kinds, words = _single_words(texts, texts.where(~fold).count())
+        parts, narrow = 1 + kinds // GROUP, np.uint32 if words < 1 << 31 else U64
         found = texts.mapInArrow(_kinds(parts), "slice long, part long, kinds binary").groupBy("part").cogroup(
             table.withColumn("part", F.pmod("gram", F.lit(parts))).groupBy("part")).applyInArrow(
-            _look_up, "slice long, part long, seen binary, score binary")
-        coded = "slice long, doc_id array<long>, size binary, learnt binary, kinds binary, codes binary"
-        read = texts.mapInArrow(_codes, coded).groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(
-            _with_chances(parts, total, kinds), f"{coded}, known binary, base binary, score binary").checkpoint()
+            _look_up(parts, narrow), "slice long, part long, seen binary, score binary, number binary")
+        coded = "slice long, doc_id array<long>, size binary, learnt binary, codes binary"
+        read = texts.mapInArrow(_codes(parts), coded).groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(
+            _with_chances(total, kinds, COMMON), f"{coded}, known binary, base binary, common binary, score binary, number binary").checkpoint()
         often = np.array([r.gram for r in table.where(F.col("seen") > COMMON).select("gram").collect()], np.int64).astype(U64)
         # As many texts start as end.
-        common = np.where(often == _END_OF_TEXT, _START_OF_TEXT, often)
+        common, starts = np.where(often == _END_OF_TEXT, _START_OF_TEXT, often), _END_OF_TEXT not in often
         branches = "slice long, part long, text binary, last binary, token binary, before binary, score binary, learnt binary"
-        sums = [read.mapInArrow(_branches(share, 1 + total // SHARES // GROUP, common), branches).groupBy("part").applyInArrow(_grow, _SUMS)
-                .groupBy("slice").applyInArrow(_add_up, _SUMS).checkpoint() for share in range(SHARES)]
+        sums = [read.mapInArrow(_branches(share, 1 + total // SHARES // GROUP, narrow, starts), branches).groupBy("part")
+                .applyInArrow(_grow(narrow), _SUMS).groupBy("slice").applyInArrow(_add_up, _SUMS).checkpoint() for share in range(SHARES)]
         if len(common):
             sums.append(_score_after_common(texts, table, common).checkpoint())
     scored = read.select("slice", "doc_id", "size", "known", "base").groupBy("slice").cogroup(

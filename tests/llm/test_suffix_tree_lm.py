@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mallpulse.llm import suffix_tree_lm
@@ -128,3 +129,29 @@ def test_growing_the_tree_writes_little_more_than_its_texts(spark, tmp_path):
         done.set()
         watcher.join()
     assert 0 < most < 2.5 * sum(len(text) for _, text in rows)
+
+
+@pytest.mark.parametrize("kind", [np.uint32, np.uint64])
+def test_tokens_are_dealt_out_by_small_numbers(kind):
+    """Every kind of token has one number, whichever slice asks, and numbers need no more bytes than there are kinds."""
+    grams, parts, found = np.random.default_rng(1).integers(-2 ** 63, 2 ** 63, 3_000), 4, {}
+    for part in range(parts):
+        known = grams[grams % parts == part]
+        table = pa.table({"gram": known, "seen": np.arange(len(known)), "score": -np.arange(float(len(known)))})
+        asked = [np.sort(known[:500]), np.sort(known[300:])]
+        rows = pa.table({"slice": [0, 1], "part": [part, part], "kinds": pa.array([x.tobytes() for x in asked], pa.binary())})
+        got = suffix_tree_lm._look_up(parts, kind)(rows, table)
+        for kinds, numbers in zip(asked, got["number"].to_pylist()):
+            for gram, number in zip(kinds.tolist(), np.frombuffer(numbers, kind).tolist(), strict=True):
+                assert found.setdefault(gram, number) == number
+    assert len(set(found.values())) == len(found) == len(grams)
+    assert max(found.values()) < 1.3 * len(grams)
+
+
+def test_null_blank_and_repeated_texts_keep_their_scores(rows):
+    texts = [None, "", " \t", "a b a b", "a b a b", "a"] * 5
+    scores = [r.score for r in sorted(score_texts(rows(texts)).collect(), key=lambda r: r.doc_id)]
+    assert len(scores) == len(texts)
+    for i, text in enumerate(texts):
+        assert scores[i] == pytest.approx(scores[texts.index(text)])
+    assert scores[0] == pytest.approx(scores[1]) == pytest.approx(scores[2]) and scores[3] < scores[0] < 0
