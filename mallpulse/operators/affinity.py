@@ -71,9 +71,10 @@ def basket_orders(orders: DataFrame, as_of, months: int = 12) -> DataFrame:
     """Current orders of known customers in ``[as_of - months, as_of)``, business type 9 excluded."""
     as_of_date = F.lit(as_of).cast("date")
     window = (F.col("trade_date") >= F.add_months(as_of_date, -months)) & (F.col("trade_date") < as_of_date)
-    raw = as_dealt(orders).select("order_no", "mid", "sid", "gid", "trade_date", "biz_type", "prm_category_1", "mtime")
-    cur = current_orders(raw.where(window))
-    return cur.where((F.col("biz_type") != EXCLUDED_BIZ_TYPE) & F.col("gid").isNotNull())
+    # A version that doesn't count has no customer, so baskets need no business type and it isn't shuffled for them.
+    customer = F.when(F.col("biz_type") != EXCLUDED_BIZ_TYPE, F.col("gid")).alias("gid")
+    raw = as_dealt(orders).where(window).select("order_no", "mid", "sid", customer, "trade_date", "biz_type", "prm_category_1", "mtime")
+    return current_orders(raw).where(F.col("gid").isNotNull())
 
 
 def segments_of(category: Column, segments) -> Column:

@@ -1,3 +1,5 @@
+import datetime as dt
+
 from compare import assert_same, duck
 from pyspark.sql import functions as F
 
@@ -103,3 +105,15 @@ def test_rules_and_scores_match_brute_force(spark):
     by_key = {(r.from_sid, r.to_sid): r for r in ranked}
     for kulc, _, a, b, ir in scored[:top]:
         assert abs(by_key[(a, b)].kulc - kulc) < 1e-12 and abs(by_key[(a, b)].ir - ir) < 1e-12
+
+
+def test_baskets_count_an_order_by_its_newest_version_only(spark):
+    # Made-up versions of orders: order, customer, business type, minute of the change (NULL is the oldest).
+    versions = [(1, 7, 9, 1), (1, 7, 2, 2), (2, 7, 2, 1), (2, 7, 9, 2), (3, None, 2, 1), (4, 8, None, 1), (5, 8, 2, None), (5, None, 2, 3),
+                (6, 8, 2, None), (6, 8, 2, None), (7, None, 2, None), (7, 9, 1, 5)]
+    day = dt.datetime(2024, 5, 1)
+    rows = [(o, 2, 10 + o, g, day.date(), b, 1, None if m is None else day + dt.timedelta(minutes=m)) for o, g, b, m in versions]
+    feed = spark.createDataFrame(rows, "order_no long, mid long, sid long, gid long, trade_date date, biz_type int, prm_category_1 long, mtime timestamp_ntz")
+    orders = affinity.basket_orders(feed, "2025-01-01")
+    assert sorted((r.order_no, r.gid, r.biz_type) for r in orders.collect()) == [(1, 7, 2), (6, 8, 2), (7, 9, 1)]
+    assert "max_by(biz_type" not in affinity.customer_baskets(orders)._jdf.queryExecution().executedPlan().toString()
