@@ -80,5 +80,10 @@ def shop_recommendation_job(spark: SparkSession, base_dir: str, target: str | No
     target = target or run_folder(spark, "shop_recommendation")
     baskets = affinity.customer_baskets(affinity.basket_orders(Tables(spark, base_dir).shop_orders, as_of), segments).checkpoint()
     whole = next(s.segment for s in segments if s.categories is None)
-    found = customers.recommend_shops(baskets.where(baskets.segment == whole), affinity.association_rules(baskets, segments))
-    return store_snapshot(spark, found, target, as_of)
+    rules = affinity.association_rules(baskets, segments).persist()
+    try:
+        rules.count()  # Spark knows the size of stored rules, and while they are small it sends them to the baskets instead of shuffling both.
+        found = customers.recommend_shops(baskets.where(baskets.segment == whole), rules)
+        return store_snapshot(spark, found, target, as_of)
+    finally:
+        rules.unpersist()

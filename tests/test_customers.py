@@ -67,6 +67,19 @@ def test_recommendations_skip_visited_shops_and_other_malls(spark):
     assert sorted(map(tuple, got)) == [(2, 1, 1, 12, .5), (2, 1, 2, 13, .5)]
 
 
+def test_recommending_leaves_the_baskets_where_they_are(spark, sf0001, monkeypatch):
+    plan = []
+
+    def stored(spark, df, target, day):
+        plan.append(df._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0])
+        return df
+    monkeypatch.setattr(plans, "store_snapshot", stored)
+    plans.shop_recommendation_job(spark, sf0001)
+    join = plan[0][plan[0].index("Join"):]
+    assert join.startswith("Join [mid") and "BroadcastHashJoin" in plan[0]
+    assert "Exchange hashpartitioning" not in join[:join.index("BroadcastExchange")]
+
+
 def test_an_empty_snapshot_replaces_an_earlier_one(spark):
     target, rows = run_folder(spark, "snapshot"), spark.range(3)
     assert store_snapshot(spark, rows, target, "2024-01-01").count() == 3
